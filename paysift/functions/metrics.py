@@ -40,27 +40,31 @@ def _ratio4(num: Column, den: Column) -> Column:
     return F.when(den > 0, F.round(num / den, 4)).otherwise(F.lit(0.0))
 
 
-def metric_columns(pairs: Column = F.col("_pairs")) -> list[Column]:
-    """Final metric Columns from TP, FP, TN, FN, _loss and the pair count."""
+def _metric_exprs(pairs: Column) -> dict[str, Column]:
     tp, fp, tn, fn, loss = (F.col(c) for c in ("TP", "FP", "TN", "FN", "_loss"))
     review = fp.cast("double") * F.lit(COST_PER_REVIEW)
-    return [
-        tp.alias("TP"), fp.alias("FP"), tn.alias("TN"), fn.alias("FN"),
-        _ratio4(tp, tp + fp).alias("precision"),
-        _ratio4(tp, tp + fn).alias("recall"),
-        _ratio4(fp, fp + tn).alias("false_positive_rate"),
-        _ratio4(fn, fn + tp).alias("false_negative_rate"),
-        _ratio4(tp + fn, pairs).alias("fraud_rate"),
-        _ratio4(tp + fp, pairs).alias("alert_rate"),
-        F.round(loss, 2).alias("expected_loss_usd"),
-        F.round(review, 2).alias("review_cost_usd"),
-        F.round(loss + review, 2).alias("total_cost_usd"),
-    ]
+    return {
+        "TP": tp, "FP": fp, "TN": tn, "FN": fn,
+        "precision": _ratio4(tp, tp + fp),
+        "recall": _ratio4(tp, tp + fn),
+        "false_positive_rate": _ratio4(fp, fp + tn),
+        "false_negative_rate": _ratio4(fn, fn + tp),
+        "fraud_rate": _ratio4(tp + fn, pairs),
+        "alert_rate": _ratio4(tp + fp, pairs),
+        "expected_loss_usd": F.round(loss, 2),
+        "review_cost_usd": F.round(review, 2),
+        "total_cost_usd": F.round(loss + review, 2),
+    }
+
+
+def metric_columns(pairs: Column = F.col("_pairs")) -> list[Column]:
+    """Final metric Columns from TP, FP, TN, FN, _loss and the pair count."""
+    return [c.alias(k) for k, c in _metric_exprs(pairs).items()]
 
 
 def null_metric_columns(has_pairs: Column) -> list[Column]:
     """Metric Columns that are null when there are no pairs."""
-    return [F.when(has_pairs, c) for c in metric_columns()]
+    return [F.when(has_pairs, c).alias(k) for k, c in _metric_exprs(F.col("_pairs")).items()]
 
 
 def tagged_metrics(df: DataFrame, *keep: str) -> DataFrame:
