@@ -1,0 +1,75 @@
+"""Per-group handlers of the streaming job, run in Python workers.
+
+Kept free of other package imports: they are shipped to executors by value.
+"""
+
+from __future__ import annotations
+
+import json
+from typing import Iterator
+
+import pandas as pd
+
+KIND_FIRST = "first"
+KIND_REPEAT = "repeat"
+KIND_REJECTED = "rejected"
+
+# Prior-state columns the user handler appends, with their pandas dtypes.
+PRIOR_TYPES = {
+    "prev_lat": "float64", "prev_lon": "float64", "prev_time_us": "int64", "prev_country": "object",
+    "amount_level": "float64", "is_new_device": "int32", "is_new_ip": "int32",
+    "device_switch_count": "int64", "ip_switch_count": "int64",
+}
+
+
+def first_message(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the lowest-seq message of a tx_id the first time the tx_id is seen."""
+    rows = pd.concat(list(frames), ignore_index=True).drop(columns=["_key"])
+    if str(key[0]).startswith("rejected:"):
+        yield rows.assign(kind=KIND_REJECTED)
+        return
+    rows = rows.sort_values("seq", kind="mergesort")
+    kind = pd.Series(KIND_REPEAT, index=rows.index)
+    if not state.exists:
+        kind.iloc[0] = KIND_FIRST
+        state.update((True,))
+    yield rows.assign(kind=kind.values)
+
+
+def user_step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Read the user's state before each row (in seq order), then fold the row in."""
+    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
+    if state.exists:
+        lat0, lon0, t0, c0, level, devs, ips = state.get
+        last = (lat0, lon0, t0, c0)
+        devices, addresses = json.loads(devs), json.loads(ips)
+    else:
+        last, level, devices, addresses = None, None, [], []
+    known_dev, known_ip = set(devices), set(addresses)
+    out = {name: [] for name in PRIOR_TYPES}
+    for r in rows.itertuples(index=False):
+        country = None if (r.country is None or (isinstance(r.country, float) and r.country != r.country)) else r.country
+        own = (r.lat, r.lon, int(r.event_us), country)
+        prev = own if last is None else last
+        before = r.amount_usd if level is None else level
+        new_dev = r.device_id not in known_dev
+        new_ip = r.ip not in known_ip
+        out["prev_lat"].append(prev[0])
+        out["prev_lon"].append(prev[1])
+        out["prev_time_us"].append(prev[2])
+        out["prev_country"].append(prev[3])
+        out["amount_level"].append(before)
+        out["is_new_device"].append(int(new_dev))
+        out["is_new_ip"].append(int(new_ip))
+        out["device_switch_count"].append(len(devices))
+        out["ip_switch_count"].append(len(addresses))
+        level = r.amount_usd if level is None else (level + r.amount_usd) / 2
+        last = own
+        if new_dev:
+            known_dev.add(r.device_id)
+            devices.append(r.device_id)
+        if new_ip:
+            known_ip.add(r.ip)
+            addresses.append(r.ip)
+    state.update((last[0], last[1], last[2], last[3], level, json.dumps(devices), json.dumps(addresses)))
+    yield rows.reset_index(drop=True).assign(**{k: pd.Series(v, dtype=PRIOR_TYPES[k]) for k, v in out.items()})
