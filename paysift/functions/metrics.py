@@ -57,9 +57,9 @@ def _metric_exprs(pairs: Column) -> dict[str, Column]:
     }
 
 
-def metric_columns(pairs: Column = F.col("_pairs")) -> list[Column]:
-    """Final metric Columns from TP, FP, TN, FN, _loss and the pair count."""
-    return [c.alias(k) for k, c in _metric_exprs(pairs).items()]
+def metric_columns(pairs: Column | None = None) -> list[Column]:
+    """Final metric Columns from TP, FP, TN, FN, _loss and the pair count (default column _pairs)."""
+    return [c.alias(k) for k, c in _metric_exprs(F.col("_pairs") if pairs is None else pairs).items()]
 
 
 def null_metric_columns(has_pairs: Column) -> list[Column]:

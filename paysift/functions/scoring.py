@@ -22,21 +22,22 @@ def _above(c: Column, limit: float) -> Column:
     return F.coalesce(c.isNotNull() & ~F.isnan(c) & (c > F.lit(float(limit))), F.lit(False))
 
 
-def speed_hit(rules: RuleSet, geo_speed: Column = F.col("geo_speed")) -> Column:
-    return _above(geo_speed, rules.geo_speed_limit)
+def speed_hit(rules: RuleSet, geo_speed: Column | None = None) -> Column:
+    return _above(F.col("geo_speed") if geo_speed is None else geo_speed, rules.geo_speed_limit)
 
 
-def amount_hit(rules: RuleSet, amount_ratio: Column = F.col("amount_ratio")) -> Column:
-    return _above(amount_ratio, rules.amount_ratio_limit)
+def amount_hit(rules: RuleSet, amount_ratio: Column | None = None) -> Column:
+    return _above(F.col("amount_ratio") if amount_ratio is None else amount_ratio, rules.amount_ratio_limit)
 
 
-def device_hit(is_new_device: Column = F.col("is_new_device")) -> Column:
-    return F.coalesce(is_new_device == F.lit(1), F.lit(False))
+def device_hit(is_new_device: Column | None = None) -> Column:
+    c = F.col("is_new_device") if is_new_device is None else is_new_device
+    return F.coalesce(c == F.lit(1), F.lit(False))
 
 
-def risk_score(rules: RuleSet, geo_speed: Column = F.col("geo_speed"),
-               amount_ratio: Column = F.col("amount_ratio"),
-               is_new_device: Column = F.col("is_new_device")) -> Column:
+def risk_score(rules: RuleSet, geo_speed: Column | None = None,
+               amount_ratio: Column | None = None,
+               is_new_device: Column | None = None) -> Column:
     """min(100, sum of the weights of the rules that fire), as int."""
     total = (
         F.when(speed_hit(rules, geo_speed), F.lit(rules.w_impossible_travel)).otherwise(F.lit(0))

@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 
 from paysift.config import DEFAULT_SCALE, IMPOSSIBLE_TRAVEL_KMH, ScaleConfig
 from paysift.functions.cleaning import clean_transactions
+from paysift.functions.exact import cents, country_mean_features
 from paysift.functions.geo import elapsed_hours, haversine_km
 from paysift.session import materialize
 from paysift.sources.tables import PAYMENT_COLUMNS
@@ -278,38 +279,41 @@ def with_user_features(uh: DataFrame) -> DataFrame:
 def with_country_features(df: DataFrame, hist: History) -> DataFrame:
     """country_avg_amount and user_country_ratio from all earlier rows of the country.
 
-    Rows are grouped by (country, arrival bucket); the sums of earlier
-    buckets come from a small prefix table, the rest from a window inside the
-    group. A null country is its own group.
+    Rows are grouped by (country, arrival bucket); totals of earlier buckets
+    come from a small prefix table, the rest from a window inside the group.
+    Totals are integer cents, so the split does not change any result. A
+    null country is its own group.
     """
     n_buckets = hist.stats.buckets(hist.scale.segment_rows)
     d = df.withColumns({
         "_ck": F.coalesce(F.col("country"), F.lit("")),
         "_cn": F.col("country").isNull(),
         "_cb": hist.stats.bucket_of(F.col("seq"), n_buckets),
+        "_cents": cents(F.col("amount_usd")),
+        "_isnan": F.isnan("amount_usd").cast("long"),
     })
     w = Window.partitionBy("_ck", "_cn", "_cb").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumns({
-        "_in_sum": F.sum("amount_usd").over(w),
-        "_in_cnt": F.count("amount_usd").over(w),
+        "_in_sum": F.sum("_cents").over(w),
+        "_in_cnt": F.count(F.lit(1)).over(w),
+        "_in_nan": F.sum("_isnan").over(w),
     })
     if n_buckets > 1:
         totals = d.groupBy("_ck", "_cn", "_cb").agg(
-            F.sum("amount_usd").alias("_bs"), F.count(F.lit(1)).alias("_bc"))
+            F.sum("_cents").alias("_bs"), F.count(F.lit(1)).alias("_bc"), F.sum("_isnan").alias("_bn"))
         wb = Window.partitionBy("_ck", "_cn").orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(
             "_ck", "_cn", "_cb",
-            F.sum("_bs").over(wb).alias("_off_sum"), F.sum("_bc").over(wb).alias("_off_cnt"))
+            F.sum("_bs").over(wb).alias("_off_sum"), F.sum("_bc").over(wb).alias("_off_cnt"),
+            F.sum("_bn").over(wb).alias("_off_nan"))
         d = d.join(offsets, ["_ck", "_cn", "_cb"], "left")
     else:
-        d = d.withColumns({"_off_sum": F.lit(None).cast("double"), "_off_cnt": F.lit(None).cast("long")})
-    total = F.coalesce(F.col("_off_sum"), F.lit(0.0)) + F.coalesce(F.col("_in_sum"), F.lit(0.0))
+        d = d.withColumns({"_off_sum": F.lit(None).cast("long"), "_off_cnt": F.lit(None).cast("long"),
+                           "_off_nan": F.lit(None).cast("long")})
+    total = F.coalesce(F.col("_off_sum"), F.lit(0)) + F.coalesce(F.col("_in_sum"), F.lit(0))
     cnt = F.coalesce(F.col("_off_cnt"), F.lit(0)) + F.coalesce(F.col("_in_cnt"), F.lit(0))
-    mean = F.when(cnt > 0, total / cnt).otherwise(F.col("amount_usd"))
-    return (d.withColumn("_m", mean)
-            .withColumns({
-                "country_mean": F.col("_m"),
-                "country_avg_amount": F.round("_m", 2),
-                "user_country_ratio": amount_ratio(F.col("amount_usd"), F.col("_m")),
-            })
-            .drop("_ck", "_cn", "_cb", "_in_sum", "_in_cnt", "_off_sum", "_off_cnt", "_m"))
+    nan = (F.coalesce(F.col("_off_nan"), F.lit(0)) + F.coalesce(F.col("_in_nan"), F.lit(0))) > 0
+    feats = country_mean_features(F.col("amount_usd"), total, cnt, nan)
+    return (d.withColumns(feats)
+            .drop("_ck", "_cn", "_cb", "_cents", "_isnan", "_in_sum", "_in_cnt", "_in_nan",
+                  "_off_sum", "_off_cnt", "_off_nan"))

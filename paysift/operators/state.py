@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.functions.exact import cents
+
 
 def _first_use_order(flag: str, value: str):
     """Distinct values in order of first use, built from first-use rows only."""
@@ -37,5 +39,12 @@ def user_state_from_history(uh: DataFrame) -> DataFrame:
 
 
 def country_state_from_history(h: DataFrame) -> DataFrame:
-    return h.groupBy("country").agg(F.sum("amount_usd").alias("total_amount"),
-                                    F.count(F.lit(1)).alias("tx_count"))
+    """Per-country total (summed exactly in cents) and row count; null country is one group."""
+    g = h.groupBy("country").agg(
+        F.sum(cents(F.col("amount_usd"))).alias("_c"),
+        F.count_if(F.isnan("amount_usd")).alias("_nan"),
+        F.count(F.lit(1)).alias("tx_count"))
+    return g.select("country",
+                    F.when(F.col("_nan") > 0, F.lit(float("nan")))
+                     .otherwise(F.coalesce(F.col("_c"), F.lit(0)).cast("double") / F.lit(100.0)).alias("total_amount"),
+                    "tx_count")

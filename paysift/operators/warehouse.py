@@ -37,8 +37,8 @@ def merge_union(stored: DataFrame | None, new: DataFrame | None) -> DataFrame:
     return merged.select(*cols)
 
 
-def _origin_rank(c: Column = F.col("origin")) -> Column:
-    return F.when(c == F.lit(ORIGIN_STORED), F.lit(0)).otherwise(F.lit(1))
+def _origin_rank() -> Column:
+    return F.when(F.col("origin") == F.lit(ORIGIN_STORED), F.lit(0)).otherwise(F.lit(1))
 
 
 def dedup_keep_first(merged: DataFrame) -> DataFrame:
