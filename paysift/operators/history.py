@@ -194,19 +194,22 @@ def user_history(hist: History) -> DataFrame:
         carry, marker_rows = _hot_carry(rows, hot, W)
         base = base.unionByName(marker_rows, allowMissingColumns=True)
 
-    # The one exchange every per-user window below reuses.
-    base = base.repartition("user_id", "_seg")
+    # The one exchange every per-user window below reuses. Without split
+    # users the segment is a constant, which must stay out of the key: a
+    # literal in the hash key would not satisfy the windows' clustering.
+    keys = ["user_id"] if hot is None else ["user_id", "_seg"]
+    base = base.repartition(*keys)
     is_row = F.col("_kind") == F.lit("row")
     rank = F.when(is_row, F.lit(1)).otherwise(F.lit(0))
-    by_device = Window.partitionBy("user_id", "_seg", F.col("_kind") == F.lit("ip"), "device_id").orderBy(rank, "seq")
-    by_ip = Window.partitionBy("user_id", "_seg", F.col("_kind") == F.lit("dev"), "ip").orderBy(rank, "seq")
+    by_device = Window.partitionBy(*keys, F.col("_kind") == F.lit("ip"), "device_id").orderBy(rank, "seq")
+    by_ip = Window.partitionBy(*keys, F.col("_kind") == F.lit("dev"), "ip").orderBy(rank, "seq")
     flagged = (base
                .withColumn("is_new_device", (is_row & (F.row_number().over(by_device) == 1)).cast("int"))
                .withColumn("is_new_ip", (is_row & (F.row_number().over(by_ip) == 1)).cast("int"))
                .filter(is_row)
                .drop("_kind"))
 
-    by_seq = Window.partitionBy("user_id", "_seg").orderBy("seq")
+    by_seq = Window.partitionBy(*keys).orderBy("seq")
     before = by_seq.rowsBetween(Window.unboundedPreceding, -1)
     own = F.struct(*_PREV_FIELDS)
     hist_cols = flagged.select(

@@ -7,6 +7,7 @@ per-country state in dicts, exactly as the definitions read.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import pandas as pd
 
@@ -27,6 +28,13 @@ def round_half_away(x: float, nd: int = 2) -> float:
     return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-nd), rounding=ROUND_HALF_UP))
 
 
+def half_away(q: Fraction, nd: int = 2) -> float:
+    """Exact rational q rounded to nd decimals, half away from zero."""
+    scaled = abs(q) * 10 ** nd
+    n = int(scaled + Fraction(1, 2))
+    return (n if q >= 0 else -n) / 10 ** nd
+
+
 def haversine(lat1, lon1, lat2, lon2):
     r = 6371.0
     dlat = math.radians(lat2 - lat1)
@@ -43,7 +51,7 @@ def enrich_sequential(h: pd.DataFrame) -> tuple[pd.DataFrame, dict, dict]:
         u = users.get(r.user_id)
         amount = r.amount_usd
         ckey = (r.country is None or (isinstance(r.country, float)), r.country if isinstance(r.country, str) else None)
-        cs = countries.get(ckey, (0.0, 0))
+        cs = countries.get(ckey, (0, 0))
         if u is None:
             prev = (r.lat, r.lon, r.event_time, r.country)
             level = amount
@@ -61,7 +69,14 @@ def enrich_sequential(h: pd.DataFrame) -> tuple[pd.DataFrame, dict, dict]:
         new_ip = 0 if r.ip in ips else 1
         pc = prev[3]
         same_country = (pc is None and r.country is None) or (pc is not None and r.country is not None and pc == r.country)
-        cmean = cs[0] / cs[1] if cs[1] > 0 else amount
+        a_c = round(amount * 100)
+        cmean = cs[0] / (cs[1] * 100.0) if cs[1] > 0 else amount
+        if cs[1] > 0:
+            cavg = half_away(Fraction(cs[0], cs[1] * 100))
+            cratio = half_away(Fraction(a_c * cs[1], cs[0])) if cs[0] > 0 else 1.0
+        else:
+            cavg = round_half_away(amount, 2)
+            cratio = 1.0
         out.append(dict(
             tx_id=r.tx_id, prev_lat=prev[0], prev_lon=prev[1], prev_time=prev[2], prev_country=prev[3],
             amount_level=level, amount_ratio=ratio,
@@ -69,13 +84,13 @@ def enrich_sequential(h: pd.DataFrame) -> tuple[pd.DataFrame, dict, dict]:
             impossible_travel=int(speed > 900), is_new_device=new_dev, is_new_ip=new_ip,
             device_switch_count=len(devices), ip_switch_count=len(ips),
             country_change=0 if same_country else 1,
-            country_avg_amount=round_half_away(cmean, 2),
-            user_country_ratio=round_half_away(amount / cmean, 2) if (cmean == cmean and cmean > 0) else 1.0,
+            country_avg_amount=cavg,
+            user_country_ratio=cratio,
         ))
         new_level = amount if u is None else (level + amount) / 2
         users[r.user_id] = dict(
             last=(r.lat, r.lon, r.event_time, r.country), level=new_level,
             devices=devices + ([r.device_id] if new_dev else []),
             ips=ips + ([r.ip] if new_ip else []))
-        countries[ckey] = (cs[0] + amount, cs[1] + 1)
+        countries[ckey] = (cs[0] + a_c, cs[1] + 1)
     return pd.DataFrame(out), users, countries
