@@ -220,3 +220,27 @@ def schema_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.validation_report(tables.payments(spark, data_dir), tables.column_contract(spark, data_dir),
                                "raw", "payments")
+
+
+# ------------------------------------------------------- versioned warehouse
+
+def _warehouse_run(spark: SparkSession, data_dir: str):
+    from paysift.plans import jobs
+    from paysift.session import scratch_dir
+    wh = jobs.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    landed = tx_parse(spark, data_dir)
+    result = jobs.window_sync_job(wh, "transactions", landed, "tx_stream",
+                                  stored=tables.payments(spark, data_dir))
+    return jobs, wh, result
+
+
+def window_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the landed stream messages into stored payments as a new warehouse version."""
+    _, wh, _ = _warehouse_run(spark, data_dir)
+    return wh.read("transactions").select(*W.WAREHOUSE_COLUMNS)
+
+
+def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync, then publish the latest version as the training snapshot."""
+    jobs, wh, _ = _warehouse_run(spark, data_dir)
+    return jobs.publish_snapshot(wh, "transactions", f"{wh.root}/snapshot")
