@@ -49,71 +49,59 @@ _INTEGER = r"^[+-]?\d+$"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "variant")
-
-
-def _kind(v: Column, key: str) -> Column:
-    """Type name of a payload value: STRING, BIGINT, DOUBLE, DECIMAL(p,s), VOID, ... (null if absent)."""
-    return F.schema_of_variant(_field(v, key))
-
-
-def _string(v: Column, key: str) -> Column:
-    return F.when(_kind(v, key) == F.lit("STRING"), F.try_variant_get(v, f"$.{key}", "string"))
+# The payload read as an object whose values keep their JSON types.
+_RAW_PAYLOAD = T.StructType([T.StructField(f.name, T.VariantType()) for f in PAYLOAD_SCHEMA.fields])
 
 
 def _is_number_kind(k: Column) -> Column:
     return k.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
-def _number(v: Column, key: str) -> Column:
-    k = _kind(v, key)
-    text = F.try_variant_get(v, f"$.{key}", "string")
-    return (F.when(_is_number_kind(k), F.try_variant_get(v, f"$.{key}", "double"))
-            .when((k == F.lit("STRING")) & text.rlike(_DECIMAL), text.try_cast("double")))
+def _string(raw: Column, kind: Column) -> Column:
+    return F.when(kind == F.lit("STRING"), F.try_variant_get(raw, "$", "string"))
+
 
+def _number(raw: Column, kind: Column) -> Column:
+    text = F.try_variant_get(raw, "$", "string")
+    return (F.when(_is_number_kind(kind), F.try_variant_get(raw, "$", "double"))
+            .when((kind == F.lit("STRING")) & text.rlike(_DECIMAL), text.try_cast("double")))
 
-def _integer(v: Column, key: str) -> Column:
-    k = _kind(v, key)
-    text = F.try_variant_get(v, f"$.{key}", "string")
-    return (F.when(k.isin(*_INTEGER_TYPES) | k.rlike(r"^DECIMAL\(\d+,0\)$"),
-                   F.try_variant_get(v, f"$.{key}", "int"))
-            .when((k == F.lit("STRING")) & text.rlike(_INTEGER), text.try_cast("int")))
 
+def _integer(raw: Column, kind: Column) -> Column:
+    text = F.try_variant_get(raw, "$", "string")
+    return (F.when(kind.isin(*_INTEGER_TYPES) | kind.rlike(r"^DECIMAL\(\d+,0\)$"),
+                   F.try_variant_get(raw, "$", "int"))
+            .when((kind == F.lit("STRING")) & text.rlike(_INTEGER), text.try_cast("int")))
 
-def _timestamp(v: Column) -> Column:
-    k = _kind(v, "timestamp")
-    text = F.try_variant_get(v, "$.timestamp", "string")
+
+def _timestamp(raw: Column, kind: Column) -> Column:
+    text = F.try_variant_get(raw, "$", "string")
     with_zone = F.when(text.rlike(_HAS_OFFSET), text).otherwise(F.concat(text, F.lit("+00:00")))
-    iso = F.when((k == F.lit("STRING")) & text.rlike(_ISO), with_zone.try_cast("timestamp"))
-    millis = F.when(k.isin(*_INTEGER_TYPES),
-                    F.timestamp_millis(F.try_variant_get(v, "$.timestamp", "bigint")))
+    iso = F.when((kind == F.lit("STRING")) & text.rlike(_ISO), with_zone.try_cast("timestamp"))
+    millis = F.when(kind.isin(*_INTEGER_TYPES), F.timestamp_millis(F.try_variant_get(raw, "$", "bigint")))
     return F.coalesce(iso, millis)
 
 
+_READERS = {"string": _string, "number": _number, "integer": _integer, "iso_or_epoch_ms": _timestamp}
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its decoded fields and ``reject_reason`` (null when accepted)."""
-    v = F.try_parse_json(F.col("data"))
-    d = messages.withColumn("_v", v).withColumn("_top", F.schema_of_variant(F.col("_v")))
-    pv = F.col("_v")
-    tx_id = _string(pv, "tx_id")
-    user_id = _string(pv, "user_id")
-    decoded = d.select(
-        "*",
-        tx_id.alias("_tx_id"),
-        user_id.alias("_user_id"),
-        _timestamp(pv).alias("_event_time"),
-        _number(pv, "amount_usd").alias("_amount_usd"),
-        _string(pv, "country").alias("_country"),
-        _number(pv, "lat").alias("_lat"),
-        _number(pv, "lon").alias("_lon"),
-        _string(pv, "device_id").alias("_device_id"),
-        _string(pv, "ip").alias("_ip"),
-        _integer(pv, "is_fraud").alias("_is_fraud"),
-        _string(pv, "fraud_type").alias("_fraud_type"),
-    )
-    is_object = F.coalesce(F.col("_top").startswith("OBJECT<"), F.lit(False))
-    reason = (F.when(~is_object, F.lit("not_json"))
+    """Every message with its decoded fields and ``reject_reason`` (null when accepted).
+
+    The JSON text is parsed once; a non-object payload yields a null object.
+    Each value's JSON type is named once, then read as the schema declares.
+    """
+    obj = F.try_variant_get(F.try_parse_json(F.col("data")), "$", _RAW_PAYLOAD.simpleString())
+    step1 = messages.withColumn("_obj", obj)
+    step2 = step1.select("*", *[F.schema_of_variant(F.col("_obj")[f.name]).alias(f"_k_{f.name}")
+                                for f in PAYLOAD_SCHEMA.fields])
+    fields = []
+    for f in PAYLOAD_SCHEMA.fields:
+        reader = _READERS[f.metadata["accept"]]
+        name = "_event_time" if f.name == "timestamp" else f"_{f.name}"
+        fields.append(reader(F.col("_obj")[f.name], F.col(f"_k_{f.name}")).alias(name))
+    decoded = step2.select(*messages.columns, F.col("_obj").isNotNull().alias("_is_object"), *fields)
+    reason = (F.when(~F.col("_is_object"), F.lit("not_json"))
               .when(F.col("_tx_id").isNull() | (F.col("_tx_id") == F.lit("")), F.lit("missing_tx_id"))
               .when(F.col("_user_id").isNull() | (F.trim(F.col("_user_id")) == F.lit("")), F.lit("missing_user_id"))
               .when(F.col("_event_time").isNull(), F.lit("bad_timestamp")))

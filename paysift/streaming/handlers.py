@@ -10,8 +10,7 @@ from typing import Iterator
 
 import pandas as pd
 
-KIND_FIRST = "first"
-KIND_REPEAT = "repeat"
+KIND_ACCEPTED = "accepted"
 KIND_REJECTED = "rejected"
 
 # Prior-state columns the user handler appends, with their pandas dtypes.
@@ -22,18 +21,15 @@ PRIOR_TYPES = {
 }
 
 
-def first_message(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the lowest-seq message of a tx_id the first time the tx_id is seen."""
-    rows = pd.concat(list(frames), ignore_index=True).drop(columns=["_key"])
-    if str(key[0]).startswith("rejected:"):
-        yield rows.assign(kind=KIND_REJECTED)
+def lowest_seq_per_tx(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within one partition of a micro-batch (hash-partitioned by tx_id), keep each
+    tx_id's lowest-seq message. All copies of a tx_id in the micro-batch share the
+    partition; the partition's Arrow chunks are gathered first so none is missed."""
+    parts = [b for b in batches if len(b)]
+    if not parts:
         return
-    rows = rows.sort_values("seq", kind="mergesort")
-    kind = pd.Series(KIND_REPEAT, index=rows.index)
-    if not state.exists:
-        kind.iloc[0] = KIND_FIRST
-        state.update((True,))
-    yield rows.assign(kind=kind.values)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    yield rows.loc[rows.groupby("tx_id", sort=False)["seq"].idxmin()]
 
 
 def user_step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
