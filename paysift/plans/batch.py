@@ -244,3 +244,23 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync, then publish the latest version as the training snapshot."""
     jobs, wh, _ = _warehouse_run(spark, data_dir)
     return jobs.publish_snapshot(wh, "transactions", f"{wh.root}/snapshot")
+
+
+# ------------------------------------------------------- drift and models
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paysift.operators.drift import score_drift as drift
+    return drift(tables.decision_log(spark, data_dir))
+
+
+def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paysift.operators.model import train_and_score
+    enriched = materialize(tx_enriched(spark, data_dir))
+    return train_and_score(enriched, V.latest_labels(tables.payments(spark, data_dir)))
+
+
+def hybrid_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paysift.operators.model import hybrid_score as blend, train_and_score
+    enriched = materialize(tx_enriched(spark, data_dir))
+    scored = E.score(enriched, BASELINE_RULES, LIVE_DECISION)
+    return blend(scored, train_and_score(enriched, V.latest_labels(tables.payments(spark, data_dir))))
