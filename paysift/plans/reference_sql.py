@@ -361,6 +361,7 @@ REFERENCE_SQL = {
     "rule_hits": RULE_HITS_SQL,
     "reason_codes": REASON_CODES_SQL,
     "rule_baseline": RULE_BASELINE_SQL,
+    "verdict_counts": VERDICT_COUNTS_SQL,
     "eval_pairs": EVAL_PAIRS_SQL,
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
     "best_threshold": BEST_THRESHOLD_SQL,
