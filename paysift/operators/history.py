@@ -80,6 +80,7 @@ class SeqStats:
     rows: int
     min_seq: int
     max_seq: int
+    max_user_rows: int = 0
 
     def buckets(self, rows_per_bucket: int) -> int:
         return max(1, math.ceil(self.rows / max(1, rows_per_bucket)))
@@ -93,9 +94,17 @@ class SeqStats:
         return F.least(F.greatest(b, F.lit(0).cast("long")), F.lit(n_buckets - 1).cast("long"))
 
 
+def _per_user(h: DataFrame) -> DataFrame:
+    return h.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def seq_stats(h: DataFrame) -> SeqStats:
-    r = h.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    return SeqStats(int(r["n"]), int(r["lo"] or 0), int(r["hi"] or 0))
+    """Row count, seq range and the largest user's row count, in one small job."""
+    per_user = h.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    r = per_user.agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+                     F.max("n").alias("top")).first()
+    return SeqStats(int(r["n"] or 0), int(r["lo"] or 0), int(r["hi"] or 0), int(r["top"] or 0))
 
 
 @dataclass
@@ -109,18 +118,18 @@ class History:
 
 def prepare_history(h: DataFrame, scale: ScaleConfig = DEFAULT_SCALE, persist: bool = True) -> History:
     """Materialize H once; every later stage reads it instead of re-running the dedup shuffle."""
-    rows = materialize(h) if persist else h
+    rows = materialize(h, "history") if persist else h
     return History(rows, seq_stats(rows), scale)
 
 
 def _segmented(hist: History) -> tuple[DataFrame, DataFrame | None]:
     """Attach ``_seg`` to every row; return (rows, hot users or None)."""
     h, scale = hist.rows, hist.scale
-    counts = h.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    # At most rows / hot_user_rows users qualify, so the broadcast is bounded.
-    hot = counts.filter(F.col("_n") > F.lit(max(1, scale.hot_user_rows))).select("user_id", F.lit(True).alias("_hot"))
-    if hot.limit(1).count() == 0:
+    if hist.stats.max_user_rows <= scale.hot_user_rows:
         return h.withColumn("_seg", F.lit(0).cast("long")), None
+    # At most rows / hot_user_rows users qualify, so the broadcast is bounded.
+    hot = (_per_user(h).filter(F.col("_n") > F.lit(max(1, scale.hot_user_rows)))
+           .select("user_id", F.lit(True).alias("_hot")))
     n_buckets = max(2, hist.stats.buckets(scale.segment_rows))
     tagged = h.join(F.broadcast(hot), "user_id", "left")
     seg = F.when(F.col("_hot"), hist.stats.bucket_of(F.col("seq"), n_buckets)).otherwise(F.lit(0).cast("long"))

@@ -32,11 +32,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage: write the frame to the reliable checkpoint folder.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Cut lineage: write the frame as Parquet under the shared checkpoint folder and read it back.
 
-    Later stages re-read it instead of recomputing its shuffle, and a lost
-    executor does not force a recompute from the source scan.
+    Later stages re-read it instead of recomputing its shuffle (and prune
+    its columns), and a lost executor does not force a recompute from the
+    source scan. The folder is new for every call and kept with the other
+    checkpoint data.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, f"tables/{purpose}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
