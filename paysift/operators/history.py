@@ -50,24 +50,26 @@ _PREV_FIELDS = ("lat", "lon", "event_time", "country")
 _PREV_TYPE = "struct<lat:double,lon:double,event_time:timestamp,country:string>"
 
 
-def first_arrivals(payments: DataFrame) -> DataFrame:
-    """One row per tx_id: its lowest-seq arrival (copies share seq).
+def first_by(df: DataFrame, key: str, *order) -> DataFrame:
+    """One row per key: the first in the given order.
 
-    A hash aggregate with map-side partial aggregation; repeats of one
-    transaction are few, so no key is hot.
+    A window over the key: one hash exchange and one sort. Copies of a key
+    are few, so map-side partial aggregation would save little, and the
+    row-valued min_by it would need runs as a sort-based aggregate with two
+    sorts.
     """
-    cols = [c for c in PAYMENT_COLUMNS]
-    return (payments.select(*cols)
-            .groupBy("tx_id")
-            .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_r"))
-            .select("_r.*"))
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")
+
+
+def first_arrivals(payments: DataFrame) -> DataFrame:
+    """One row per tx_id: its lowest-seq arrival (rows that share a seq are copies)."""
+    return first_by(payments.select(*PAYMENT_COLUMNS), "tx_id", F.col("seq"))
 
 
 def last_arrivals(payments: DataFrame, *cols: str) -> DataFrame:
     """One row per tx_id with the given columns of its highest-seq arrival."""
-    return (payments.groupBy("tx_id")
-            .agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_r"))
-            .select("tx_id", "_r.*"))
+    return first_by(payments.select("tx_id", "seq", *cols), "tx_id", F.col("seq").desc()).select("tx_id", *cols)
 
 
 def stored_history(payments: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysift.operators.history import first_by
 from paysift.sources.tables import PAYMENT_COLUMNS
 
 ORIGIN_STORED = "stored"
@@ -42,11 +43,8 @@ def _origin_rank() -> Column:
 
 
 def dedup_keep_first(merged: DataFrame) -> DataFrame:
-    """One row per tx_id: stored beats new, then the lowest seq (a partial aggregate, no sort)."""
-    cols = merged.columns
-    return (merged.groupBy("tx_id")
-            .agg(F.min_by(F.struct(*cols), F.struct(_origin_rank().alias("o"), F.col("seq").alias("s"))).alias("_r"))
-            .select("_r.*"))
+    """One row per tx_id: stored beats new, then the lowest seq (identical repeats are one)."""
+    return first_by(merged, "tx_id", _origin_rank(), F.col("seq"))
 
 
 def _seq_cutoff(rows: DataFrame, quota: int, lo: int, hi: int) -> int:
