@@ -313,8 +313,16 @@ def with_country_features(df: DataFrame, hist: History) -> DataFrame:
         "_in_nan": F.sum("_isnan").over(w),
     })
     if n_buckets > 1:
-        totals = d.groupBy("_ck", "_cn", "_cb").agg(
-            F.sum("_cents").alias("_bs"), F.count(F.lit(1)).alias("_bc"), F.sum("_isnan").alias("_bn"))
+        # Bucket totals straight from the materialized history: same rows and
+        # amounts, without the per-user exchange upstream of `df`.
+        totals = (hist.rows
+                  .select(F.coalesce(F.col("country"), F.lit("")).alias("_ck"),
+                          F.col("country").isNull().alias("_cn"),
+                          hist.stats.bucket_of(F.col("seq"), n_buckets).alias("_cb"),
+                          cents(F.col("amount_usd")).alias("_cents"),
+                          F.isnan("amount_usd").cast("long").alias("_isnan"))
+                  .groupBy("_ck", "_cn", "_cb").agg(
+                      F.sum("_cents").alias("_bs"), F.count(F.lit(1)).alias("_bc"), F.sum("_isnan").alias("_bn")))
         wb = Window.partitionBy("_ck", "_cn").orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(
             "_ck", "_cn", "_cb",
