@@ -228,3 +228,12 @@ def validation_job(spark: SparkSession, data_dir: str, out_root: str, table: str
                                  tables.column_contract(spark, data_dir), contract_name, table)
     report.coalesce(1).write.mode("overwrite").json(f"{out_root.rstrip('/')}/validation/{table}")
     return report
+
+
+def parse_job(spark: SparkSession, data_dir: str, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the stream-message table in batch: typed transactions and the quarantine table."""
+    decoded = materialize(M.decode_messages(tables.tx_stream(spark, data_dir)), "decoded")
+    root = out_root.rstrip("/")
+    M.parsed_transactions(decoded).write.mode("overwrite").parquet(f"{root}/transactions")
+    M.quarantined(decoded).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/transactions"), spark.read.parquet(f"{root}/quarantine")

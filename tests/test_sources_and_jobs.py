@@ -94,3 +94,11 @@ def test_reports_are_written(spark, sf0001):
     assert spark.read.json(f"{out}/validation/payments").first().table_validated == "payments"
     assert spark.read.json(f"{out}/rule_baseline").first().rule_version == "v1.0"
     assert spark.read.parquet(f"{out}/rule_comparison").count() == spark.read.parquet(f"{sf0001}/rule_sets.parquet").count()
+
+
+def test_parse_job_writes_both_tables(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="paysift-parse-")
+    parsed, rejected = jobs.parse_job(spark, sf0001, out)
+    total = spark.read.parquet(f"{sf0001}/tx_stream.parquet").count()
+    assert parsed.count() + rejected.count() == total
+    assert set(rejected.columns) == {"entry_id", "seq", "reason", "data"}
