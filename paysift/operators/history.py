@@ -97,7 +97,8 @@ class SeqStats:
 
 
 def _per_user(h: DataFrame) -> DataFrame:
-    return h.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return h.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
 
 
 def seq_stats(h: DataFrame) -> SeqStats:
@@ -125,17 +126,27 @@ def prepare_history(h: DataFrame, scale: ScaleConfig = DEFAULT_SCALE, persist: b
 
 
 def _segmented(hist: History) -> tuple[DataFrame, DataFrame | None]:
-    """Attach ``_seg`` to every row; return (rows, hot users or None)."""
+    """Attach ``_seg`` to every row; return (rows, hot users or None).
+
+    A hot user's seq range is cut into ceil(rows / segment_rows) equal-width
+    segments of its own, so segments hold about segment_rows rows each
+    whatever the account's size.
+    """
     h, scale = hist.rows, hist.scale
     if hist.stats.max_user_rows <= scale.hot_user_rows:
         return h.withColumn("_seg", F.lit(0).cast("long")), None
     # At most rows / hot_user_rows users qualify, so the broadcast is bounded.
     hot = (_per_user(h).filter(F.col("_n") > F.lit(max(1, scale.hot_user_rows)))
-           .select("user_id", F.lit(True).alias("_hot")))
-    n_buckets = max(2, hist.stats.buckets(scale.segment_rows))
+           .select("user_id", F.lit(True).alias("_hot"),
+                   F.ceil(F.col("_n") / F.lit(max(1, scale.segment_rows))).alias("_nseg"),
+                   "_lo", "_hi"))
     tagged = h.join(F.broadcast(hot), "user_id", "left")
-    seg = F.when(F.col("_hot"), hist.stats.bucket_of(F.col("seq"), n_buckets)).otherwise(F.lit(0).cast("long"))
-    return tagged.withColumn("_seg", seg).drop("_hot"), hot
+    width = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + F.lit(1.0)) / F.col("_nseg").cast("double")
+    own = F.floor((F.col("seq").cast("double") - F.col("_lo").cast("double")) / width).cast("long")
+    bounded = F.least(F.greatest(own, F.lit(0).cast("long")), (F.col("_nseg") - 1).cast("long"))
+    seg = F.when(F.col("_hot"), bounded).otherwise(F.lit(0).cast("long"))
+    return (tagged.withColumn("_seg", seg).drop("_hot", "_nseg", "_lo", "_hi"),
+            hot.select("user_id", "_hot"))
 
 
 def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:

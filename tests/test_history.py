@@ -35,6 +35,7 @@ SPLITS = {
     "single segment": ScaleConfig(),
     # Tiny thresholds force many users into many segments with carried state.
     "hot users split": ScaleConfig(hot_user_rows=50, segment_rows=200),
+    "hot users in many small segments": ScaleConfig(hot_user_rows=30, segment_rows=25),
 }
 
 
