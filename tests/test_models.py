@@ -1,4 +1,4 @@
-"""Score drift against a brute-force PSI; fraud model judged on held-out rows; hybrid blend."""
+"""Score drift against a brute-force PSI; fraud model measured on held-out rows; hybrid blend."""
 
 import math
 
