@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 
 def cents(amount: Column) -> Column:
-    """Whole cents of a 2-decimal amount (null for NaN or null)."""
-    return F.when(~F.isnan(amount), F.round(amount * F.lit(100.0)).cast("long"))
+    """Whole cents of a 2-decimal amount (null for NaN, null or out of range)."""
+    return F.when(~F.isnan(amount), F.round(amount * F.lit(100.0)).try_cast("long"))
 
 
 def half_away_quotient(num: Column, den: Column, scale: int = 2) -> Column:

@@ -5,7 +5,6 @@ Kept free of other package imports: they are shipped to executors by value.
 
 from __future__ import annotations
 
-import json
 from typing import Iterator
 
 import pandas as pd
@@ -21,51 +20,64 @@ PRIOR_TYPES = {
 }
 
 
-def lowest_seq_per_tx(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within one partition of a micro-batch (hash-partitioned by tx_id), keep each
-    tx_id's lowest-seq message. All copies of a tx_id in the micro-batch share the
-    partition; the partition's Arrow chunks are gathered first so none is missed."""
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    yield rows.loc[rows.groupby("tx_id", sort=False)["seq"].idxmin()]
+def lowest_seq_per_key(*keys: str):
+    """A mapInPandas step keeping, for each key, the lowest-seq row of its input.
+
+    Used twice around a hash exchange on the key: before it as a map-side
+    combine (a hot key sends one row per input partition), after it to pick
+    the lowest seq among all copies of the micro-batch, which then share the
+    partition. The partition's Arrow chunks are gathered first.
+    """
+    cols = list(keys)
+
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        yield rows.loc[rows.groupby(cols, sort=False, dropna=False)["seq"].idxmin()]
+
+    return step
 
 
 def user_step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Read the user's state before each row (in seq order), then fold the row in."""
-    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
+    """Read the user's state before each row (in seq order), then fold the row in.
+
+    Input rows of kind ``row`` are transactions; rows of kind ``dev`` / ``ip``
+    name the transactions where the user used a device / address for the first
+    time. State holds the last event, the amount level and the two distinct
+    counts, so it stays the same size however long the history grows.
+    """
+    frames = [f for f in frames if len(f)]
+    allrows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    kind = allrows["kind"]
+    rows = allrows[kind == "row"].sort_values("seq", kind="mergesort").drop(columns=["kind"])
+    first_device = set(allrows.loc[kind == "dev", "tx_id"])
+    first_ip = set(allrows.loc[kind == "ip", "tx_id"])
     if state.exists:
-        lat0, lon0, t0, c0, level, devs, ips = state.get
+        lat0, lon0, t0, c0, level, n_dev, n_ip = state.get
         last = (lat0, lon0, t0, c0)
-        devices, addresses = json.loads(devs), json.loads(ips)
     else:
-        last, level, devices, addresses = None, None, [], []
-    known_dev, known_ip = set(devices), set(addresses)
+        last, level, n_dev, n_ip = None, None, 0, 0
     out = {name: [] for name in PRIOR_TYPES}
     for r in rows.itertuples(index=False):
         country = None if (r.country is None or (isinstance(r.country, float) and r.country != r.country)) else r.country
         own = (r.lat, r.lon, int(r.event_us), country)
         prev = own if last is None else last
-        before = r.amount_usd if level is None else level
-        new_dev = r.device_id not in known_dev
-        new_ip = r.ip not in known_ip
+        new_dev = r.tx_id in first_device
+        new_ip = r.tx_id in first_ip
         out["prev_lat"].append(prev[0])
         out["prev_lon"].append(prev[1])
         out["prev_time_us"].append(prev[2])
         out["prev_country"].append(prev[3])
-        out["amount_level"].append(before)
+        out["amount_level"].append(r.amount_usd if level is None else level)
         out["is_new_device"].append(int(new_dev))
         out["is_new_ip"].append(int(new_ip))
-        out["device_switch_count"].append(len(devices))
-        out["ip_switch_count"].append(len(addresses))
+        out["device_switch_count"].append(n_dev)
+        out["ip_switch_count"].append(n_ip)
         level = r.amount_usd if level is None else (level + r.amount_usd) / 2
         last = own
-        if new_dev:
-            known_dev.add(r.device_id)
-            devices.append(r.device_id)
-        if new_ip:
-            known_ip.add(r.ip)
-            addresses.append(r.ip)
-    state.update((last[0], last[1], last[2], last[3], level, json.dumps(devices), json.dumps(addresses)))
+        n_dev += int(new_dev)
+        n_ip += int(new_ip)
+    state.update((last[0], last[1], last[2], last[3], level, int(n_dev), int(n_ip)))
     yield rows.reset_index(drop=True).assign(**{k: pd.Series(v, dtype=PRIOR_TYPES[k]) for k, v in out.items()})
