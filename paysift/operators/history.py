@@ -36,7 +36,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.config import DEFAULT_SCALE, IMPOSSIBLE_TRAVEL_KMH, ScaleConfig
@@ -126,19 +126,15 @@ class History:
 def prepare_history(h: DataFrame, scale: ScaleConfig = DEFAULT_SCALE, persist: bool = True) -> History:
     """Materialize H once; every later stage reads it instead of re-running the dedup shuffle.
 
-    Row count and seq range are observed while H is written; the largest
+    Row count and seq range come from a scan of the seq column; the largest
     user's row count needs its own small job only when the table is big
     enough to hold a user above the split threshold.
     """
-    if not persist:
-        return History(h, seq_stats(h), scale)
-    obs = Observation("history")
-    rows = materialize(h.observe(obs, F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"),
-                                 F.max("seq").alias("hi")), "history")
-    m = obs.get
-    n = int(m.get("n") or 0)
+    rows = materialize(h, "history") if persist else h
+    m = rows.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    n = int(m["n"] or 0)
     top = _largest_user(rows) if n > scale.hot_user_rows else n
-    return History(rows, SeqStats(n, int(m.get("lo") or 0), int(m.get("hi") or 0), top), scale)
+    return History(rows, SeqStats(n, int(m["lo"] or 0), int(m["hi"] or 0), top), scale)
 
 
 def _segmented(hist: History) -> tuple[DataFrame, DataFrame | None]:
