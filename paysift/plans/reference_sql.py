@@ -378,3 +378,123 @@ REFERENCE_SQL = {
     "effective_rules": EFFECTIVE_RULES_SQL,
     "next_run_number": NEXT_RUN_NUMBER_SQL,
 }
+
+
+# Stream messages decoded with the JSON functions of the SQL engine.
+_JSON_FIELDS = ("tx_id", "timestamp", "user_id", "amount_usd", "country", "lat", "lon",
+                "device_id", "ip", "is_fraud", "fraud_type")
+
+
+def _json_kind_and_text() -> str:
+    parts = []
+    for f in _JSON_FIELDS:
+        parts.append(f"CASE WHEN is_obj THEN try(json_type(data, '$.{f}')) END AS k_{f}")
+        parts.append(f"CASE WHEN is_obj THEN try(data->>'$.{f}') END AS s_{f}")
+    return ",\n           ".join(parts)
+
+
+def _as_string(f: str) -> str:
+    return f"CASE WHEN k_{f} = 'VARCHAR' THEN s_{f} END"
+
+
+def _as_number(f: str) -> str:
+    return (f"CASE WHEN k_{f} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(s_{f} AS DOUBLE) "
+            f"WHEN k_{f} = 'VARCHAR' AND regexp_full_match(s_{f}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST(s_{f} AS DOUBLE) END")
+
+
+def _as_integer(f: str) -> str:
+    return (f"CASE WHEN k_{f} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(s_{f} AS INTEGER) "
+            f"WHEN k_{f} = 'VARCHAR' AND regexp_full_match(s_{f}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(s_{f} AS INTEGER) END")
+
+
+_AS_TIMESTAMP = """CASE WHEN k_timestamp = 'VARCHAR'
+                 AND regexp_full_match(s_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+                THEN TRY_CAST(CASE WHEN regexp_matches(s_timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN s_timestamp
+                                   ELSE s_timestamp || '+00:00' END AS TIMESTAMPTZ)
+                WHEN k_timestamp IN ('UBIGINT', 'BIGINT')
+                THEN make_timestamp(CAST(s_timestamp AS BIGINT) * 1000) AT TIME ZONE 'UTC' END"""
+
+DECODED_CTE = f"""
+m AS (
+    SELECT entry_id, seq, received_at, data, coalesce(try(json_type(data)) = 'OBJECT', false) AS is_obj
+    FROM tx_stream
+),
+raw AS (
+    SELECT entry_id, seq, data, is_obj,
+           {_json_kind_and_text()}
+    FROM m
+),
+decoded AS (
+    SELECT entry_id, seq, data, is_obj,
+           {_as_string("tx_id")} AS tx_id,
+           {_AS_TIMESTAMP} AS event_time,
+           {_as_string("user_id")} AS user_id,
+           {_as_number("amount_usd")} AS amount_usd,
+           {_as_string("country")} AS country,
+           {_as_number("lat")} AS lat,
+           {_as_number("lon")} AS lon,
+           {_as_string("device_id")} AS device_id,
+           {_as_string("ip")} AS ip,
+           {_as_integer("is_fraud")} AS is_fraud,
+           {_as_string("fraud_type")} AS fraud_type
+    FROM raw
+),
+checked AS (
+    SELECT *,
+           CASE WHEN NOT is_obj THEN 'not_json'
+                WHEN tx_id IS NULL OR tx_id = '' THEN 'missing_tx_id'
+                WHEN user_id IS NULL OR trim(user_id) = '' THEN 'missing_user_id'
+                WHEN event_time IS NULL THEN 'bad_timestamp' END AS reason
+    FROM decoded
+)"""
+
+TX_PARSE_SQL = f"""WITH {DECODED_CTE}
+SELECT entry_id, tx_id, seq, event_time, user_id, amount_usd, country, lat, lon, device_id, ip,
+       is_fraud, fraud_type
+FROM checked WHERE reason IS NULL"""
+
+TX_QUARANTINE_SQL = f"""WITH {DECODED_CTE}
+SELECT entry_id, seq, reason, data FROM checked WHERE reason IS NOT NULL"""
+
+MERGED_CTE = DECODED_CTE + """,
+merged AS (
+    SELECT tx_id, seq, event_time, user_id, amount_usd, country, lat, lon, device_id, ip,
+           is_fraud, fraud_type, 'stored' AS origin
+    FROM payments
+    UNION ALL
+    SELECT tx_id, seq, event_time, user_id, amount_usd, country, lat, lon, device_id, ip,
+           is_fraud, fraud_type, 'new' AS origin
+    FROM checked WHERE reason IS NULL
+),
+kept AS (
+    SELECT * EXCLUDE (_rn)
+    FROM (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY origin = 'new', seq) AS _rn FROM merged)
+    WHERE _rn = 1
+),
+capped AS (
+    SELECT * EXCLUDE (_from_end)
+    FROM (SELECT *, row_number() OVER (ORDER BY origin = 'new' DESC, seq DESC) AS _from_end FROM kept)
+    WHERE _from_end <= 400000
+)"""
+
+MERGE_UNION_SQL = f"WITH {MERGED_CTE} SELECT * FROM merged"
+
+DEDUP_KEEP_FIRST_SQL = f"WITH {MERGED_CTE} SELECT * FROM kept"
+
+TAIL_CAP_SQL = f"WITH {MERGED_CTE} SELECT * FROM capped"
+
+WINDOW_SYNC_SQL = TAIL_CAP_SQL
+
+SNAPSHOT_PUBLISH_SQL = f"WITH {MERGED_CTE} SELECT true AS sync_status, count(*) AS record_count FROM capped"
+
+REFERENCE_SQL.update({
+    "tx_parse": TX_PARSE_SQL,
+    "tx_quarantine": TX_QUARANTINE_SQL,
+    "merge_union": MERGE_UNION_SQL,
+    "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
+    "tail_cap": TAIL_CAP_SQL,
+    "window_sync": WINDOW_SYNC_SQL,
+    "snapshot_publish": SNAPSHOT_PUBLISH_SQL,
+})
