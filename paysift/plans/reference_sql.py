@@ -62,9 +62,9 @@ g AS (
            greatest(abs(epoch_us(event_time) - epoch_us(prev_time)) / 1e6 / 3600.0, 0.0001) AS elapsed_hours,
            CASE WHEN _ccnt > 0 THEN _csum / (_ccnt * 100.0) ELSE amount_usd END AS _cmean
     FROM (SELECT *,
-                 sin(radians(lat - prev_lat) / 2) * sin(radians(lat - prev_lat) / 2)
-                 + cos(radians(prev_lat)) * cos(radians(lat))
-                   * (sin(radians(lon - prev_lon) / 2) * sin(radians(lon - prev_lon) / 2)) AS _a
+                 least(sin(radians(lat - prev_lat) / 2) * sin(radians(lat - prev_lat) / 2)
+                       + cos(radians(prev_lat)) * cos(radians(lat))
+                         * (sin(radians(lon - prev_lon) / 2) * sin(radians(lon - prev_lon) / 2)), 1.0) AS _a
           FROM p)
 ),
 e AS (
