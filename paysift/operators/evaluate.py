@@ -35,6 +35,10 @@ def eval_pairs(decisions: DataFrame, payments: DataFrame, run_id: int | None = N
     """
     d = decisions if run_id is None else decisions.filter(F.col("run_id") == F.lit(run_id))
     d = d.select("tx_id", "risk_score", *keep)
+    if run_id is not None:
+        # Only the run's transactions need their latest version: the semi-join
+        # and the window share the exchange on tx_id, and the sort shrinks.
+        payments = payments.join(d.select("tx_id"), "tx_id", "left_semi")
     return (d.join(latest_labels(payments), "tx_id", "inner")
             .select(
                 "tx_id",
