@@ -2,8 +2,8 @@
 
 Pairs join a run's logged decisions (repeats kept) to the label, amount and
 fraud type of each transaction's latest stored version. Sweeps and grids
-are computed as conditional aggregates in one pass over the pairs, then
-unpacked into rows; no threshold table is joined to the data.
+read the pairs once into a score histogram (a few hundred rows at most) and
+evaluate every threshold on that; no threshold table is joined to the data.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.config import SWEEP_THRESHOLDS
+from paysift.config import COST_PER_REVIEW, SWEEP_THRESHOLDS
 from paysift.functions.metrics import (
     METRIC_COLUMNS, NO_PAIRS_ERROR, cell_aggregates, metric_columns, null_metric_columns,
 )
@@ -49,23 +49,33 @@ def eval_pairs(decisions: DataFrame, payments: DataFrame, run_id: int | None = N
                 *keep))
 
 
-def _at(threshold: int, name: str) -> str:
-    return f"_{name}_{threshold}"
+def score_histogram(pairs: DataFrame) -> DataFrame:
+    """Pairs and summed amounts per (risk_score, label): one pass over the pairs.
+
+    Scores lie in 0..100 and labels are few, so the result has at most a
+    few hundred rows whatever the number of pairs; thresholds are evaluated
+    on it instead of on the pairs.
+    """
+    return pairs.groupBy("risk_score", "y_true").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount"))
+
+
+def _count_where(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
 
 
 def sweep(pairs: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
-    """Metrics at every threshold; one aggregate over the pairs. No pairs, no rows."""
-    aggs = [F.count(F.lit(1)).alias("_pairs")]
-    for t in thresholds:
-        cells = cell_aggregates(F.col("risk_score"), F.col("y_true"), F.col("amount"), F.lit(t))
-        aggs += [c.alias(_at(t, k)) for k, c in cells.items()]
-    one = pairs.agg(*aggs)
-    per_t = F.array(*[
-        F.struct(F.lit(t).alias("threshold"),
-                 *[F.col(_at(t, k)).alias(k) for k in ("TP", "FP", "TN", "FN", "_loss")])
-        for t in thresholds])
-    rows = one.filter(F.col("_pairs") > 0).select("_pairs", F.inline(per_t))
-    return rows.select(F.col("threshold").cast("int"), *metric_columns())
+    """Metrics at every threshold from one pass over the pairs. No pairs, no rows."""
+    hist = score_histogram(pairs).withColumn(
+        "threshold", F.explode(F.array(*[F.lit(t) for t in thresholds])))
+    flag = F.col("risk_score") >= F.col("threshold")
+    pos, neg = F.col("y_true") == F.lit(1), F.col("y_true") == F.lit(0)
+    cells = hist.groupBy("threshold").agg(
+        F.sum("_n").alias("_pairs"),
+        _count_where(pos & flag).alias("TP"), _count_where(neg & flag).alias("FP"),
+        _count_where(neg & ~flag).alias("TN"), _count_where(pos & ~flag).alias("FN"),
+        F.coalesce(F.sum(F.when(pos & ~flag, F.col("_amount"))), F.lit(0.0)).alias("_loss"))
+    return cells.select(F.col("threshold").cast("int"), *metric_columns())
 
 
 def best_threshold(sweep_rows: DataFrame) -> DataFrame:
@@ -94,26 +104,20 @@ def threshold_tune(pairs: DataFrame) -> DataFrame:
 
 def cutoff_grid(pairs: DataFrame, highs=SWEEP_THRESHOLDS, medium_start: int = GRID_MEDIUM_START) -> DataFrame:
     """Cost of blocking at `high` plus the share challenged between `medium` and `high`."""
-    score = F.col("risk_score")
-    cuts = sorted(set(range(medium_start, max(highs) + 1, 5)) | set(highs))
-    aggs = [F.count(F.lit(1)).alias("_pairs")]
-    aggs += [F.count_if(score >= F.lit(x)).alias(_at(x, "ge")) for x in cuts]
-    for h in highs:
-        cells = cell_aggregates(score, F.col("y_true"), F.col("amount"), F.lit(h))
-        aggs += [cells["FP"].alias(_at(h, "FP")), cells["_loss"].alias(_at(h, "_loss"))]
-    one = pairs.agg(*aggs)
-    grid = []
-    for h in highs:
-        cost = F.round(F.col(_at(h, "_loss")) + F.col(_at(h, "FP")).cast("double") * F.lit(2.0), 2)
-        for m in range(medium_start, h, 5):
-            challenged = F.col(_at(m, "ge")) - F.col(_at(h, "ge"))
-            grid.append(F.struct(
-                F.lit(h).alias("high"), F.lit(m).alias("medium"), cost.alias("total_cost_usd"),
-                F.col(_at(h, "ge")).alias("blocked"), challenged.alias("challenged"),
-                (challenged / F.col("_pairs")).alias("challenge_rate")))
-    return one.filter(F.col("_pairs") > 0).select(F.inline(F.array(*grid))).select(
-        F.col("high").cast("int"), F.col("medium").cast("int"), "total_cost_usd",
-        F.col("blocked").cast("long"), F.col("challenged").cast("long"), "challenge_rate")
+    points = [(h, m) for h in highs for m in range(medium_start, h, 5)]
+    hist = score_histogram(pairs).withColumn("_p", F.explode(F.array(*[
+        F.struct(F.lit(h).alias("high"), F.lit(m).alias("medium")) for h, m in points])))
+    score, high, medium = F.col("risk_score"), F.col("_p.high"), F.col("_p.medium")
+    g = hist.groupBy(high.alias("high"), medium.alias("medium")).agg(
+        F.sum("_n").alias("_pairs"),
+        _count_where(score >= high).alias("blocked"),
+        _count_where((score >= medium) & (score < high)).alias("challenged"),
+        _count_where((F.col("y_true") == F.lit(0)) & (score >= high)).alias("_fp"),
+        F.coalesce(F.sum(F.when((F.col("y_true") == F.lit(1)) & (score < high), F.col("_amount"))),
+                   F.lit(0.0)).alias("_loss"))
+    cost = F.round(F.col("_loss") + F.col("_fp").cast("double") * F.lit(COST_PER_REVIEW), 2)
+    return g.select(F.col("high").cast("int"), F.col("medium").cast("int"), cost.alias("total_cost_usd"),
+                    "blocked", "challenged", (F.col("challenged") / F.col("_pairs")).alias("challenge_rate"))
 
 
 def metrics_at(pairs: DataFrame, threshold: int) -> DataFrame:
