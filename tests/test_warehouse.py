@@ -67,3 +67,15 @@ def test_sync_job_versions_skip_and_snapshot(spark, sf0001):
     assert {r.landing_id for r in wh.consumed().collect()} == {"landing-1", "landing-3"}
     status = jobs.publish_snapshot(wh, "tx", snap).first()
     assert status.sync_status and status.record_count == third.rows == spark.read.parquet(snap).count()
+
+
+@pytest.mark.parametrize("n", [1, 2, 500, 1000, 1001])
+def test_tail_cap_with_lopsided_seq_values(spark, n):
+    # Made-up rows: a dense run of seq values and one far outlier, both origins.
+    rows = [(f"s{i}", i, "stored") for i in range(600)] + [("s-far", 10 ** 18, "stored")]
+    rows += [(f"n{i}", 5 + i * 3, "new") for i in range(400)]
+    kept = spark.createDataFrame(rows, "tx_id string, seq bigint, origin string")
+    got = W.tail_cap(kept, n).toPandas()
+    order = pd.DataFrame(rows, columns=["tx_id", "seq", "origin"])
+    order = order.assign(_o=(order.origin != "stored").astype(int)).sort_values(["_o", "seq"])
+    assert set(got.tx_id) == set(order.tail(n).tx_id)
