@@ -74,18 +74,19 @@ def _seq_cutoff(rows: DataFrame, quota: int, lo: int, hi: int) -> int:
             return lo
 
 
-def tail_cap(kept: DataFrame, n: int) -> DataFrame:
-    """The last n rows in (origin, seq) order; all rows when there are fewer.
+def tail_cap_counted(kept: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """The last n rows in (origin, seq) order (all rows when there are fewer), and their count.
 
     `kept` should be materialized: it is scanned by a few small counting
     jobs before the final filter.
     """
     if n <= 0:
-        return kept.limit(0)
+        return kept.limit(0), 0
     stats = {r["o"]: r for r in kept.groupBy(_origin_rank().alias("o")).agg(
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect()}
-    if sum(r["n"] for r in stats.values()) <= n:
-        return kept
+    total = sum(r["n"] for r in stats.values())
+    if total <= n:
+        return kept, total
     quota = n
     keep: list[Column] = []
     for o in (1, 0):
@@ -105,4 +106,9 @@ def tail_cap(kept: DataFrame, n: int) -> DataFrame:
     cond = keep[0]
     for c in keep[1:]:
         cond = cond | c
-    return kept.filter(cond)
+    return kept.filter(cond), n
+
+
+def tail_cap(kept: DataFrame, n: int) -> DataFrame:
+    """The last n rows in (origin, seq) order; all rows when there are fewer."""
+    return tail_cap_counted(kept, n)[0]

@@ -78,10 +78,11 @@ class Warehouse:
             return None
         return self.spark.read.parquet(f"{self.root}/{table}/version={v}")
 
-    def commit(self, table: str, df: DataFrame) -> tuple[int, int]:
+    def commit(self, table: str, df: DataFrame, rows: int | None = None) -> tuple[int, int]:
         v = (self.latest_version(table) or 0) + 1
         df.write.mode("overwrite").parquet(f"{self.root}/{table}/version={v}")
-        rows = self.spark.read.parquet(f"{self.root}/{table}/version={v}").count()
+        if rows is None:
+            rows = self.spark.read.parquet(f"{self.root}/{table}/version={v}").count()
         self.spark.createDataFrame([(table, v, rows, _now())],
                                    "table string, version long, rows long, committed_at timestamp") \
             .coalesce(1).write.mode("append").json(f"{self.root}/_commits")
@@ -96,10 +97,10 @@ class Warehouse:
         return _read_or_none(lambda: self.spark.read.json(f"{self.root}/_consumed"))
 
 
-def sync(stored: DataFrame | None, new: DataFrame | None, n: int = MAX_RECORDS_TO_KEEP) -> DataFrame:
-    """Merge, keep the first version of each transaction, cap at the newest n rows."""
-    kept = materialize(W.dedup_keep_first(W.merge_union(stored, new)))
-    return W.tail_cap(kept, n)
+def sync(stored: DataFrame | None, new: DataFrame | None, n: int = MAX_RECORDS_TO_KEEP) -> tuple[DataFrame, int]:
+    """Merge, keep the first version of each transaction, cap at the newest n rows; with the row count."""
+    kept = materialize(W.dedup_keep_first(W.merge_union(stored, new)), "kept")
+    return W.tail_cap_counted(kept, n)
 
 
 def window_sync_job(wh: Warehouse, table: str, landed: DataFrame, landing_id: str,
@@ -115,8 +116,8 @@ def window_sync_job(wh: Warehouse, table: str, landed: DataFrame, landing_id: st
         stored = wh.read(table)
         if stored is not None:
             stored = stored.drop("origin")
-    result = sync(stored, landed, n)
-    version, rows = wh.commit(table, result)
+    result, count = sync(stored, landed, n)
+    version, rows = wh.commit(table, result, count)
     wh.mark_consumed(landing_id, table, version)
     return SyncResult("written", version, rows)
 
