@@ -27,3 +27,10 @@ def test_no_python_in_batch_plan(spark, sf0001, name):
 def test_tx_parse_reads_only_needed_columns(spark, sf0001):
     plan = batch.tx_parse(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<entry_id:string,seq:bigint,data:string>" in plan
+
+
+def test_enrichment_uses_two_exchanges(spark, sf0001):
+    plan = batch.tx_enriched(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # One exchange by user for every per-user window, one by (country, arrival bucket).
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(_ck" in plan
