@@ -189,10 +189,13 @@ def threshold_tune_job(spark: SparkSession, data_dir: str, out_root: str, config
     high = int(best["threshold"])
     medium = int(high * 0.7)
     cfg = read_decision_config(spark, config_root)
-    base = cfg if cfg is not None else spark.createDataFrame([(0,)], "_placeholder int")
-    merged = base.withColumns({"high_risk_threshold": F.lit(high), "medium_risk_threshold": F.lit(medium)})
-    merged = merged.drop("_placeholder", "version")
-    version = (spark.read.json(config_root).select(F.max("version")).first()[0] or 0) + 1 if cfg is not None else 1
+    if cfg is None:
+        base, version = spark.createDataFrame([(0,)], "_placeholder int"), 1
+    else:
+        base, version = cfg, int(cfg.select(F.max("version")).first()[0]) + 1
+    # The pair replaces its two keys; every other key of the config is kept.
+    merged = (base.withColumns({"high_risk_threshold": F.lit(high), "medium_risk_threshold": F.lit(medium)})
+              .drop("_placeholder", "version"))
     merged.coalesce(1).write.mode("overwrite").json(f"{config_root.rstrip('/')}/version={version}")
     return spark.createDataFrame([(high, medium, float(best["total_cost_usd"]))],
                                  "high_risk_threshold int, medium_risk_threshold int, total_cost_usd double")
