@@ -102,3 +102,13 @@ def test_parse_job_writes_both_tables(spark, sf0001):
     total = spark.read.parquet(f"{sf0001}/tx_stream.parquet").count()
     assert parsed.count() + rejected.count() == total
     assert set(rejected.columns) == {"entry_id", "seq", "reason", "data"}
+
+
+def test_threshold_tune_job_starts_a_config(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="paysift-reports-")
+    cfg_root = os.path.join(tempfile.mkdtemp(prefix="paysift-cfg-"), "decision")
+    tuned = jobs.threshold_tune_job(spark, sf0001, out, cfg_root).first()
+    cfg = jobs.read_decision_config(spark, cfg_root).first()
+    assert cfg.version == 1
+    assert (cfg.high_risk_threshold, cfg.medium_risk_threshold) == (tuned.high_risk_threshold, tuned.medium_risk_threshold)
+    assert tuned.medium_risk_threshold == int(tuned.high_risk_threshold * 0.7)
