@@ -10,8 +10,9 @@ and may be similar. Documents with equal sets are one node from the start.
 A bucket can hold a large share of all documents, so its pairs are never
 listed. Its members are compared with one centre first, the member whose
 buckets are fullest: in a family of edited copies that is the original. Only
-buckets that still hold several components go on, with the next centres,
-until each has one component or every member has been a centre. So no link
+buckets that still hold several components go on. There the overlaps of all
+shingle sets are counted at once, as a matrix product, in parts of bounded
+size; what leaves a part is one tree per group of linked documents. So no link
 between two components is missed among documents that share a bucket.
 """
 
@@ -25,7 +26,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from paysift.llm.components import connected_components
 from paysift.llm.frames import materialize, read_table
@@ -37,7 +37,8 @@ THRESHOLD = 0.8  # smallest similarity that links, unless a caller sets another
 # 24 bands of 6 minima find a pair of similarity 0.85 with probability 1 - 1e-5, of 0.8 with 1 - 7e-4.
 BANDS, ROWS = 24, 6
 _SLACK = 4.5  # standard errors by which a signature may underrate a similar pair
-_CENTRES = 64  # centres a bucket tries at once after the first
+_PART = 500  # members of an open bucket per part; two parts meet in one task
+_COLUMNS = 4096  # shingles of the overlap matrix taken at once
 _PAIRS_PER_TASK = 256  # members compared with one centre in one group
 
 _WORDS = Powers(0x8EBC6AF09C88C6E3)
@@ -131,43 +132,81 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFram
     return wanted.join(texts, "id").groupBy("centre", "part").applyInArrow(compare, f"centre {kind}, id {kind}")
 
 
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections, from the shingles that two or more sets hold."""
+    _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[shingle]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for lo in range(0, int((count > 1).sum()), _COLUMNS):
+        i, j = np.searchsorted(column, [lo, lo + _COLUMNS])
+        holds = np.zeros((len(sets), _COLUMNS), np.float32)
+        holds[row[i:j], column[i:j] - lo] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _finished(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (centre, id) that join the components in open buckets; ``members`` has bucket, id, component."""
+    percent = round(100 * threshold)
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / _PART).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    split = (members.join(sizes, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component"))
+
+    def link(table: pa.Table) -> pa.Table:
+        component = np.unique(table["component"].to_numpy(zero_copy_only=False), return_inverse=True)[1]
+        text = table["text"].combine_chunks()
+        sets = [s for part in slices(iter([pa.record_batch({"text": text})]), "text") for s in shingle_sets(part["text"])]
+        size, common = np.array([len(s) for s in sets]), _overlaps(sets)
+        linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
+        group = component
+        while True:  # the smallest component number spreads along links and inside components
+            low = np.minimum(np.where(linked, group[None, :], len(component)).min(axis=1), group)
+            least = np.full(len(component), len(component))
+            np.minimum.at(least, component, low)
+            if (least[component] == group).all():
+                break
+            group = least[component]
+        changed = np.flatnonzero(group != component)
+        first = np.full(len(component), -1)
+        first[component[::-1]] = np.arange(len(component))[::-1]
+        ids = table["id"].combine_chunks()
+        return pa.table({"centre": ids.take(pa.array(first[group[changed]])), "id": ids.take(pa.array(changed))})
+
+    kind = members.schema["id"].dataType.simpleString()
+    return split.join(texts, "id").groupBy("bucket", "low", "high").applyInArrow(link, f"centre {kind}, id {kind}")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of ``docs``: id, n_shingles, component_id (smallest linked id), kept (id is that).
 
     The threshold counts in whole percent. Null, empty and blank texts have an
-    empty set and are linked with nothing, rows without an id neither. Repeated
-    rows share their id and so their component. Other columns are ignored.
+    empty set and are linked with nothing, rows without an id neither. Rows
+    that repeat an id should repeat its text. Other columns are ignored.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     described = materialize(source.mapInArrow(_described, f"id {kind}, n_shingles long, print binary, minima binary"), "shingle-sets")
     usable = described.where("print IS NOT NULL AND id IS NOT NULL")
     nodes = materialize(usable.groupBy("print").agg(F.min("id").alias("id"), F.min("minima").alias("minima")), "nodes")
-    texts = source.join(nodes.select("id"), "id", "left_semi")
     buckets = _buckets(nodes)
-    links, tried, component = None, 0, None
-    open_buckets = buckets
-    while True:
-        more = 1 if not tried else _CENTRES
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("fullness"), "id"))
-        centres = (open_buckets.withColumn("place", place).where(F.col("place") <= tried + more)
-                   .where(F.col("place") > tried).select("bucket", F.col("id").alias("centre"), *(["component"] if component else [])))
-        pairs = open_buckets.join(centres.withColumnsRenamed({"component": "other"}), "bucket").where("id != centre")
-        if component:
-            pairs = pairs.where("component != other")
-        pairs = materialize(_alike(pairs.select("centre", "id").distinct(), nodes, threshold), "pairs")
-        found = materialize(_confirmed(pairs, texts, threshold), "confirmed")
-        links = found if links is None else links.union(found)
-        tried += more
-        component = connected_components(links)
-        of = component.select(F.col("node").alias("id"), "component")
-        open_buckets = (buckets.join(of, "id", "left").select("bucket", "id", "fullness", F.coalesce("component", "id").alias("component")))
-        state = open_buckets.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
-        state = state.where(f"low != high AND size > {tried}").select("bucket")
-        open_buckets = materialize(open_buckets.join(state, "bucket"), "open-buckets")
-        if open_buckets.isEmpty():
-            break
-    group = (nodes.join(component.select(F.col("node").alias("id"), "component"), "id", "left")
+    near = buckets.select("id").distinct()
+    texts = materialize(source.join(near, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    centres = buckets.groupBy("bucket").agg(F.min(F.struct(-F.col("fullness"), "id"))["id"].alias("centre"))
+    pairs = buckets.join(centres, "bucket").where("id != centre").select("centre", "id").distinct()
+    links = materialize(_confirmed(materialize(_alike(pairs, nodes, threshold), "pairs"), texts, threshold), "links")
+    component = connected_components(links)
+    members = buckets.join(component.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    members = materialize(members, "members")
+    still_open = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
+                                                F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
+                  .where("low != high").groupBy("low", "high", "size", "members").agg(F.min("bucket").alias("bucket")).select("bucket"))
+    more = materialize(_finished(members.join(still_open, "bucket"), texts, threshold), "links")
+    component = connected_components(links.union(more))
+    group = (nodes.join(component.withColumnRenamed("node", "id"), "id", "left")
              .select("print", F.coalesce("component", "id").alias("component")))
     return (described.select("id", "n_shingles", "print").join(group, "print", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"))

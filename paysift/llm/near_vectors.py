@@ -61,7 +61,7 @@ def _cells(cosine: float, touched: bool):
             for i, unit in enumerate(batch["unit"].to_pylist()):
                 v = np.frombuffer(unit)
                 for b, dims in enumerate(_blocks(len(v))):
-                    reach = ((2 - 2 * cosine) * (dims.stop - dims.start) / len(v)) ** 0.5 + _ROUNDING
+                    reach = ((2 - 2 * cosine) * (dims.stop - dims.start) / len(v) + 2 * _ROUNDING) ** 0.5
                     at, width = v[dims][:_GRID_DIMS], 4 * reach
                     slack = reach if touched else 0.0
                     low, high = np.floor((at - slack) / width).astype(int), np.floor((at + slack) / width).astype(int)
@@ -90,10 +90,11 @@ def _links(cosine: float):
             probe = here[lo:lo + 512]
             link = units[probe] @ units[there].T >= cosine
             link &= ids[probe][:, None] != ids[there][None, :]
-            for dims in _blocks(units.shape[1])[:block] if link.any() else []:
+            for number, dims in enumerate(_blocks(units.shape[1])[:block + 1] if link.any() else []):
                 a, b = units[probe, dims], units[there, dims]
                 apart = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T
-                link &= apart > (2 - 2 * cosine) * (dims.stop - dims.start) / units.shape[1] + _ROUNDING
+                within = apart <= (2 - 2 * cosine) * (dims.stop - dims.start) / units.shape[1] + _ROUNDING
+                link &= within if number == block else ~within
             count[probe] = link @ weight[there]
             linked.append((probe, link))
         changed = True

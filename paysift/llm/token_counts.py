@@ -31,7 +31,7 @@ from paysift.llm.words import slices
 
 END = "</w>"
 CONTEXT = 2048
-_KEPT_WORDS = 400_000  # words remembered by a task before it starts afresh
+_KEPT_WORDS = 500_000  # words remembered by a task before it starts afresh
 
 # Pieces that the vocabulary's splitting rule makes, each with the blanks after it.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
@@ -87,13 +87,15 @@ class PrefixCounter(dict):
                                                and self._merged(self._symbols(left) + self._symbols(right)) == wanted)
         return known
 
-    def _last(self, word: str, last: list[str], close: str) -> str:
-        """The last token of ``word``; ``last`` holds those of its shorter open prefixes. Exactly one fits."""
-        end = len(word)
-        for begin in range(end - 1, max(-1, end - self.longest - 1), -1):
-            token = word[begin:] + close
-            if token in self.tokens and self._follows(last[begin], token):
-                return token
+    def _last(self, word: str, length: int, last: list[str]) -> str:
+        """The last token of ``word``, of ``length`` bytes and perhaps a word end; ``last`` holds those
+        of its shorter open prefixes. Exactly one token fits."""
+        for begin in range(length - 1, max(-1, length - self.longest - 1), -1):
+            token = word[begin:]
+            if token in self.tokens:
+                fits = self.pairs.get((last[begin], token))
+                if fits or fits is None and self._follows(last[begin], token):
+                    return token
         raise ValueError(f"no token ends {word[:80]!r}")
 
     def counts(self, piece: str) -> list[int]:
@@ -111,8 +113,8 @@ class PrefixCounter(dict):
                 word += self.bytes[byte]
                 known = self.prefixes.get(word)
                 if known is None:
-                    token = self._last(word, last, "")
-                    closed = self._last(word, last, END)
+                    token = self._last(word, len(last), last)
+                    closed = self._last(word + END, len(last), last)
                     known = (token, count[len(word) - len(token)] + 1, count[len(word) - len(closed) + len(END)] + 1)
                     if len(word) < 32:
                         self.prefixes[word] = known
