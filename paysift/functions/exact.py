@@ -45,7 +45,7 @@ def country_mean_features(amount: Column, prior_cents: Column, prior_count: Colu
         has_prior, half_away_quotient(prior_cents, prior_count * F.lit(100), 2)
     ).otherwise(F.round(amount, 2))
     own_cents = cents(amount)
-    exact_ratio = half_away_quotient(own_cents * prior_count, prior_cents, 2)
+    exact_ratio = half_away_quotient(own_cents.cast("decimal(19,0)") * prior_count.cast("decimal(16,0)"), prior_cents, 2)
     positive = F.when(prior_nan, F.lit(False)).when(has_prior, prior_cents > 0).otherwise(
         ~F.isnan(amount) & (amount > 0))
     ratio = (F.when(~positive, F.lit(1.0))

@@ -65,7 +65,3 @@ def metric_columns(pairs: Column | None = None) -> list[Column]:
 def null_metric_columns(has_pairs: Column) -> list[Column]:
     """Metric Columns that are null when there are no pairs."""
     return [F.when(has_pairs, c).alias(k) for k, c in _metric_exprs(F.col("_pairs")).items()]
-
-
-def tagged_metrics(df: DataFrame, *keep: str) -> DataFrame:
-    return df.select(*keep, *metric_columns())

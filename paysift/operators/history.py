@@ -101,15 +101,6 @@ def _per_user(h: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
 
 
-def seq_stats(h: DataFrame) -> SeqStats:
-    """Row count, seq range and the largest user's row count, in one small job."""
-    per_user = h.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
-    r = per_user.agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-                     F.max("n").alias("top")).first()
-    return SeqStats(int(r["n"] or 0), int(r["lo"] or 0), int(r["hi"] or 0), int(r["top"] or 0))
-
-
 def _largest_user(h: DataFrame) -> int:
     return int(h.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0)
 
@@ -270,7 +261,15 @@ def user_history(hist: History) -> DataFrame:
     covers_start = F.col("_rn") <= F.lit(W + 1)
     seed = F.when(covers_start & F.col("carry_level").isNotNull(), F.col("carry_level")).otherwise(
         F.coalesce(F.get(F.col("_recent"), 0), F.col("amount_usd")))
-    level = F.aggregate("_recent", seed, lambda a, x: (a + x) / F.lit(2.0))
+    folded = F.aggregate("_recent", seed, lambda a, x: (a + x) / F.lit(2.0))
+    # Zeros only halve the level. Behind more of them than the fold spans, it
+    # continues from the last other amount, or from the carried level.
+    hist_cols = hist_cols.withColumn("_folded", folded)
+    moved = F.when(F.col("amount_usd") != F.lit(0.0), F.struct(((F.col("_folded") + F.col("amount_usd")) / F.lit(2.0)).alias("level"), "_rn"))
+    hist_cols = hist_cols.withColumn("_moved", F.last(moved, ignorenulls=True).over(before))
+    since = F.col("_rn") - 1 - F.coalesce(F.col("_moved")["_rn"], F.lit(0))
+    level = F.when(since < F.lit(W), F.col("_folded")).otherwise(
+        F.coalesce(F.col("_moved")["level"], F.col("carry_level"), F.lit(0.0)) * F.pow(F.lit(2.0), -since))
     nan_before = (F.coalesce(F.col("_nan"), F.lit(0)) > 0) | F.coalesce(F.col("carry_nan"), F.lit(False))
     out_cols = [c for c in hist.rows.columns]
     return hist_cols.select(

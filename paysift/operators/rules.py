@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.config import (
     FALLBACK_AMOUNT_RATIO_LIMIT, FALLBACK_GEO_SPEED_LIMIT, FALLBACK_WEIGHT, RuleSet,
 )
-from paysift.functions import scoring
-from paysift.functions.metrics import cell_aggregates, metric_columns
-
-# Upper bound on rule sets compared in one pass; each adds five aggregates.
-MAX_COMPARED_RULE_SETS = 500
+from paysift.functions.metrics import metric_columns
 
 
 def _fill(col: str, default, typ: str):
@@ -35,43 +33,50 @@ def effective_rules(rule_sets: DataFrame) -> DataFrame:
 
 
 def load_rule_sets(rule_sets: DataFrame) -> list[RuleSet]:
-    """Rule sets are configuration: a handful of rows read to the driver as literals."""
-    rows = effective_rules(rule_sets).limit(MAX_COMPARED_RULE_SETS + 1).collect()
-    if len(rows) > MAX_COMPARED_RULE_SETS:
-        raise ValueError(f"more than {MAX_COMPARED_RULE_SETS} rule sets; compare them in batches")
+    """Rule sets are configuration: their rows are read to the driver."""
     return [RuleSet(r["rule_version"], r["geo_speed_limit"], r["amount_ratio_limit"],
-                    r["w_impossible_travel"], r["w_new_device"], r["w_high_risk_merchant"]) for r in rows]
+                    r["w_impossible_travel"], r["w_new_device"], r["w_high_risk_merchant"])
+            for r in effective_rules(rule_sets).collect()]
+
+
+def _limits_below(value: Column, limits: list[float]) -> Column:
+    """How many of the sorted limits lie below a value; none for a missing one."""
+    below = F.size(F.filter(F.from_json(F.lit(json.dumps(limits)), "array<double>"), lambda limit: limit < value))
+    return F.when(value.isNotNull() & ~F.isnan(value), below).otherwise(F.lit(0))
 
 
 def rule_version_compare(enriched: DataFrame, rule_sets: list[RuleSet], threshold: int = 60) -> DataFrame:
-    """Metrics of every rule set over the same enriched rows, in one aggregate pass.
+    """Metrics of every rule set over the same enriched rows, read once.
 
     Every enriched row is a pair: label is_fraud, amount the cleaned amount.
-    The result carries each version's limits and weights so it can be stored
-    as a run table.
+    Rows that lie between the same limits score alike under every version, so
+    they are summed into such cells first and versions are judged on the
+    cells. The result carries each version's limits and weights so it can be
+    stored as a run table.
     """
-    aggs = [F.count(F.lit(1)).alias("_pairs")]
-    for i, rs in enumerate(rule_sets):
-        cells = cell_aggregates(scoring.risk_score(rs), F.col("is_fraud"), F.col("amount_usd"), F.lit(threshold))
-        aggs += [c.alias(f"_{k}_{i}") for k, c in cells.items()]
-    one = enriched.agg(*aggs)
-    per = F.array(*[
-        F.struct(F.lit(rs.rule_version).alias("rule_version"),
-                 F.lit(rs.geo_speed_limit).alias("geo_speed_limit"),
-                 F.lit(rs.amount_ratio_limit).alias("amount_ratio_limit"),
-                 F.lit(rs.w_impossible_travel).alias("w_impossible_travel"),
-                 F.lit(rs.w_new_device).alias("w_new_device"),
-                 F.lit(rs.w_high_risk_merchant).alias("w_high_risk_merchant"),
-                 *[F.col(f"_{k}_{i}").alias(k) for k in ("TP", "FP", "TN", "FN", "_loss")])
-        for i, rs in enumerate(rule_sets)])
-    if not rule_sets:
-        return enriched.sparkSession.createDataFrame(
-            [], "rule_version string, threshold int, TP bigint, FP bigint, TN bigint, FN bigint, "
-                "precision double, recall double, false_positive_rate double, false_negative_rate double, "
-                "fraud_rate double, alert_rate double, expected_loss_usd double, review_cost_usd double, "
-                "total_cost_usd double, geo_speed_limit double, amount_ratio_limit double, "
-                "w_impossible_travel int, w_new_device int, w_high_risk_merchant int")
-    rows = one.select("_pairs", F.inline(per))
+    speeds, ratios = (sorted({getattr(r, name) for r in rule_sets}) for name in ("geo_speed_limit", "amount_ratio_limit"))
+    cells = enriched.groupBy(
+        _limits_below(F.col("geo_speed"), speeds).alias("speed"), _limits_below(F.col("amount_ratio"), ratios).alias("ratio"),
+        F.coalesce(F.col("is_new_device") == 1, F.lit(False)).alias("device"), F.col("is_fraud").alias("label"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("amount"))
+    versions = [{"number": i, "speed_at": speeds.index(r.geo_speed_limit), "ratio_at": ratios.index(r.amount_ratio_limit),
+                 "travel": r.w_impossible_travel, "merchant": r.w_high_risk_merchant, "new": r.w_new_device} for i, r in enumerate(rule_sets)]
+    fields = "array<struct<number:int,speed_at:int,ratio_at:int,travel:int,merchant:int,new:int>>"
+    scored = cells.select("*", F.inline(F.from_json(F.lit(json.dumps(versions)), fields)))
+    weight = lambda hit, name: F.when(hit, F.col(name)).otherwise(F.lit(0))
+    score = F.least(F.lit(100), weight(F.col("speed") > F.col("speed_at"), "travel") + weight(F.col("ratio") > F.col("ratio_at"), "merchant")
+                    + weight(F.col("device"), "new"))
+    flag, fraud, clean = score >= F.lit(threshold), F.col("label") == 1, F.col("label") == 0
+    total = lambda condition, value, zero: F.coalesce(F.sum(F.when(condition, F.col(value))), zero)
+    sums = scored.groupBy("number").agg(
+        F.sum("n").alias("_pairs"), total(fraud & flag, "n", F.lit(0)).alias("TP"), total(clean & flag, "n", F.lit(0)).alias("FP"),
+        total(clean & ~flag, "n", F.lit(0)).alias("TN"), total(fraud & ~flag, "n", F.lit(0)).alias("FN"),
+        total(fraud & ~flag, "amount", F.lit(0.0)).alias("_loss"))
+    known = enriched.sparkSession.createDataFrame(
+        [(i, r.rule_version, r.geo_speed_limit, r.amount_ratio_limit, r.w_impossible_travel, r.w_new_device, r.w_high_risk_merchant)
+         for i, r in enumerate(rule_sets)],
+        "number int, rule_version string, geo_speed_limit double, amount_ratio_limit double, w_impossible_travel int, w_new_device int, w_high_risk_merchant int")
+    rows = known.join(sums, "number", "left").fillna(0, ["_pairs", "TP", "FP", "TN", "FN", "_loss"])
     return rows.select("rule_version", F.lit(threshold).cast("int").alias("threshold"), *metric_columns(),
                        "geo_speed_limit", "amount_ratio_limit", "w_impossible_travel", "w_new_device",
                        "w_high_risk_merchant")

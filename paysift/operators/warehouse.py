@@ -48,7 +48,7 @@ def dedup_keep_first(merged: DataFrame) -> DataFrame:
 
 
 def _seq_cutoff(rows: DataFrame, quota: int, lo: int, hi: int) -> int:
-    """Smallest seq s with exactly `quota` rows at or above it (seq values are distinct)."""
+    """Largest seq with `quota` or more rows at or above it."""
     while True:
         if lo >= hi:
             return lo
@@ -101,7 +101,12 @@ def tail_cap_counted(kept: DataFrame, n: int) -> tuple[DataFrame, int]:
                 break
             continue
         cutoff = _seq_cutoff(kept.filter(in_origin), quota, int(r["lo"]), int(r["hi"]))
-        keep.append(in_origin & (F.col("seq") >= F.lit(cutoff)))
+        newer = F.col("seq") > F.lit(cutoff)
+        at_cutoff = kept.filter(in_origin & (F.col("seq") == F.lit(cutoff)))
+        left = quota - kept.filter(in_origin & newer).count()
+        # Rows of several landings can share the cutoff seq; the last tx_ids of them stay.
+        first = at_cutoff.select("tx_id").orderBy(F.desc("tx_id")).limit(left).agg(F.min("tx_id")).first()[0]
+        keep.append(in_origin & (newer | ((F.col("seq") == F.lit(cutoff)) & (F.col("tx_id") >= F.lit(first)))))
         break
     cond = keep[0]
     for c in keep[1:]:

@@ -15,13 +15,15 @@ from paysift.config import (
     BASELINE_RULES, DEFAULT_SCALE, LIVE_DECISION, MAX_RECORDS_TO_KEEP, ScaleConfig,
 )
 from paysift.functions.cleaning import clean_transactions
+from paysift.operators import behaviour as B
 from paysift.operators import enrich as E
 from paysift.operators import evaluate as V
 from paysift.operators import rules as R
 from paysift.operators import validate as C
 from paysift.operators import warehouse as W
 from paysift.operators.history import user_history, with_user_features
-from paysift.session import materialize
+from paysift.plans import jobs
+from paysift.session import materialize, scratch_dir
 from paysift.sources import stream_messages as M
 from paysift.sources import tables
 
@@ -73,24 +75,36 @@ def country_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tx_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched payments as written to a new enriched table."""
+    return jobs.write_enriched(spark, data_dir, scratch_dir(spark, "enriched"))
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.enrich(_history(spark, data_dir))
 
 
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.score(_enriched(spark, data_dir), BASELINE_RULES, LIVE_DECISION).select("tx_id", "risk_score", "verdict")
+
+
 def tx_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.score(tx_enriched(spark, data_dir), BASELINE_RULES, LIVE_DECISION).select("tx_id", "risk_score", "verdict")
+    """The latest scores table, as a scoring run writes it beside its history copy."""
+    out = scratch_dir(spark, "scores")
+    jobs.scoring_job(spark, data_dir, out, "Behaviour Rules")
+    return spark.read.parquet(f"{out}/latest")
 
 
 def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.rule_hits(tx_enriched(spark, data_dir), BASELINE_RULES)
+    return E.rule_hits(_enriched(spark, data_dir), BASELINE_RULES)
 
 
 def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.reason_codes(tx_enriched(spark, data_dir), BASELINE_RULES)
+    return E.reason_codes(_enriched(spark, data_dir), BASELINE_RULES)
 
 
 def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored stored transactions per verdict (live thresholds)."""
-    s = E.score(tx_enriched(spark, data_dir), BASELINE_RULES, LIVE_DECISION)
+    s = E.score(_enriched(spark, data_dir), BASELINE_RULES, LIVE_DECISION)
     return s.groupBy("verdict").agg(F.count(F.lit(1)).alias("transactions"))
 
 
@@ -127,7 +141,10 @@ def threshold_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.threshold_tune(_pairs(spark, data_dir))
+    """The threshold pair that tuning merges into the decision config, after writing its sweep report."""
+    out = scratch_dir(spark, "tuning")
+    pair = jobs.threshold_tune_job(spark, data_dir, out, f"{out}/decision", EVALUATED_RUN)
+    return V.threshold_tune(_pairs(spark, data_dir)) if pair is None else pair
 
 
 def loss_by_fraud_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +156,8 @@ def cutoff_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.evaluate_run(_pairs(spark, data_dir), tables.scoring_runs(spark, data_dir),
-                          EVALUATED_RUN, EVALUATION_THRESHOLD)
+    """The metrics record of a run, as appended to the metrics report."""
+    return jobs.evaluation_report(spark, data_dir, scratch_dir(spark, "reports"), EVALUATED_RUN, EVALUATION_THRESHOLD).drop("evaluated_at")
 
 
 def run_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,14 +166,14 @@ def run_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = E.score(tx_enriched(spark, data_dir), BASELINE_RULES, LIVE_DECISION)
-    return V.rule_baseline(scored, BASELINE_RULES.rule_version, LIVE_DECISION.high_risk_threshold)
+    """Recall and precision of the current rules, as appended to the baseline report."""
+    return jobs.rule_baseline_job(spark, data_dir, scratch_dir(spark, "reports")).drop("evaluated_at")
 
 
 def rule_version_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    rule_sets = R.load_rule_sets(tables.rule_sets(spark, data_dir))
-    out = R.rule_version_compare(tx_enriched(spark, data_dir), rule_sets, EVALUATION_THRESHOLD)
-    return out.select("rule_version", "threshold", *V.METRIC_COLUMNS)
+    """All rule versions on the same history, as stored in the comparison's run table."""
+    table = jobs.rule_comparison_job(spark, data_dir, scratch_dir(spark, "reports"), EVALUATION_THRESHOLD)
+    return table.select("rule_version", "threshold", *V.METRIC_COLUMNS)
 
 
 def effective_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +189,7 @@ def verdict_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verdict_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.verdict_shift(tables.decision_log(spark, data_dir), tx_scored(spark, data_dir), EVALUATED_RUN)
+    return V.verdict_shift(tables.decision_log(spark, data_dir), _scored(spark, data_dir), EVALUATED_RUN)
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,17 +203,19 @@ def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- stream messages
 
 def tx_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.tx_parse(tables.tx_stream(spark, data_dir))
+    """Typed transactions of the stream messages; rejects go to a quarantine table beside them."""
+    return jobs.parse_job(spark, data_dir, scratch_dir(spark, "parsed"))[0]
 
 
 def tx_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.tx_quarantine(tables.tx_stream(spark, data_dir))
+    """The quarantine table that decoding the stream messages writes."""
+    return jobs.parse_job(spark, data_dir, scratch_dir(spark, "parsed"))[1]
 
 
 # --------------------------------------------------------------- warehouse
 
 def merge_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.merge_union(tables.payments(spark, data_dir), tx_parse(spark, data_dir))
+    return W.merge_union(tables.payments(spark, data_dir), M.tx_parse(tables.tx_stream(spark, data_dir)))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,40 +229,52 @@ def tail_cap(spark: SparkSession, data_dir: str, n: int = MAX_RECORDS_TO_KEEP) -
 # -------------------------------------------------------------- validation
 
 def schema_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.schema_missing(tables.payments(spark, data_dir), tables.column_contract(spark, data_dir))
+    return C.schema_missing(tables.read_table(spark, data_dir, "payments"), tables.column_contract(spark, data_dir))
 
 
 def schema_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.schema_types(tables.payments(spark, data_dir), tables.column_contract(spark, data_dir))
+    return C.schema_types(tables.read_table(spark, data_dir, "payments"), tables.column_contract(spark, data_dir))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.validation_report(tables.payments(spark, data_dir), tables.column_contract(spark, data_dir),
-                               "raw", "payments")
+    """Validation of the stored payments against the raw contract, as written to the report."""
+    return jobs.validation_job(spark, data_dir, scratch_dir(spark, "reports"))
 
 
 # ------------------------------------------------------- versioned warehouse
 
-def _warehouse_run(spark: SparkSession, data_dir: str):
-    from paysift.plans import jobs
-    from paysift.session import scratch_dir
+def _warehouse_run(spark: SparkSession, data_dir: str) -> tuple[jobs.Warehouse, DataFrame]:
+    """Sync the landed messages into the stored payments and publish the training snapshot."""
     wh = jobs.Warehouse(spark, scratch_dir(spark, "warehouse"))
-    landed = tx_parse(spark, data_dir)
-    result = jobs.window_sync_job(wh, "transactions", landed, "tx_stream",
-                                  stored=tables.payments(spark, data_dir))
-    return jobs, wh, result
+    jobs.window_sync_job(wh, "transactions", M.tx_parse(tables.tx_stream(spark, data_dir)), "tx_stream",
+                         stored=jobs.read_or_none(lambda: tables.payments(spark, data_dir)))
+    return wh, jobs.publish_snapshot(wh, "transactions", f"{wh.root}/snapshot")
 
 
 def window_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the landed stream messages into stored payments as a new warehouse version."""
-    _, wh, _ = _warehouse_run(spark, data_dir)
-    return wh.read("transactions").select(*W.WAREHOUSE_COLUMNS)
+    """Upsert the landed stream messages into stored payments; the new version is the training snapshot."""
+    wh, _ = _warehouse_run(spark, data_dir)
+    table = wh.read("transactions")
+    if table is None:
+        table = spark.createDataFrame([], tables.PAYMENT_SCHEMA).withColumn("origin", F.lit(None).cast("string"))
+    return table.select(*W.WAREHOUSE_COLUMNS)
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync, then publish the latest version as the training snapshot."""
-    jobs, wh, _ = _warehouse_run(spark, data_dir)
-    return jobs.publish_snapshot(wh, "transactions", f"{wh.root}/snapshot")
+    """Whether the sync published a training snapshot, and its rows."""
+    return _warehouse_run(spark, data_dir)[1]
+
+
+# ---------------------------------------------------------- account behaviour
+
+def user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and amount of a user's payments in the hour before each payment."""
+    return B.user_velocity(_history(spark, data_dir).rows)
+
+
+def device_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices and addresses that three or more accounts pay from on one day, over both payment tables."""
+    return B.device_sharing(tables.payments(spark, data_dir), tables.read_table(spark, data_dir, "wallet_payments"))
 
 
 # ------------------------------------------------------- drift and models
@@ -255,12 +286,12 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     from paysift.operators.model import train_and_score
-    enriched = materialize(tx_enriched(spark, data_dir))
+    enriched = materialize(_enriched(spark, data_dir))
     return train_and_score(enriched, V.latest_labels(tables.payments(spark, data_dir)))
 
 
 def hybrid_score(spark: SparkSession, data_dir: str) -> DataFrame:
     from paysift.operators.model import hybrid_score as blend, train_and_score
-    enriched = materialize(tx_enriched(spark, data_dir))
+    enriched = materialize(_enriched(spark, data_dir))
     scored = E.score(enriched, BASELINE_RULES, LIVE_DECISION)
     return blend(scored, train_and_score(enriched, V.latest_labels(tables.payments(spark, data_dir))))

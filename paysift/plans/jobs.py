@@ -32,7 +32,7 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _read_or_none(read) -> DataFrame | None:
+def read_or_none(read) -> DataFrame | None:
     """Run a read; a missing path means 'no table yet', any other error propagates."""
     try:
         return read()
@@ -63,7 +63,7 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        return _read_or_none(lambda: self.spark.read.schema(
+        return read_or_none(lambda: self.spark.read.schema(
             "table string, version long, rows long, committed_at timestamp").json(f"{self.root}/_commits"))
 
     def latest_version(self, table: str) -> int | None:
@@ -93,8 +93,12 @@ class Warehouse:
                                    "landing_id string, table string, version long, consumed_at timestamp") \
             .coalesce(1).write.mode("append").json(f"{self.root}/_consumed")
 
+    def was_consumed(self, landing_id: str, table: str) -> bool:
+        marks = self.consumed()
+        return marks is not None and not marks.filter((F.col("landing_id") == landing_id) & (F.col("table") == table)).isEmpty()
+
     def consumed(self) -> DataFrame | None:
-        return _read_or_none(lambda: self.spark.read.json(f"{self.root}/_consumed"))
+        return read_or_none(lambda: self.spark.read.json(f"{self.root}/_consumed"))
 
 
 def sync(stored: DataFrame | None, new: DataFrame | None, n: int = MAX_RECORDS_TO_KEEP) -> tuple[DataFrame, int]:
@@ -107,11 +111,16 @@ def window_sync_job(wh: Warehouse, table: str, landed: DataFrame, landing_id: st
                     stored: DataFrame | None = None, n: int = MAX_RECORDS_TO_KEEP) -> SyncResult:
     """Upsert landed transactions into the stored table as a new version.
 
-    Skips the run when nothing landed. `stored` defaults to the latest
-    committed version; a missing table means the landed rows alone.
+    Skips the run when nothing landed or this landing was consumed before; a
+    `stored` table that is not in the warehouse yet then becomes its first
+    version unchanged. `stored` defaults to the latest committed version; a
+    missing table means the landed rows alone.
     """
-    if landed.isEmpty():
-        return SyncResult("skipped", wh.latest_version(table), 0)
+    if wh.was_consumed(landing_id, table) or landed.isEmpty():
+        version = wh.latest_version(table)
+        if version is None and stored is not None:
+            version, _ = wh.commit(table, W.merge_union(stored, None))
+        return SyncResult("skipped", version, 0)
     if stored is None:
         stored = wh.read(table)
         if stored is not None:
@@ -125,13 +134,11 @@ def window_sync_job(wh: Warehouse, table: str, landed: DataFrame, landing_id: st
 def publish_snapshot(wh: Warehouse, table: str, snapshot_path: str) -> DataFrame:
     """Copy the latest version to the training snapshot; report status and row count.
 
-    With no committed version an empty snapshot is written and the status is false.
+    With no committed version nothing is written and the status is false.
     """
     latest = wh.read(table)
     spark = wh.spark
     if latest is None:
-        empty = spark.createDataFrame([], tables.PAYMENT_SCHEMA).withColumn("origin", F.lit(None).cast("string"))
-        empty.write.mode("overwrite").parquet(snapshot_path)
         return spark.createDataFrame([(False, 0)], "sync_status boolean, record_count bigint")
     latest.write.mode("overwrite").parquet(snapshot_path)
     rows = spark.read.parquet(snapshot_path).count()
@@ -141,12 +148,20 @@ def publish_snapshot(wh: Warehouse, table: str, snapshot_path: str) -> DataFrame
 # ------------------------------------------------------------------ scoring
 
 def scoring_job(spark: SparkSession, data_dir: str, out_root: str, experiment_name: str,
-                rules: RuleSet = BASELINE_RULES, decision: DecisionConfig = LIVE_DECISION) -> dict:
-    """Score all stored payments; overwrite the latest scores and keep a tagged history copy."""
+                rules: RuleSet = BASELINE_RULES, decision: DecisionConfig = LIVE_DECISION,
+                config_root: str | None = None) -> dict:
+    """Score all stored payments; overwrite the latest scores and keep a tagged history copy.
+
+    With `config_root`, the thresholds of its latest decision config apply, as tuning wrote them.
+    """
+    tuned = read_decision_config(spark, config_root) if config_root else None
+    if tuned is not None:
+        row = tuned.first()
+        decision = DecisionConfig(int(row["high_risk_threshold"]), int(row["medium_risk_threshold"]))
     experiment = experiment_name.replace(" ", "_")
     version = rules.rule_version.replace(".", "_")
     history = f"{out_root.rstrip('/')}/history"
-    past = _read_or_none(lambda: spark.read.parquet(history))
+    past = read_or_none(lambda: spark.read.parquet(history))
     last = 0
     if past is not None:
         last = (past.filter((F.col("experiment") == experiment) & (F.col("rule_version") == version))
@@ -172,6 +187,7 @@ def evaluation_report(spark: SparkSession, data_dir: str, out_root: str, run_id:
     pairs = V.eval_pairs(tables.decision_log(spark, data_dir), tables.payments(spark, data_dir), run_id)
     report = V.evaluate_run(pairs, tables.scoring_runs(spark, data_dir), run_id, threshold) \
         .withColumn("evaluated_at", F.lit(_now()))
+    report = materialize(report, "report")
     report.coalesce(1).write.mode("append").json(f"{out_root.rstrip('/')}/metrics")
     return report
 
@@ -203,7 +219,7 @@ def threshold_tune_job(spark: SparkSession, data_dir: str, out_root: str, config
 
 def read_decision_config(spark: SparkSession, config_root: str) -> DataFrame | None:
     """The latest decision config version (all keys), or None."""
-    cfg = _read_or_none(lambda: spark.read.json(config_root))
+    cfg = read_or_none(lambda: spark.read.json(config_root))
     if cfg is None:
         return None
     last = cfg.select(F.max("version")).first()[0]
@@ -214,14 +230,14 @@ def rule_comparison_job(spark: SparkSession, data_dir: str, out_root: str, thres
     """Store the comparison of all rule versions as a run table tagged with limits and weights."""
     rule_sets = R.load_rule_sets(tables.rule_sets(spark, data_dir))
     enriched = E.enrich(E.history_of_payments(tables.payments(spark, data_dir)))
-    table = R.rule_version_compare(enriched, rule_sets, threshold).withColumn("compared_at", F.lit(_now()))
+    table = materialize(R.rule_version_compare(enriched, rule_sets, threshold).withColumn("compared_at", F.lit(_now())), "report")
     table.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/rule_comparison")
     return table
 
 
 def rule_baseline_job(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     scored = E.score(E.enrich(E.history_of_payments(tables.payments(spark, data_dir))))
-    report = V.rule_baseline(scored, BASELINE_RULES.rule_version).withColumn("evaluated_at", F.lit(_now()))
+    report = materialize(V.rule_baseline(scored, BASELINE_RULES.rule_version).withColumn("evaluated_at", F.lit(_now())), "report")
     report.coalesce(1).write.mode("append").json(f"{out_root.rstrip('/')}/rule_baseline")
     return report
 

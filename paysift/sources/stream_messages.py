@@ -91,8 +91,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The JSON text is parsed once; a non-object payload yields a null object.
     Each value's JSON type is named once, then read as the schema declares.
     """
-    obj = F.try_variant_get(F.try_parse_json(F.col("data")), "$", _RAW_PAYLOAD.simpleString())
-    step1 = messages.withColumn("_obj", obj)
+    # A key given twice counts by its last value.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Text after the object would become an element of its own.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("data"), F.lit(',"end"]')))
+    alone = (F.try_variant_get("_framed", "$[1]", "string") == F.lit("end")) & F.try_variant_get("_framed", "$[2]", "variant").isNull()
+    obj = F.when(alone, F.try_variant_get("_framed", "$[0]", _RAW_PAYLOAD.simpleString()))
+    step1 = messages.withColumn("_framed", framed).withColumn("_obj", obj).drop("_framed")
     step2 = step1.select("*", *[F.schema_of_variant(F.col("_obj")[f.name]).alias(f"_k_{f.name}")
                                 for f in PAYLOAD_SCHEMA.fields])
     fields = []
@@ -103,7 +108,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     decoded = step2.select(*messages.columns, F.col("_obj").isNotNull().alias("_is_object"), *fields)
     reason = (F.when(~F.col("_is_object"), F.lit("not_json"))
               .when(F.col("_tx_id").isNull() | (F.col("_tx_id") == F.lit("")), F.lit("missing_tx_id"))
-              .when(F.col("_user_id").isNull() | (F.trim(F.col("_user_id")) == F.lit("")), F.lit("missing_user_id"))
+              .when(F.col("_user_id").isNull() | ~F.col("_user_id").rlike(r"\S"), F.lit("missing_user_id"))
               .when(F.col("_event_time").isNull(), F.lit("bad_timestamp")))
     return decoded.withColumn("reject_reason", reason)
 

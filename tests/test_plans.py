@@ -3,12 +3,14 @@
 import pytest
 
 from paysift.plans import batch
+from paysift.sources import stream_messages, tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "FlatMapCoGroupsInPandas", "AggregateInPandas")
 
 JOBS = ["clean_payments", "prev_event", "amount_features", "geo_features", "identity_features",
-        "country_change", "country_features", "user_state", "country_state", "tx_enriched", "tx_scored",
+        "country_change", "country_features", "user_state", "country_state", "_enriched", "_scored",
+        "user_velocity",
         "rule_hits", "reason_codes", "rule_baseline", "rule_version_compare", "eval_pairs",
         "threshold_sweep", "best_threshold", "threshold_pair", "threshold_tune", "loss_by_fraud_type",
         "cutoff_grid", "evaluate_run", "run_scorecard", "verdict_mix", "verdict_shift",
@@ -25,12 +27,12 @@ def test_no_python_in_batch_plan(spark, sf0001, name):
 
 
 def test_tx_parse_reads_only_needed_columns(spark, sf0001):
-    plan = batch.tx_parse(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = stream_messages.tx_parse(tables.tx_stream(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<entry_id:string,seq:bigint,data:string>" in plan
 
 
 def test_enrichment_uses_two_exchanges(spark, sf0001):
-    plan = batch.tx_enriched(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = batch._enriched(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     # One exchange by user for every per-user window, one by (country, arrival bucket).
     assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "hashpartitioning(user_id" in plan and "hashpartitioning(_ck" in plan

@@ -52,7 +52,7 @@ def test_sync_job_versions_skip_and_snapshot(spark, sf0001):
     snap = f"{wh.root}/snapshot"
     status = jobs.publish_snapshot(wh, "tx", snap).first()
     assert (status.sync_status, status.record_count) == (False, 0)
-    assert spark.read.parquet(snap).count() == 0
+    assert jobs.read_or_none(lambda: spark.read.parquet(snap)) is None     # no empty snapshot appears
 
     landed = batch.tx_parse(spark, sf0001)
     first = jobs.window_sync_job(wh, "tx", landed, "landing-1", n=100)     # no stored table: new rows only
