@@ -92,7 +92,7 @@ def plan_mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     empty = F.array().cast("array<double>")
     return (placed.withColumn("repeats", repeats.cast("long")).withColumn("positions", F.when(F.col("repeats") > 0, position).otherwise(empty))
             .select(F.col("id").alias(id_column), "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "positions")
-            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last()))
+            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), id_column))
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> DataFrame:
