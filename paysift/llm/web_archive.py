@@ -91,7 +91,8 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
             yield pa.record_batch([pa.array(out, pa.binary())], names=["record"])
 
     refers_to = F.when(F.col("seen") == F.col("digest"), F.col("refers_to"))
-    (pages.withColumn("digest", digest).join(again, "id", "left")
+    # Both joins shuffle at every size, so that the disk a run needs follows the input.
+    (pages.withColumn("digest", digest).join(again.hint("merge"), "id", "left")
      .select("id", "url", F.col("html").cast("binary").alias("html"), "digest", refers_to.alias("refers_to"))
      .mapInArrow(records, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
@@ -154,7 +155,7 @@ def read_archive(spark: SparkSession, folder: str, index: DataFrame) -> DataFram
                     yield pa.RecordBatch.from_pylist(found, schema=_FIELDS)
 
     spans = index.mapInArrow(places, "path string, start long, size long").groupBy("path").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    return _files(spark, folder).join(spans, "path").select("content", "spans").mapInArrow(read, _RECORD)
+    return _files(spark, folder).join(spans.hint("merge"), "path").select("content", "spans").mapInArrow(read, _RECORD)
 
 
 _FIELDS = pa.schema([("record_type", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
