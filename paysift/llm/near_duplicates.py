@@ -194,7 +194,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = materialize(usable.groupBy("print").agg(F.min("id").alias("id"), F.min("minima").alias("minima")), "nodes")
     buckets = _buckets(nodes)
     near = buckets.select("id").distinct()
-    texts = materialize(source.join(near, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    # Shuffled at every size, so that the disk a run needs follows the input.
+    texts = materialize(source.join(near.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
     centres = buckets.groupBy("bucket").agg(F.min(F.struct(-F.col("fullness"), "id"))["id"].alias("centre"))
     pairs = buckets.join(centres, "bucket").where("id != centre").select("centre", "id").distinct()
     links = materialize(_confirmed(materialize(_alike(pairs, nodes, threshold), "pairs"), texts, threshold), "links")
