@@ -47,20 +47,36 @@ def model_frame(enriched: DataFrame, labels: DataFrame | None = None) -> DataFra
     })
 
 
-def train_and_score(enriched: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """tx_id, is_fraud, fraud_probability and the split each row belonged to."""
-    data = model_frame(enriched, labels)
-    pipeline = Pipeline(stages=[
+def _classifier() -> Pipeline:
+    return Pipeline(stages=[
         VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                            probabilityCol="probability"),
     ])
-    model = pipeline.fit(data.filter(F.col("split") == "train"))
-    scored = model.transform(data)
+
+
+def train_and_score(enriched: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """tx_id, is_fraud, fraud_probability and the split each row belonged to."""
+    data = model_frame(enriched, labels)
+    scored = _classifier().fit(data.filter(F.col("split") == "train")).transform(data)
     return scored.select("tx_id", "is_fraud", vector_to_array("probability")[1].alias("fraud_probability"), "split")
 
 
+def cross_fitted_scores(enriched: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """tx_id and fraud_probability, each from a model that never saw the transaction's label.
+
+    A hash of tx_id halves the transactions; either half is scored by the
+    model fitted on the other.
+    """
+    data = model_frame(enriched, labels)
+    even = F.pmod(F.xxhash64("tx_id"), F.lit(2)) == 0
+    halves = [data.filter(even), data.filter(~even)]
+    scored = [_classifier().fit(other).transform(half).select("tx_id", vector_to_array("probability")[1].alias("fraud_probability"))
+              for half, other in (halves, halves[::-1])]
+    return scored[0].union(scored[1])
+
+
 def hybrid_score(scored_rules: DataFrame, probabilities: DataFrame, rule_weight: float = 0.6,
                  decision: DecisionConfig = LIVE_DECISION) -> DataFrame:
     """Weighted blend of the rule score and 100 x model probability, with its verdict."""

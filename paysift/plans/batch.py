@@ -291,7 +291,7 @@ def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paysift.operators.model import hybrid_score as blend, train_and_score
+    from paysift.operators.model import cross_fitted_scores, hybrid_score as blend
     enriched = materialize(_enriched(spark, data_dir))
     scored = E.score(enriched, BASELINE_RULES, LIVE_DECISION)
-    return blend(scored, train_and_score(enriched, V.latest_labels(tables.payments(spark, data_dir))))
+    return blend(scored, cross_fitted_scores(enriched, V.latest_labels(tables.payments(spark, data_dir))))

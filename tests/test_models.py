@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from paysift.operators.drift import PSI_FLOOR, score_drift
+from paysift.operators.model import cross_fitted_scores
 from paysift.plans import batch
 from paysift.sources import tables
 
@@ -48,6 +50,17 @@ def test_fraud_model_beats_chance_on_held_out_rows(spark, sf001):
     assert auc > 0.7, auc
 
 
+def test_no_label_reaches_its_own_cross_fitted_score(spark, sf0001):
+    enriched = batch.tx_enriched(spark, sf0001)
+    even = F.pmod(F.xxhash64("tx_id"), F.lit(2)) == 0
+    flipped = enriched.withColumn("is_fraud", F.when(even, 1 - F.col("is_fraud")).otherwise(F.col("is_fraud")))
+    before, after = (cross_fitted_scores(rows).withColumn("even", even).toPandas().sort_values("tx_id", ignore_index=True)
+                     for rows in (enriched, flipped))
+    assert len(before) == enriched.count() and before.tx_id.equals(after.tx_id)
+    same = np.isclose(before.fraud_probability, after.fraud_probability)
+    assert same[before.even].all() and not same[~before.even].any()
+
+
 def test_hybrid_score_blends_rule_and_model(spark, sf0001):
     out = batch.hybrid_score(spark, sf0001).toPandas()
     expected = np.floor(0.6 * out.risk_score + 0.4 * 100 * out.fraud_probability + 0.5).astype(int)
