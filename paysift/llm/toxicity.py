@@ -33,6 +33,7 @@ _BLOCK = 64
 _BEGINNINGS = (4, 5)
 _AGAIN = ((1, ""), (2, "+"), (4, "++"))
 _EVIDENCE = 5
+_SCORED_PER_TASK = 20_000  # a text's terms take few bytes but long to compare, so tasks are cut by rows
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -74,7 +75,8 @@ class NeighbourIndex:
     idf: np.ndarray
     prior: float  # share of label 1
     alone: float  # share of label 1 among examples without any term
-    postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)  # by term: examples, weights
+    postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)  # by term: places in blocks, weights
+    starts: list[list[int]] = field(default_factory=list)  # by term: where each block begins in the postings
     block_max: np.ndarray | None = None
     known: dict = field(default_factory=dict)
 
@@ -88,10 +90,13 @@ class NeighbourIndex:
         for example, terms in enumerate(found):
             for term, weight in zip(*self.vector(terms)):
                 lists[term].append((example, weight))
-        self.postings = [(np.array([e for e, _ in x], np.int64), np.array([w for _, w in x])) for x in lists]
         self.block_max = np.zeros((len(self.idf), -(-len(found) // _BLOCK)))
-        for term, (examples, weights) in enumerate(self.postings):
+        edges = np.arange(self.block_max.shape[1] + 1) * _BLOCK
+        for term, entries in enumerate(lists):
+            examples, weights = np.array([e for e, _ in entries], np.int64), np.array([w for _, w in entries])
             np.maximum.at(self.block_max[term], examples // _BLOCK, weights)
+            self.postings.append((examples % _BLOCK, weights))
+            self.starts.append(np.searchsorted(examples, edges).tolist())
         return self
 
     def nearest(self, found: tuple[int, ...], most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -99,16 +104,19 @@ class NeighbourIndex:
         terms, weights = self.vector(found)
         bound = weights @ self.block_max[terms]
         order = np.argsort(-bound, kind="stable")
+        lists = [(weight, self.starts[term], *self.postings[term]) for term, weight in zip(terms.tolist(), weights.tolist())]
         examples, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in order[bound[order] > 0]:
+        for block in order[bound[order] > 0].tolist():
             if len(examples) == most and bound[block] < least:
                 break
             inside = np.zeros(_BLOCK)
-            for term, weight in zip(terms, weights):
-                at, value = self.postings[term]
-                i, j = np.searchsorted(at, [block * _BLOCK, (block + 1) * _BLOCK])
-                inside[at[i:j] - block * _BLOCK] += weight * value[i:j]
-            near = np.flatnonzero(inside)
+            for weight, starts, at, value in lists:
+                i, j = starts[block], starts[block + 1]
+                if i < j:
+                    inside[at[i:j]] += weight * value[i:j]
+            near = np.flatnonzero(inside > max(0.0, least - 1e-8) if len(examples) == most else inside)
+            if not len(near):
+                continue
             examples, cosines = np.append(examples, near + block * _BLOCK), np.append(cosines, inside[near])
             top = np.lexsort((examples, -cosines.round(12)))[:most]
             examples, cosines = examples[top], cosines[top]
@@ -203,6 +211,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     columns are never looked at.
     """
     index, _, found = fit_neighbours(docs, labels, id_column=id_column, text_column=text_column, label_column=label_column, most=most)
+    found = found.repartition(found.count() // _SCORED_PER_TASK + 1)
     shared = docs.sparkSession.sparkContext.broadcast(index)
     kind = found.schema["id"].dataType.simpleString()
 
