@@ -14,9 +14,12 @@ by seq range, so no task sorts a whole hot account. What a segment needs
 from its user's earlier segments is carried in explicitly:
 
 * the last row of the previous segment (previous location, time, country);
-* the amount level at the segment start, composed from per-segment
-  summaries: the level recursion L = (L + a) / 2 is affine, so a segment of
-  n rows maps L_in to L_in * 2**-n + c, where c folds the segment from zero;
+* the last ``level_window`` amounts before the segment, so that the amount
+  level is folded from the same numbers as without a split;
+* the amount level at the segment start, for rows behind a long run of
+  zeros. It is composed from per-segment summaries: the level recursion
+  L = (L + a) / 2 is affine, so a segment of n rows maps L_in to
+  L_in * 2**-n + c, where c folds the segment from zero;
 * devices and addresses already seen: for each hot (user, device) pair the
   segments after its first one receive a marker row that sorts first, so
   the first-use test inside a segment also sees earlier segments;
@@ -152,6 +155,11 @@ def _segmented(hist: History) -> tuple[DataFrame, DataFrame | None]:
             hot.select("user_id", "_hot"))
 
 
+def _last(values: Column, n: int) -> Column:
+    """The last n elements of an array, or all of a shorter one."""
+    return F.slice(values, F.greatest(F.size(values) - F.lit(n), F.lit(0)) + 1, F.lit(n))
+
+
 def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """Carry-in state per hot (user, segment) and marker rows for earlier devices/addresses."""
     hot_rows = rows.join(F.broadcast(hot), "user_id", "inner").filter(F.col("_hot"))
@@ -165,7 +173,9 @@ def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame,
         F.min_by("amount_usd", F.col("seq")).alias("_first_amount"),
         # Fold of the segment from zero: sum of a_j * 2**-(rows from the end).
         F.sum(F.col("amount_usd") * F.pow(F.lit(2.0), -F.col("_k"))).alias("_c"),
-        F.max(F.isnan("amount_usd").cast("int")).alias("_nan"))
+        F.max(F.isnan("amount_usd").cast("int")).alias("_nan"),
+        F.transform(F.sort_array(F.collect_list(F.when(F.col("_k") <= window, F.struct("seq", "amount_usd")))),
+                    lambda s: s["amount_usd"]).alias("_tail"))
 
     markers = []
     firsts = {}
@@ -190,6 +200,7 @@ def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame,
         F.first("_first_amount").over(by_seg.rowsBetween(Window.unboundedPreceding, 0)).alias("_x1"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
         F.collect_list(F.struct("_n", "_c")).over(recent).alias("_frame"),
+        _last(F.flatten(F.collect_list("_tail").over(recent)), window).alias("carry_amounts"),
         (F.coalesce(F.max("_nan").over(before), F.lit(0)) > 0).alias("carry_nan"),
         F.coalesce(F.sum("_new_dev").over(before), F.lit(0)).alias("carry_devices"),
         F.coalesce(F.sum("_new_ip").over(before), F.lit(0)).alias("carry_ips"))
@@ -198,6 +209,9 @@ def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame,
     carry = carry.withColumn(
         "carry_level",
         F.aggregate("_frame", start, lambda acc, e: acc * F.pow(F.lit(2.0), -e["_n"]) + e["_c"]),
+    ).withColumn(
+        "carry_zeros",
+        F.aggregate("carry_amounts", F.lit(0), lambda n, a: F.when(a != F.lit(0.0), F.lit(0)).otherwise(n + 1)),
     ).drop("_x1", "_rows_before", "_frame")
     marker_rows = markers[0].unionByName(markers[1], allowMissingColumns=True)
     return carry, marker_rows
@@ -247,20 +261,21 @@ def user_history(hist: History) -> DataFrame:
         F.sum("is_new_ip").over(before).alias("_ip_before"),
     )
     if carry is not None:
-        hist_cols = hist_cols.join(carry, ["user_id", "_seg"], "left")
+        hist_cols = hist_cols.join(carry, ["user_id", "_seg"], "left").withColumn(
+            "_recent", F.when(F.col("carry_amounts").isNull() | (F.size("_recent") == W), F.col("_recent"))
+            .otherwise(_last(F.concat("carry_amounts", "_recent"), W)))
     else:
         hist_cols = hist_cols.withColumns({
             "carry_prev": F.lit(None).cast(_PREV_TYPE),
             "carry_level": F.lit(None).cast("double"),
+            "carry_zeros": F.lit(0),
             "carry_nan": F.lit(False),
             "carry_devices": F.lit(0).cast("long"),
             "carry_ips": F.lit(0).cast("long"),
         })
 
     prev = F.coalesce(F.col("_lag"), F.col("carry_prev"), own)
-    covers_start = F.col("_rn") <= F.lit(W + 1)
-    seed = F.when(covers_start & F.col("carry_level").isNotNull(), F.col("carry_level")).otherwise(
-        F.coalesce(F.get(F.col("_recent"), 0), F.col("amount_usd")))
+    seed = F.coalesce(F.get(F.col("_recent"), 0), F.col("amount_usd"))
     folded = F.aggregate("_recent", seed, lambda a, x: (a + x) / F.lit(2.0))
     # Zeros only halve the level. Behind more of them than the fold spans, it
     # continues from the last other amount, or from the carried level.
@@ -268,7 +283,8 @@ def user_history(hist: History) -> DataFrame:
     moved = F.when(F.col("amount_usd") != F.lit(0.0), F.struct(((F.col("_folded") + F.col("amount_usd")) / F.lit(2.0)).alias("level"), "_rn"))
     hist_cols = hist_cols.withColumn("_moved", F.last(moved, ignorenulls=True).over(before))
     since = F.col("_rn") - 1 - F.coalesce(F.col("_moved")["_rn"], F.lit(0))
-    level = F.when(since < F.lit(W), F.col("_folded")).otherwise(
+    zeros = since + F.when(F.col("_moved").isNull(), F.coalesce(F.col("carry_zeros"), F.lit(0))).otherwise(0)
+    level = F.when(zeros < F.lit(W), F.col("_folded")).otherwise(
         F.coalesce(F.col("_moved")["level"], F.col("carry_level"), F.lit(0.0)) * F.pow(F.lit(2.0), -since))
     nan_before = (F.coalesce(F.col("_nan"), F.lit(0)) > 0) | F.coalesce(F.col("carry_nan"), F.lit(False))
     out_cols = [c for c in hist.rows.columns]

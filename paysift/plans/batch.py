@@ -21,7 +21,7 @@ from paysift.operators import evaluate as V
 from paysift.operators import rules as R
 from paysift.operators import validate as C
 from paysift.operators import warehouse as W
-from paysift.operators.history import user_history, with_user_features
+from paysift.operators.history import stored_history, user_history, with_user_features
 from paysift.plans import jobs
 from paysift.session import materialize, scratch_dir
 from paysift.sources import stream_messages as M
@@ -115,7 +115,7 @@ def user_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_state(spark: SparkSession, data_dir: str) -> DataFrame:
     from paysift.operators.state import country_state_from_history
-    return country_state_from_history(_history(spark, data_dir).rows)
+    return country_state_from_history(stored_history(tables.payments(spark, data_dir)))
 
 
 # ------------------------------------------------------------- evaluation

@@ -46,6 +46,13 @@ def test_enrichment_matches_sequential_model(spark, sf001, name):
     _check(got, pd.read_parquet(f"{sf001}/payments.parquet"))
 
 
+def test_split_accounts_have_the_same_levels_to_the_last_bit(spark, sf001):
+    levels = [user_history(E.history_of_payments(tables.payments(spark, sf001), scale)).select("tx_id", "amount_level")
+              .toPandas().set_index("tx_id").amount_level.sort_index() for scale in SPLITS.values()]
+    for other in levels[1:]:
+        pd.testing.assert_series_equal(levels[0], other, check_exact=True)
+
+
 @pytest.mark.parametrize("name", sorted(SPLITS))
 def test_enrichment_on_odd_rows(spark, odd_dir, name):
     hist = E.history_of_payments(tables.payments(spark, odd_dir), SPLITS[name])
