@@ -5,6 +5,7 @@ Kept free of other package imports: they are shipped to executors by value.
 
 from __future__ import annotations
 
+from itertools import accumulate
 from typing import Iterator
 
 import pandas as pd
@@ -54,30 +55,22 @@ def user_step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFra
     rows = allrows[kind == "row"].sort_values("seq", kind="mergesort").drop(columns=["kind"])
     first_device = set(allrows.loc[kind == "dev", "tx_id"])
     first_ip = set(allrows.loc[kind == "ip", "tx_id"])
+    amounts = rows["amount_usd"].tolist()
+    own = {"prev_lat": rows["lat"], "prev_lon": rows["lon"], "prev_time_us": rows["event_us"],
+           "prev_country": rows["country"].astype(object).where(rows["country"].notna(), None)}
     if state.exists:
-        lat0, lon0, t0, c0, level, n_dev, n_ip = state.get
-        last = (lat0, lon0, t0, c0)
-    else:
-        last, level, n_dev, n_ip = None, None, 0, 0
-    out = {name: [] for name in PRIOR_TYPES}
-    for r in rows.itertuples(index=False):
-        country = None if (r.country is None or (isinstance(r.country, float) and r.country != r.country)) else r.country
-        own = (r.lat, r.lon, int(r.event_us), country)
-        prev = own if last is None else last
-        new_dev = r.tx_id in first_device
-        new_ip = r.tx_id in first_ip
-        out["prev_lat"].append(prev[0])
-        out["prev_lon"].append(prev[1])
-        out["prev_time_us"].append(prev[2])
-        out["prev_country"].append(prev[3])
-        out["amount_level"].append(r.amount_usd if level is None else level)
-        out["is_new_device"].append(int(new_dev))
-        out["is_new_ip"].append(int(new_ip))
-        out["device_switch_count"].append(n_dev)
-        out["ip_switch_count"].append(n_ip)
-        level = r.amount_usd if level is None else (level + r.amount_usd) / 2
-        last = own
-        n_dev += int(new_dev)
-        n_ip += int(new_ip)
-    state.update((last[0], last[1], last[2], last[3], level, int(n_dev), int(n_ip)))
-    yield rows.reset_index(drop=True).assign(**{k: pd.Series(v, dtype=PRIOR_TYPES[k]) for k, v in out.items()})
+        *last, level, devices, ips = state.get
+    else:  # a first row is compared with itself
+        last, level, devices, ips = [values.iloc[0] for values in own.values()], amounts[0], 0, 0
+    levels = list(accumulate(amounts, lambda before, amount: (before + amount) / 2, initial=level))
+    new_device = rows["tx_id"].isin(first_device).astype("int64")
+    new_ip = rows["tx_id"].isin(first_ip).astype("int64")
+    prior = {name: [before, *values.tolist()[:-1]] for (name, values), before in zip(own.items(), last)}
+    prior |= {"amount_level": levels[:-1], "is_new_device": new_device, "is_new_ip": new_ip,
+              "device_switch_count": devices + new_device.cumsum() - new_device,
+              "ip_switch_count": ips + new_ip.cumsum() - new_ip}
+    lat, lon, time_us, country = (values.iloc[-1] for values in own.values())
+    state.update((float(lat), float(lon), int(time_us), country, float(levels[-1]),
+                  int(devices + new_device.sum()), int(ips + new_ip.sum())))
+    yield rows.assign(**{name: pd.Series(list(prior[name]), index=rows.index, dtype=kind)
+                         for name, kind in PRIOR_TYPES.items()}).reset_index(drop=True)
