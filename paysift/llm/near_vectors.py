@@ -7,9 +7,11 @@ block is joined by range on a grid: a vector looks in the cells that its range
 touches. Whatever a cell brings together is checked on the whole vectors, and a
 pair counts only in the first block that could have found it.
 
-Equal vectors are one point with a weight. Crowded cells are cut into parts, so
-no task holds a whole crowd; tasks return link counts and one tree per cluster,
-not pairs.
+Equal vectors are one point with a weight. The points that lie in a cell and
+those that search it are each cut into parts of their own, and every part of one
+side meets every part of the other, so no task holds a whole crowd, not even
+where a crowd searches a nearly empty cell. Tasks return link counts and one tree
+per cluster, not pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from paysift.llm.frames import materialize, read_table
 COSINE = 0.98
 _BLOCK_DIMS = 8
 _GRID_DIMS = 2
-_PART = 2_000  # points of a cell per part
+_PART = 2_000  # points per part, of those in a cell as of those searching it
 _ROUNDING = 1e-9
 
 
@@ -52,25 +54,25 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["id"], batch["label"], batch["weight"], pa.array(out, pa.binary())], names=["id", "label", "weight", "unit"])
 
 
-def _cells(cosine: float, touched: bool):
-    """Rows (cell, block) of each point: the cell it lies in, or all cells that its range touches."""
+def _cells(cosine: float):
+    """Rows (cell, block, home) of each point: all cells that its range touches, and whether it lies in them."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, block_of, cell_of = [], [], []
+            rows, block_of, cell_of, home = [], [], [], []
             for i, unit in enumerate(batch["unit"].to_pylist()):
                 v = np.frombuffer(unit)
                 for b, dims in enumerate(_blocks(len(v))):
                     reach = ((2 - 2 * cosine) * (dims.stop - dims.start) / len(v) + 2 * _ROUNDING) ** 0.5
                     at, width = v[dims][:_GRID_DIMS], 4 * reach
-                    slack = reach if touched else 0.0
-                    low, high = np.floor((at - slack) / width).astype(int), np.floor((at + slack) / width).astype(int)
-                    for cell in product(*(range(x, y + 1) for x, y in zip(low.tolist(), high.tolist()))):
+                    low, own, high = (np.floor((at + slack) / width).astype(int).tolist() for slack in (-reach, 0.0, reach))
+                    for cell in product(*(range(x, y + 1) for x, y in zip(low, high))):
                         rows.append(i)
                         block_of.append(b)
                         cell_of.append(f"{len(v)}:{b}:" + ":".join(map(str, cell)))
-            yield pa.record_batch([*batch.take(pa.array(rows, pa.int64())).columns, pa.array(block_of, pa.int32()), pa.array(cell_of, pa.string())],
-                                  names=["id", "label", "weight", "unit", "block", "cell"])
+                        home.append(list(cell) == own)
+            yield pa.record_batch([*batch.take(pa.array(rows, pa.int64())).columns, pa.array(block_of, pa.int32()), pa.array(cell_of, pa.string()),
+                                   pa.array(home, pa.bool_())], names=["id", "label", "weight", "unit", "block", "cell", "home"])
 
     return cells
 
@@ -130,14 +132,14 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     points = source.where("vector IS NOT NULL").groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"))
     points = materialize(points, "points")
     units = materialize(points.select("id", "label", "weight", "vector").mapInArrow(_units, "id long, label string, weight long, unit binary"), "units")
-    celled = "id long, label string, weight long, unit binary, block int, cell string"
-    homes, searches = (units.mapInArrow(_cells(cosine, touched), celled) for touched in (False, True))
-    crowded = (homes.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / _PART).cast("int").alias("parts")))
-    crowded = materialize(crowded, "cells")
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    homes = homes.join(crowded, ["label", "cell"]).withColumn("there", own).withColumn("here", every).withColumn("searching", F.lit(False))
-    searches = searches.join(crowded, ["label", "cell"]).withColumn("here", own).withColumn("there", every).withColumn("searching", F.lit(True))
+    celled = units.mapInArrow(_cells(cosine), "id long, label string, weight long, unit binary, block int, cell string, home boolean")
+    parts = lambda n: F.ceil(n / _PART).cast("int")
+    crowds = celled.groupBy("label", "cell").agg(parts(F.count_if("home")).alias("resident_parts"), parts(F.count(F.lit(1))).alias("searching_parts"))
+    celled = celled.join(materialize(crowds.where("resident_parts > 0"), "cells"), ["label", "cell"])
+    own = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    homes = celled.where("home").withColumn("there", own("resident_parts")).withColumn("here", every("searching_parts")).withColumn("searching", F.lit(False))
+    searches = celled.withColumn("here", own("searching_parts")).withColumn("there", every("resident_parts")).withColumn("searching", F.lit(True))
     found = homes.unionByName(searches).groupBy("label", "cell", "here", "there").applyInArrow(_links(cosine), "id long, links long, root long")
     found = materialize(found, "links")
     component = connected_components(found.where("id != root").select("id", "root").distinct())

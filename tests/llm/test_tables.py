@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from corpus_rows import SCHEMA, documents, words
 
+from paysift.llm import near_vectors as near_vectors_module
 from paysift.llm.chats import escape, format_conversations, read_conversations, unescape
 from paysift.llm.components import connected_components
 from paysift.llm.mixing import plan_mixture, position_of
@@ -40,6 +41,30 @@ def test_vectors_match_all_pairs(spark):
     assert sum(map(len, near.values())) > 100
 
 
+def test_no_task_gets_a_whole_crowd_that_searches_a_sparse_cell(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    centre = draw.normal(size=64)
+    vectors = [centre + draw.normal(size=64) * (0.02 if i < 1_500 else 0.3) for i in range(1_560)]
+    links = near_vectors_module._links
+
+    def bounded(cosine):
+        compare = links(cosine)
+
+        def checked(table):
+            searching = sum(table["searching"].to_pylist())
+            assert max(searching, len(table) - searching) <= 200
+            return compare(table)
+
+        return checked
+
+    monkeypatch.setattr(near_vectors_module, "_PART", 100)
+    monkeypatch.setattr(near_vectors_module, "_links", bounded)
+    unit = np.array([v / np.linalg.norm(v) for v in vectors])
+    want = (unit @ unit.T >= 0.98).sum(1) - 1
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    assert {r.vec_id: r.n_links for r in near_vectors(rows).collect()} == dict(enumerate(want.tolist()))
+
+
 def test_nearest_examples_match_comparing_all():
     draw = random.Random(3)
     found = [tuple(sorted(draw.sample(range(40), draw.randint(1, 6)))) for _ in range(700)]
