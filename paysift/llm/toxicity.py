@@ -1,13 +1,12 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. The terms are
-words and word beginnings, so inflected and disguised forms of a word meet;
-only terms whose link with the label chance doesn't explain take part, or the
-many harmless rare words of a long text would outweigh one insult. The examples
-lie in an inverted index cut into blocks, with the largest weight of every term
-in each block. These give an upper bound for a block, so a search opens blocks
-from the best bound down and stops when no unopened block can hold a nearer
-example. The neighbours vote by similarity; they are the evidence for a score.
+Texts are compared by the exact cosine of their whole TF-IDF vectors. The terms
+are words and word beginnings, so inflected and disguised forms of a word meet.
+Terms whose link with the label chance doesn't explain weigh ten times as much as
+the others, or the many harmless rare words of a long text would outweigh one
+insult. The examples lie in an inverted index; the most frequent terms, which
+nearly every text has, are a matrix that many texts are multiplied with at once.
+The neighbours vote by similarity; they are the evidence for a score.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +28,12 @@ from paysift.llm.words import slices
 CUTOFF = 0.7
 NEIGHBOURS = 25
 EXAMPLES = {1: 5_000, 0: 15_000}  # most examples learned from, by label
-_BLOCK = 64
+_UNTELLING = 0.1  # weight of a term that says nothing about the label
+_FREQUENT = 256  # terms kept as a matrix
+_TOGETHER = 128  # texts compared at once
 _BEGINNINGS = (4, 5)
 _AGAIN = ((1, ""), (2, "+"), (4, "++"))
 _EVIDENCE = 5
-_SCORED_PER_TASK = 20_000  # a text's terms take few bytes but long to compare, so tasks are cut by rows
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -49,96 +49,119 @@ def text_terms(text: str) -> set[str]:
 
 
 class TermFinder:
-    """Chosen terms in texts, looking at each different word once."""
-
-    def __init__(self, terms: list[str]):
-        self.number = {t: i for i, t in enumerate(terms)}
-        plain = {t.rstrip("+") for t in terms}
-        self.words = {t for t in plain if t[-1] != "*"}
-        self.begins = [{t[:-1] for t in plain if t[-1] == "*" and len(t) == n + 1} for n in _BEGINNINGS]
-
-    def find(self, text: str | None) -> list[int]:
-        words = _WORD.findall(text.lower()) if text else []
-        (a, b), (four, five) = _BEGINNINGS, self.begins
-        hits = {w for w in set(words) if w in self.words or w[:a] in four or w[:b] in five}
-        told = " ".join([w for w in words if w in hits]) if hits else ""
-        return sorted(self.number[t] for t in text_terms(told) if t in self.number)
+    """Numbers of known terms in texts, looking at each different word once."""
+
+    def __init__(self, terms: pa.Array):
+        self.terms = terms  # read into a dictionary where texts are searched, as that takes far more memory
+        self.place: dict[str, int] = {}
+        self.known: dict[str, list[int]] = {}
+
+    def read(self) -> None:
+        terms = self.terms.to_pylist()
+        self.place = {t: i for i, t in enumerate(t for t in terms if t[-1] != "+")}
+        self.numbers = np.full((len(self.place), len(_AGAIN)), -1, np.int32)
+        for i, term in enumerate(terms):
+            plain = term.rstrip("+")
+            self.numbers[self.place[plain], [again for _, again in _AGAIN].index(term[len(plain):])] = i
+
+    def places(self, word: str) -> list[int]:
+        if word not in self.known:
+            if len(self.known) > 200_000:
+                self.known.clear()
+            forms = [word, *(word[:n] + "*" for n in _BEGINNINGS if len(word) > n)]
+            self.known[word] = [self.place[f] for f in forms if f in self.place]
+        return self.known[word]
+
+    def find(self, text: str | None) -> np.ndarray:
+        if not self.place and len(self.terms):
+            self.read()
+        said = [(place, n) for word, n in Counter(_WORD.findall(text.lower()) if text else []).items() for place in self.places(word)]
+        if not said:
+            return np.zeros(0, np.int64)
+        at, which = np.unique([place for place, _ in said], return_inverse=True)
+        times = np.bincount(which, [n for _, n in said])
+        found = np.concatenate([self.numbers[at[times >= least], i] for i, (least, _) in enumerate(_AGAIN)])
+        return np.sort(found[found >= 0])
 
 
 @dataclass
 class NeighbourIndex:
-    """Examples in blocks of an inverted index with the largest weight per term and block."""
+    """Examples in an inverted index, the most frequent terms as a matrix."""
 
     ids: np.ndarray
     labels: np.ndarray
     votes: np.ndarray  # weight of an example's vote: how many labelled rows it stands for
-    idf: np.ndarray
+    idf: np.ndarray  # weight of each term
     prior: float  # share of label 1
-    alone: float  # share of label 1 among examples without any term
-    postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)  # by term: places in blocks, weights
-    starts: list[list[int]] = field(default_factory=list)  # by term: where each block begins in the postings
-    block_max: np.ndarray | None = None
-    known: dict = field(default_factory=dict)
-
-    def vector(self, found: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(found, np.int64)
+    alone: float  # share of label 1 among examples without a telling term
+
+    def vector(self, found: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        terms = np.asarray(found, np.int64)
         weights = self.idf[terms]
         return terms, weights / np.linalg.norm(weights)
 
-    def build(self, found: list[tuple[int, ...]]) -> NeighbourIndex:
-        lists: list[list[tuple[int, float]]] = [[] for _ in self.idf]
-        for example, terms in enumerate(found):
-            for term, weight in zip(*self.vector(terms)):
-                lists[term].append((example, weight))
-        self.block_max = np.zeros((len(self.idf), -(-len(found) // _BLOCK)))
-        edges = np.arange(self.block_max.shape[1] + 1) * _BLOCK
-        for term, entries in enumerate(lists):
-            examples, weights = np.array([e for e, _ in entries], np.int64), np.array([w for _, w in entries])
-            np.maximum.at(self.block_max[term], examples // _BLOCK, weights)
-            self.postings.append((examples % _BLOCK, weights))
-            self.starts.append(np.searchsorted(examples, edges).tolist())
+    def build(self, found: list[Sequence[int]]) -> NeighbourIndex:
+        sizes = np.array([len(terms) for terms in found], np.int64)
+        entries = np.concatenate([np.zeros(0, np.int64), *found], dtype=np.int64, casting="unsafe")
+        of = np.repeat(np.arange(len(found), dtype=np.int32), sizes)
+        self.norms = np.sqrt(np.bincount(of, self.idf[entries] ** 2, minlength=len(found)))
+        having = np.bincount(entries, minlength=len(self.idf))
+        entries *= max(len(found), 1)
+        entries += of
+        del of
+        entries.sort()  # by term, then by example
+        entries %= max(len(found), 1)
+        self.examples = entries.astype(np.int32)
+        starts = np.cumsum(having) - having
+        frequent = np.argsort(-having, kind="stable")[:_FREQUENT]
+        self.row = np.full(len(self.idf), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), len(found)))
+        for row, term in enumerate(frequent):
+            at = self.examples[starts[term]:starts[term] + having[term]]
+            self.matrix[row, at] = self.idf[term] / self.norms[at]
+        self.starts, self.sizes = starts, np.where(self.row >= 0, 0, having)
         return self
 
-    def nearest(self, found: tuple[int, ...], most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    def cosines(self, texts: list[Sequence[int]]) -> np.ndarray:
+        """Cosines of texts (rows) and all examples (columns)."""
+        often, rare = np.zeros((len(texts), len(self.matrix))), []
+        for i, found in enumerate(texts):
+            terms, weights = self.vector(found)
+            row = self.row[terms]
+            often[i, row[row >= 0]] = weights[row >= 0]
+            sizes = self.sizes[terms]
+            at = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            rare.append(np.bincount(self.examples[at], np.repeat(weights * self.idf[terms], sizes), minlength=len(self.ids)) / self.norms)
+        return often @ self.matrix + np.array(rare)
+
+    def nearest(self, found: Sequence[int], most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples and their cosines, nearest first; equal ones in index order."""
-        terms, weights = self.vector(found)
-        bound = weights @ self.block_max[terms]
-        order = np.argsort(-bound, kind="stable")
-        lists = [(weight, self.starts[term], *self.postings[term]) for term, weight in zip(terms.tolist(), weights.tolist())]
-        examples, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in order[bound[order] > 0].tolist():
-            if len(examples) == most and bound[block] < least:
-                break
-            inside = np.zeros(_BLOCK)
-            for weight, starts, at, value in lists:
-                i, j = starts[block], starts[block + 1]
-                if i < j:
-                    inside[at[i:j]] += weight * value[i:j]
-            near = np.flatnonzero(inside > max(0.0, least - 1e-8) if len(examples) == most else inside)
-            if not len(near):
-                continue
-            examples, cosines = np.append(examples, near + block * _BLOCK), np.append(cosines, inside[near])
-            top = np.lexsort((examples, -cosines.round(12)))[:most]
-            examples, cosines = examples[top], cosines[top]
-            least = cosines[-1] + 1e-9
-        return examples, cosines
-
-    def score(self, found: tuple[int, ...]) -> tuple[float, list[tuple[int, int, float]]]:
-        """Share of label 1 in the votes, one vote at the general share included, and the nearest examples."""
-        if not found:
-            return self.alone, []
-        if found not in self.known:
-            if len(self.known) > 100_000:
-                self.known.clear()
-            examples, cosines = self.nearest(found)
-            votes = cosines * self.votes[examples]
-            score = (votes @ self.labels[examples] + self.prior) / (votes.sum() + 1)
-            self.known[found] = float(score), [(int(self.ids[e]), int(self.labels[e]), float(c)) for e, c in zip(examples[:_EVIDENCE], cosines)]
-        return self.known[found]
-
-
-def _chosen_terms(examples: DataFrame) -> list[str]:
-    """Terms whose counts by label would hardly arise by chance among all terms (likelihood ratio)."""
+        return self._top(self.cosines([found])[0], most)
+
+    @staticmethod
+    def _top(cosines: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(cosines, -most)[-most] - 1e-9 if len(cosines) > most else 0.0
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        near = near[np.lexsort((near, -cosines[near].round(12)))][:most]
+        return near, cosines[near]
+
+    def scores(self, texts: list[Sequence[int]]) -> list[tuple[float, list[tuple[int, int, float]]]]:
+        """For each text the share of label 1 in the votes, one vote at the general share included, and the nearest examples."""
+        scored = [(self.alone, [])] * len(texts)
+        filled = [i for i, found in enumerate(texts) if len(found)]
+        for lo in range(0, len(filled), _TOGETHER):
+            part = filled[lo:lo + _TOGETHER]
+            for i, row in zip(part, self.cosines([texts[i] for i in part])):
+                examples, cosines = self._top(row, NEIGHBOURS)
+                votes = cosines * self.votes[examples]
+                score = (votes @ self.labels[examples] + self.prior) / (votes.sum() + 1)
+                scored[i] = float(score), [(int(self.ids[e]), int(self.labels[e]), float(c)) for e, c in zip(examples[:_EVIDENCE], cosines)]
+        return scored
+
+
+def _example_terms(examples: DataFrame) -> pa.Table:
+    """All terms of the examples, and whether their counts by label would hardly arise by chance among all terms (likelihood ratio)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_label = {0: Counter(), 1: Counter()}
@@ -153,89 +176,104 @@ def _chosen_terms(examples: DataFrame) -> list[str]:
     counts = materialize(examples.mapInArrow(count, "term string, zeros long, ones long")
                          .groupBy("term").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")), "terms")
     total = counts.where("term = ''").first()
-    if not total or not total.ones or not total.zeros:
-        return []
-    base, share = total.ones / (total.ones + total.zeros), F.col("ones") / (F.col("ones") + F.col("zeros"))
-    part = lambda n, p, q: F.when(F.col(n) > 0, F.col(n) * F.log(p / q)).otherwise(0.0)
-    gain = part("ones", share, F.lit(base)) + part("zeros", 1 - share, F.lit(1 - base))
-    least = math.log(10 * max(counts.count(), 2))
-    return sorted(r.term for r in counts.where("term != ''").where(gain > least).where(share > base).select("term").collect())
+    telling = F.lit(False)
+    if total and total.ones and total.zeros:
+        base, share = total.ones / (total.ones + total.zeros), F.col("ones") / (F.col("ones") + F.col("zeros"))
+        part = lambda n, p, q: F.when(F.col(n) > 0, F.col(n) * F.log(p / q)).otherwise(0.0)
+        gain = part("ones", share, F.lit(base)) + part("zeros", 1 - share, F.lit(1 - base))
+        telling = (gain > math.log(10 * max(counts.count(), 2))) & (share > base)
+    table = counts.where("term != ''").select("term", telling.alias("telling")).toArrow()
+    return table.sort_by("term").combine_chunks()
 
 
 def fit_neighbours(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   label_column: str = "toxic", most: dict[int, int] = EXAMPLES) -> tuple[NeighbourIndex, TermFinder, DataFrame]:
-    """An index of labelled examples, its terms, and the terms of all ``docs`` (id, terms), stored.
+                   label_column: str = "toxic", most: dict[int, int] = EXAMPLES) -> tuple[NeighbourIndex, TermFinder]:
+    """An index of labelled examples and its terms.
 
     ``labels`` has an id and a label, 0 or 1; rows with another label or none
     are left out. At most ``most`` examples of each label are learned from,
-    drawn by a hash of the id. Document frequencies cover all documents.
+    drawn by a hash of the id. Document frequencies cover all documents. Terms that
+    no example has are left out: they would lower all cosines of a text alike.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("label IN (0, 1) AND id IS NOT NULL")
     totals = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     drawn = [r for label, n in most.items() for r in labelled.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(n).collect()]
     chosen = F.broadcast(spark.createDataFrame(drawn, labelled.schema).dropDuplicates(["id"]))
-    finder = TermFinder(_chosen_terms(source.join(chosen, "id").select("text", "label").dropDuplicates()))
-    shared = spark.sparkContext.broadcast(finder)
+    learned = materialize(source.join(chosen, "id").dropDuplicates(["id"]), "examples")
+    terms = _example_terms(learned.select("text", "label").dropDuplicates())
+    tells = terms["telling"].to_numpy().astype(bool)
+    finder = TermFinder(pa.concat_arrays([pa.array([], pa.string()), *terms["term"].chunks]))
+    shared, terms_known = spark.sparkContext.broadcast(finder), len(tells)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents, having = 0, np.zeros(terms_known, np.int64)
+        for part in slices(batches, "text"):
+            documents += len(part)
+            for text in part["text"].to_pylist():
+                having[shared.value.find(text)] += 1
+        terms = np.flatnonzero(having)
+        yield pa.record_batch([pa.array([-1, *terms], pa.int32()), pa.array([documents, *having[terms]], pa.int64())], names=["term", "having"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = [shared.value.find(text) for text in part["text"].to_pylist()]
-            yield pa.record_batch([part["id"], pa.array(found, pa.list_(pa.int32()))], names=["id", "terms"])
-
-    found = materialize(source.mapInArrow(find, f"id {kind}, terms array<int>"), "text-terms")
-    documents = found.count()
-    frequency = {r.term: r["count"] for r in found.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
-    idf = np.array([math.log((1 + documents) / (1 + frequency.get(i, 0))) + 1 for i in range(len(finder.number))])
-    examples = found.join(chosen, "id").select("id", "label", "terms").dropDuplicates(["id"]).collect()
-    with_terms = sorted((r for r in examples if r.terms), key=lambda r: (r.terms, r.id))
-    drawn_of = Counter(r.label for r in examples)
+            yield pa.record_batch([part["id"], part["label"], pa.array(found, pa.list_(pa.int32()))], names=["id", "label", "terms"])
+
+    frequency = source.mapInArrow(count, "term int, having long").groupBy("term").agg(F.sum("having").alias("having")).toArrow()
+    having = np.zeros(len(tells) + 1)  # the last one counts the documents
+    having[frequency["term"].to_numpy()] = frequency["having"].to_numpy()
+    idf = (np.log((1 + having[-1]) / (1 + having[:-1])) + 1) * np.where(tells, 1, _UNTELLING)
+    kind = source.schema["id"].dataType.simpleString()
+    table = learned.mapInArrow(find, f"id {kind}, label int, terms array<int>").toArrow().sort_by("id")
+    examples = list(zip(table["id"].to_pylist(), table["label"].to_pylist(), (t.values.to_numpy() for t in table["terms"])))
+    with_terms = [e for e in examples if len(e[2])]
+    drawn_of = Counter(label for _, label, _ in examples)
     stands_for = {k: totals[k] / n for k, n in drawn_of.items()}
     votes = {k: v / max(stands_for.get(1, 0), 1) for k, v in stands_for.items()}
     prior = totals.get(1, 0) / max(1, sum(totals.values()))
-    silent = Counter(r.label for r in examples if not r.terms)
+    silent = Counter(label for _, label, terms in examples if not tells[terms].any())
     alone = (silent[1] * stands_for.get(1, 0) + prior) / (sum(silent[k] * stands_for.get(k, 0) for k in (0, 1)) + 1)
-    index = NeighbourIndex(np.array([r.id for r in with_terms]), np.array([r.label for r in with_terms], float),
-                           np.array([votes[r.label] for r in with_terms]), idf, prior, alone)
-    return index.build([tuple(r.terms) for r in with_terms]), finder, found
+    index = NeighbourIndex(np.array([i for i, _, _ in with_terms]), np.array([label for _, label, _ in with_terms], float),
+                           np.array([votes[label] for _, label, _ in with_terms]), idf, prior, alone)
+    return index.build([terms for _, _, terms in with_terms]), finder
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic", most: dict[int, int] = EXAMPLES) -> DataFrame:
     """One row per row of ``docs``: id, score (0 to 1) and evidence, the nearest examples with label and cosine.
 
-    Null and empty texts, and texts without any telling term, score as the
-    labelled examples without one do. Without labels all scores are 0. Other
+    Null and empty texts, and texts without any term of an example, score as
+    the labelled examples without a telling term do. Without labels all scores are 0. Other
     columns are never looked at.
     """
-    index, _, found = fit_neighbours(docs, labels, id_column=id_column, text_column=text_column, label_column=label_column, most=most)
-    found = found.repartition(found.count() // _SCORED_PER_TASK + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    kind = found.schema["id"].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(fit_neighbours(docs, labels, id_column, text_column, label_column, most))
+    source = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
+    kind = source.schema[id_column].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scored = [shared.value.score(tuple(terms)) for terms in batch["terms"].to_pylist()]
+        index, finder = shared.value
+        for part in slices(batches, "text"):
+            scored = index.scores([finder.find(text) for text in part["text"].to_pylist()])
             evidence = [[{"id": i, "label": label, "cosine": c} for i, label, c in near] for _, near in scored]
-            yield pa.record_batch([batch["id"], pa.array([s for s, _ in scored], pa.float64()),
+            yield pa.record_batch([part[id_column], pa.array([s for s, _ in scored], pa.float64()),
                                    pa.array(evidence, pa.list_(pa.struct([("id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())])))],
                                   names=[id_column, "score", "evidence"])
 
-    return found.mapInArrow(score, f"`{id_column}` {kind}, score double, evidence array<struct<id:long,label:int,cosine:double>>")
+    return source.mapInArrow(score, f"`{id_column}` {kind}, score double, evidence array<struct<id:long,label:int,cosine:double>>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, cutoff: float = CUTOFF, id_column: str = "doc_id", text_column: str = "text",
                label_column: str = "toxic", most: dict[int, int] = EXAMPLES) -> DataFrame:
     """The rows of ``docs`` that score below the cutoff, with all their columns; no row moves between tasks."""
-    index, finder, _ = fit_neighbours(docs, labels, id_column, text_column, label_column, most)
-    shared = docs.sparkSession.sparkContext.broadcast((index, finder))
+    shared = docs.sparkSession.sparkContext.broadcast(fit_neighbours(docs, labels, id_column, text_column, label_column, most))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, finder = shared.value
         for part in slices(batches, text_column):
-            yield part.filter(pa.array([index.score(tuple(finder.find(t)))[0] < cutoff for t in part[text_column].to_pylist()], pa.bool_()))
+            scored = index.scores([finder.find(text) for text in part[text_column].to_pylist()])
+            yield part.filter(pa.array([score < cutoff for score, _ in scored], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -86,6 +86,15 @@ def test_toxicity_finds_unseen_texts(spark):
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxic_text_without_a_frequent_toxic_word_is_compared_too(spark):
+    rare = [" ".join("".join(random.Random(f"{i} {j}").choices("abcdefghijklm", k=8)) for j in range(30)) for i in range(30)]
+    toxic = [(i, rare[i // 3]) for i in range(90)]
+    docs = spark.createDataFrame(toxic + [(i, " ".join(words(i, 30))) for i in range(90, 400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 90)) for i in range(400) if i % 3 or i >= 90], "doc_id long, toxic int")
+    near = {r.doc_id: r.evidence for r in score_toxicity(docs, labels).collect()}
+    assert all({e.id for e in near[i][:2]} == {i + 1, i + 2} and near[i][1].cosine > 0.999 for i in range(0, 90, 3))
+
+
 def test_archive_round_trip(spark):
     long, page = "<p>" + "ü" * 200, "http://Sub.Example.com:80/a?b=1#c"
     rows = [(1, page, long), (2, "http://example.com/", long), (3, "x\r\ny", "short"), (4, None, "short"), (5, page, None), (6, "http://[bad", "\r\n\r\n" * 60)]
