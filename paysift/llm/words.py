@@ -124,3 +124,21 @@ def positions_within(first: np.ndarray, length: int) -> np.ndarray:
     """Start positions of all runs of ``length`` consecutive words that stay inside one text."""
     counts = np.maximum(np.diff(first) - length + 1, 0)
     return np.repeat(first[:-1] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
+
+
+def joined(words: Words, keep: np.ndarray) -> pa.Array:
+    """The words of each text that ``keep`` marks, joined by single spaces."""
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[keep]
+    starts, ends = words.starts[keep], words.ends[keep]
+    followed = np.append(text[1:] == text[:-1], False)[:len(text)]
+    edge = np.zeros(len(words.data) + 1, np.int8)
+    np.add.at(edge, starts, 1)
+    np.add.at(edge, ends, -1)
+    kept = np.cumsum(edge, dtype=np.int8)[:-1].astype(bool)
+    gaps = ends[followed]  # a word that isn't its text's last has a separator behind it
+    kept[gaps] = True
+    data = words.data.copy()
+    data[gaps] = 0x20
+    size = np.concatenate([[0], np.cumsum(ends - starts + followed)])
+    offsets = size[np.searchsorted(text, np.arange(len(words.first)))]
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[kept])).cast(pa.string())
