@@ -10,9 +10,9 @@ share no letter are its pivots, chosen by dynamic programming so that they
 are as rare as can be. One edit leaves one pivot untouched, so of two near
 words one has a pivot among the other's prefix. Untouched means more: the
 edit lies behind the pivot or before it, so the words agree from their start
-through the pivot, or from the pivot to their end. That limits the places at
-which two bigrams meet to one, and a join on it finds the candidates, which
-an edit distance confirms.
+through the pivot, or from the pivot to their end, and on all but one
+piece of the rest. A join on these places finds few candidates, which an edit
+distance confirms.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from paysift.llm.frames import materialize
 LETTERS = "[A-Za-z\\u00C0-\\u00FF]+"
 SHORTEST = 7  # characters; shorter words have too many neighbours by chance
 LEAST_COUNT = 2
+PIECES = 3
 FREQUENT = 10  # a form occurs at least so many times as often as its variant
 _CLASSES = 1 << 16  # bigrams are ranked by class, so the ranking has a fixed size
 
@@ -101,17 +102,32 @@ def _grams(words: DataFrame, rank) -> DataFrame:
     return words.mapInArrow(choose, "word string, n long, at int, pivot boolean")
 
 
+def _places(same: Column, edited: Column, side: str) -> list[Column]:
+    """Where two near words meet that agree on ``same`` and differ by one edit in ``edited``.
+
+    The shorter ``edited`` of the two has n letters, the other one n or n + 1.
+    Cut into PIECES, all but one piece of it stand at the start or end of the other.
+    """
+    places = []
+    for n in (F.length(edited), F.length(edited) - 1):
+        edge = [F.floor(n * i / PIECES).cast("int") for i in range(PIECES + 1)]
+        for i, (lo, hi) in enumerate(zip(edge, edge[1:])):
+            wanted = (n >= 0) & ((lo < hi) | (n == 0)) if i == 0 else lo < hi
+            places.append(F.when(wanted, F.xxhash64(F.lit(f"{side}{i}"), n, same, F.left(edited, lo), F.right(edited, n - hi))))
+    return places
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Rows (a, n_a, b, n_b): every pair of near words once, a before b. Words have four characters or more."""
     rank = words.sparkSession.sparkContext.broadcast(_ranking(words))
-    # The pivot with all that stands before it, or with all that stands behind it.
-    head = F.concat(F.lit("<"), F.substring("word", F.lit(1), F.col("at") + 2))
-    tail = F.concat(F.lit(">"), F.substring("word", F.col("at") + 1, F.length("word")))
-    placed = materialize(_grams(words, rank).select("word", "n", "pivot", F.explode(F.array(head, tail)).alias("part")), "grams")
-    pivots = placed.where("pivot").select("part", F.col("word").alias("p"), F.col("n").alias("n_p"))
-    others = placed.select("part", F.col("word").alias("o"), F.col("n").alias("n_o"))
+    cut = lambda start, length: F.substring("word", start, length)
+    behind = _places(cut(F.lit(1), F.col("at") + 2), cut(F.col("at") + 3, F.length("word")), "behind")
+    before = _places(cut(F.col("at") + 1, F.length("word")), cut(F.lit(1), F.col("at")), "before")
+    placed = materialize(_grams(words, rank).select("word", "n", "pivot", F.explode(F.array_compact(F.array(*behind, *before))).alias("place")), "grams")
+    pivots = placed.where("pivot").select("place", F.col("word").alias("p"), F.col("n").alias("n_p"))
+    others = placed.select("place", F.col("word").alias("o"), F.col("n").alias("n_o"))
     close = (F.abs(F.length("p") - F.length("o")) <= 1) & (F.col("p") != F.col("o"))
-    pairs = pivots.join(others, "part").where(close).where(F.levenshtein("p", "o", 1) == 1)
+    pairs = pivots.join(others, "place").where(close).where(F.levenshtein("p", "o", 1) == 1)
     first = F.col("p") < F.col("o")
     pick = lambda x, y: F.when(first, F.col(x)).otherwise(F.col(y))
     return pairs.select(pick("p", "o").alias("a"), pick("n_p", "n_o").alias("n_a"), pick("o", "p").alias("b"), pick("n_o", "n_p").alias("n_b")).distinct()
