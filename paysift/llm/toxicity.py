@@ -1,279 +1,264 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are compared by the exact cosine of their whole TF-IDF vectors. The terms
-are words and word beginnings, so inflected and disguised forms of a word meet.
-Terms whose link with the label chance doesn't explain weigh ten times as much as
-the others, or the many harmless rare words of a long text would outweigh one
-insult. The examples lie in an inverted index; the most frequent terms, which
-nearly every text has, are a matrix that many texts are multiplied with at once.
-The neighbours vote by similarity; they are the evidence for a score.
+Texts are compared by the exact cosine of their TF-IDF vectors. The terms are
+words and word beginnings, so inflected and disguised forms of a word meet;
+they are known by 64-bit hashes. Terms whose link with the label chance doesn't
+explain weigh more than the others, or the many harmless rare words of a long
+text would outweigh one insult.
+
+Method: the examples lie in an inverted index cut into blocks. For every term
+and block the index knows the largest weight, so the sum over a text's terms
+bounds its cosine with any example of the block. Blocks that can't hold a
+neighbour are skipped, and the cosines of the others are computed in full. The
+nearest examples vote by their cosine and are the evidence for a score.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm.frames import materialize, read_table
-from paysift.llm.words import slices
+from paysift.llm.frames import read_table
+from paysift.llm.words import BYTES, LETTERS, mix, slices, spans_hashed, words_of
 
 CUTOFF = 0.7
 NEIGHBOURS = 25
-EXAMPLES = {1: 5_000, 0: 15_000}  # most examples learned from, by label
-_UNTELLING = 0.1  # weight of a term that says nothing about the label
-_FREQUENT = 256  # terms kept as a matrix
-_TOGETHER = 128  # texts compared at once
-_BEGINNINGS = (4, 5)
-_AGAIN = ((1, ""), (2, "+"), (4, "++"))
+FLOOR = 0.2  # examples less similar than this are no neighbours
+EXAMPLES = 3_000  # most labelled texts learned from
+LONGEST = 1 << 20  # bytes; longer texts are scored, but not learned from
+LEAST_EXAMPLES = 2  # a term of fewer examples is left out, and one that says nothing and stands in
+MOST_SHARE = 0.05  # more than this share of them
+UNTELLING = 0.1  # weight of a term that says nothing about the label
+BLOCK = 32  # examples
+_BEGINNINGS = (4, 5)  # letters
+_AGAIN = (2, 4)  # said so often, a term counts as a further one
 _EVIDENCE = 5
-_WORD = re.compile(r"[^\W\d_]+")
-
-
-def text_terms(text: str) -> set[str]:
-    """A text's words and, marked by ``*``, word beginnings; a term said again counts as a further one."""
-    counts: Counter = Counter()
-    for word, count in Counter(_WORD.findall(text.lower())).items():
-        counts[word] += count
-        for n in _BEGINNINGS:
-            if len(word) > n:
-                counts[word[:n] + "*"] += count
-    return {term + again for term, count in counts.items() for least, again in _AGAIN if count >= least}
-
-
-class TermFinder:
-    """Numbers of known terms in texts, looking at each different word once."""
-
-    def __init__(self, terms: pa.Array):
-        self.terms = terms  # read into a dictionary where texts are searched, as that takes far more memory
-        self.place: dict[str, int] = {}
-        self.known: dict[str, list[int]] = {}
-
-    def read(self) -> None:
-        terms = self.terms.to_pylist()
-        self.place = {t: i for i, t in enumerate(t for t in terms if t[-1] != "+")}
-        self.numbers = np.full((len(self.place), len(_AGAIN)), -1, np.int32)
-        for i, term in enumerate(terms):
-            plain = term.rstrip("+")
-            self.numbers[self.place[plain], [again for _, again in _AGAIN].index(term[len(plain):])] = i
-
-    def places(self, word: str) -> list[int]:
-        if word not in self.known:
-            if len(self.known) > 200_000:
-                self.known.clear()
-            forms = [word, *(word[:n] + "*" for n in _BEGINNINGS if len(word) > n)]
-            self.known[word] = [self.place[f] for f in forms if f in self.place]
-        return self.known[word]
-
-    def find(self, text: str | None) -> np.ndarray:
-        if not self.place and len(self.terms):
-            self.read()
-        said = [(place, n) for word, n in Counter(_WORD.findall(text.lower()) if text else []).items() for place in self.places(word)]
-        if not said:
-            return np.zeros(0, np.int64)
-        at, which = np.unique([place for place, _ in said], return_inverse=True)
-        times = np.bincount(which, [n for _, n in said])
-        found = np.concatenate([self.numbers[at[times >= least], i] for i, (least, _) in enumerate(_AGAIN)])
-        return np.sort(found[found >= 0])
+
+
+def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different terms of every text: text numbers in ascending order, and term hashes."""
+    words = words_of(texts, LETTERS, lower=True)
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    row, term = [text], [words.hashes]
+    for n in _BEGINNINGS:
+        longer = np.flatnonzero(words.ends - words.starts > n)
+        row.append(text[longer])
+        for lo in range(0, len(longer), 1 << 16):
+            at = words.starts[longer[lo:lo + (1 << 16)]]
+            part = words.data[at[0]:at[-1] + n].astype(np.uint64) + np.uint64(1)
+            term.append(mix(spans_hashed(part, at - at[0], at - at[0] + n, BYTES) + np.uint64(n)))
+    row, term = np.concatenate(row), np.concatenate(term)
+    order = np.lexsort((term, row))
+    row, term = row[order], term[order]
+    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (term[1:] != term[:-1]))[:len(row)])
+    times = np.diff(np.append(first, len(row)))
+    row, term = row[first], term[first]
+    more = [times >= n for n in _AGAIN]
+    all_rows = np.concatenate([row, *(row[m] for m in more)])
+    all_terms = np.concatenate([term, *(mix(term[m] + np.uint64(n)) for m, n in zip(more, _AGAIN))])
+    order = np.argsort(all_rows, kind="stable")
+    return all_rows[order], all_terms[order]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+@dataclass
+class Vocabulary:
+    """Known terms, and whether each tells something about the label."""
+
+    terms: np.ndarray  # sorted hashes
+    telling: np.ndarray
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``text_terms``, with the numbers of known terms."""
+        row, term = text_terms(texts)
+        if not len(self.terms):
+            return row[:0], row[:0]
+        at = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
+        known = self.terms[at] == term
+        return row[known], at[known]
+
+
+def learn_vocabulary(labels: np.ndarray, row: np.ndarray, term: np.ndarray, least: int = LEAST_EXAMPLES, share: float = MOST_SHARE) -> Vocabulary:
+    """Terms of labelled texts. A likelihood ratio tells which ones lean to label 1 more than chance would among all terms."""
+    terms, number, having = np.unique(term, return_inverse=True, return_counts=True)
+    ones = np.bincount(number, labels[row], minlength=len(terms))
+    telling, base = np.zeros(len(terms), bool), labels.mean() if len(labels) else 0.0
+    if 0 < base < 1:
+        toxic = ones / having
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = np.nan_to_num(ones * np.log(toxic / base)) + np.nan_to_num((having - ones) * np.log((1 - toxic) / (1 - base)))
+        telling = (gain > np.log(10 * len(terms))) & (toxic > base)
+    kept = (having >= least) & (telling | (having <= max(least, share * len(labels))))
+    return Vocabulary(terms[kept], telling[kept])
 
 
 @dataclass
 class NeighbourIndex:
-    """Examples in an inverted index, the most frequent terms as a matrix."""
+    """Labelled examples in a block-max inverted index."""
 
-    ids: np.ndarray
+    ids: list
     labels: np.ndarray
-    votes: np.ndarray  # weight of an example's vote: how many labelled rows it stands for
     idf: np.ndarray  # weight of each term
     prior: float  # share of label 1
-    alone: float  # share of label 1 among examples without a telling term
-
-    def vector(self, found: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.asarray(found, np.int64)
-        weights = self.idf[terms]
-        return terms, weights / np.linalg.norm(weights)
-
-    def build(self, found: list[Sequence[int]]) -> NeighbourIndex:
-        sizes = np.array([len(terms) for terms in found], np.int64)
-        entries = np.concatenate([np.zeros(0, np.int64), *found], dtype=np.int64, casting="unsafe")
-        of = np.repeat(np.arange(len(found), dtype=np.int32), sizes)
-        self.norms = np.sqrt(np.bincount(of, self.idf[entries] ** 2, minlength=len(found)))
-        having = np.bincount(entries, minlength=len(self.idf))
-        entries *= max(len(found), 1)
-        entries += of
-        del of
-        entries.sort()  # by term, then by example
-        entries %= max(len(found), 1)
-        self.examples = entries.astype(np.int32)
-        starts = np.cumsum(having) - having
-        frequent = np.argsort(-having, kind="stable")[:_FREQUENT]
-        self.row = np.full(len(self.idf), -1)
-        self.row[frequent] = np.arange(len(frequent))
-        self.matrix = np.zeros((len(frequent), len(found)))
-        for row, term in enumerate(frequent):
-            at = self.examples[starts[term]:starts[term] + having[term]]
-            self.matrix[row, at] = self.idf[term] / self.norms[at]
-        self.starts, self.sizes = starts, np.where(self.row >= 0, 0, having)
+    alone: float  # the same among examples without a telling term
+    floor: float = FLOOR
+    norms: np.ndarray = field(init=False)
+
+    def build(self, row: np.ndarray, term: np.ndarray) -> NeighbourIndex:
+        """``row`` and ``term`` list the terms of every example. Examples with like terms of great weight share blocks."""
+        n = len(self.labels)
+        squares = np.bincount(row, self.idf[term] ** 2, minlength=n)
+        self.norms = np.sqrt(np.where(squares > 0, squares, 1))
+        order = np.lexsort((term, -self.idf[term], row))
+        heaviest = np.full(n, -1)
+        heaviest[row[order[::-1]]] = term[order[::-1]]
+        place = np.empty(n, np.int64)
+        place[np.lexsort((heaviest, self.labels))] = np.arange(n)
+        order = np.lexsort((place[row], term))
+        term, at = term[order], place[row[order]]
+        self.examples = row[order].astype(np.int32)
+        new = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (at[1:] // BLOCK != at[:-1] // BLOCK))[:len(term)])
+        self.first = np.append(new, len(term)).astype(np.int32)  # examples of each pair of term and block
+        self.block = (at[new] // BLOCK).astype(np.int32)
+        most = np.maximum.reduceat(1 / self.norms[self.examples], new) if len(new) else np.zeros(0)
+        self.most = most.astype(np.float32) * np.float32(1.000001)  # rounding must not lower a bound
+        self.starts = np.searchsorted(term[new], np.arange(len(self.idf) + 1)).astype(np.int32)
         return self
 
-    def cosines(self, texts: list[Sequence[int]]) -> np.ndarray:
-        """Cosines of texts (rows) and all examples (columns)."""
-        often, rare = np.zeros((len(texts), len(self.matrix))), []
-        for i, found in enumerate(texts):
-            terms, weights = self.vector(found)
-            row = self.row[terms]
-            often[i, row[row >= 0]] = weights[row >= 0]
-            sizes = self.sizes[terms]
-            at = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            rare.append(np.bincount(self.examples[at], np.repeat(weights * self.idf[terms], sizes), minlength=len(self.ids)) / self.norms)
-        return often @ self.matrix + np.array(rare)
-
-    def nearest(self, found: Sequence[int], most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, nearest first; equal ones in index order."""
-        return self._top(self.cosines([found])[0], most)
-
-    @staticmethod
-    def _top(cosines: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        least = np.partition(cosines, -most)[-most] - 1e-9 if len(cosines) > most else 0.0
-        near = np.flatnonzero((cosines >= least) & (cosines > 0))
-        near = near[np.lexsort((near, -cosines[near].round(12)))][:most]
+    def nearest(self, terms: np.ndarray, most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples and their cosines, nearest first; all that are as near as the last one count."""
+        weights = self.idf[terms]
+        weights = weights * weights / np.linalg.norm(weights)
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        pairs, weight = _ranges(self.starts[terms], sizes), np.repeat(weights, sizes)
+        block = self.block[pairs]
+        bounds = np.bincount(block, weight * self.most[pairs], minlength=-(-len(self.labels) // BLOCK))
+        cosines, least = np.zeros(len(self.labels)), self.floor
+        hopeful = np.flatnonzero(bounds >= least)
+        hopeful = hopeful[np.argsort(-bounds[hopeful])]
+        for part in (hopeful[:4], hopeful[4:]):
+            wanted = np.zeros(len(bounds), bool)
+            wanted[part[bounds[part] >= least]] = True
+            chosen = np.flatnonzero(wanted[block])
+            count = self.first[pairs[chosen] + 1] - self.first[pairs[chosen]]
+            found = self.examples[_ranges(self.first[pairs[chosen]], count)]
+            cosines += np.bincount(found, np.repeat(weight[chosen], count), minlength=len(cosines)) / self.norms
+            if len(cosines) > most:
+                least = max(self.floor, np.partition(cosines, -most)[-most] - 1e-9)
+        near = np.flatnonzero(cosines >= least)
+        near = near[np.lexsort((near, -cosines[near].round(12)))]
         return near, cosines[near]
 
-    def scores(self, texts: list[Sequence[int]]) -> list[tuple[float, list[tuple[int, int, float]]]]:
+    def scores(self, texts: int, row: np.ndarray, term: np.ndarray) -> list[tuple[float, list[tuple[object, int, float]]]]:
         """For each text the share of label 1 in the votes, one vote at the general share included, and the nearest examples."""
-        scored = [(self.alone, [])] * len(texts)
-        filled = [i for i, found in enumerate(texts) if len(found)]
-        for lo in range(0, len(filled), _TOGETHER):
-            part = filled[lo:lo + _TOGETHER]
-            for i, row in zip(part, self.cosines([texts[i] for i in part])):
-                examples, cosines = self._top(row, NEIGHBOURS)
-                votes = cosines * self.votes[examples]
-                score = (votes @ self.labels[examples] + self.prior) / (votes.sum() + 1)
-                scored[i] = float(score), [(int(self.ids[e]), int(self.labels[e]), float(c)) for e, c in zip(examples[:_EVIDENCE], cosines)]
+        scored = [(self.alone, [])] * texts
+        edge = np.searchsorted(row, np.arange(texts + 1))
+        for i in np.flatnonzero(np.diff(edge)):
+            examples, cosines = self.nearest(term[edge[i]:edge[i + 1]])
+            if len(examples):
+                score = (cosines @ self.labels[examples] + self.prior) / (cosines.sum() + 1)
+                scored[i] = float(score), [(self.ids[e], int(self.labels[e]), float(c)) for e, c in zip(examples[:_EVIDENCE], cosines)]
         return scored
 
 
-def _example_terms(examples: DataFrame) -> pa.Table:
-    """All terms of the examples, and whether their counts by label would hardly arise by chance among all terms (likelihood ratio)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_label = {0: Counter(), 1: Counter()}
-        for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                by_label[label].update(text_terms(text or ""))
-                by_label[label][""] += 1
-        terms = list(by_label[0].keys() | by_label[1].keys())
-        yield pa.record_batch([pa.array(terms, pa.string()), *(pa.array([by_label[k][t] for t in terms], pa.int64()) for k in (0, 1))],
-                              names=["term", "zeros", "ones"])
-
-    counts = materialize(examples.mapInArrow(count, "term string, zeros long, ones long")
-                         .groupBy("term").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")), "terms")
-    total = counts.where("term = ''").first()
-    telling = F.lit(False)
-    if total and total.ones and total.zeros:
-        base, share = total.ones / (total.ones + total.zeros), F.col("ones") / (F.col("ones") + F.col("zeros"))
-        part = lambda n, p, q: F.when(F.col(n) > 0, F.col(n) * F.log(p / q)).otherwise(0.0)
-        gain = part("ones", share, F.lit(base)) + part("zeros", 1 - share, F.lit(1 - base))
-        telling = (gain > math.log(10 * max(counts.count(), 2))) & (share > base)
-    table = counts.where("term != ''").select("term", telling.alias("telling")).toArrow()
-    return table.sort_by("term").combine_chunks()
-
-
 def fit_neighbours(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   label_column: str = "toxic", most: dict[int, int] = EXAMPLES) -> tuple[NeighbourIndex, TermFinder]:
+                   label_column: str = "toxic", most: int = EXAMPLES) -> tuple[NeighbourIndex, Vocabulary]:
     """An index of labelled examples and its terms.
 
     ``labels`` has an id and a label, 0 or 1; rows with another label or none
-    are left out. At most ``most`` examples of each label are learned from,
-    drawn by a hash of the id. Document frequencies cover all documents. Terms that
-    no example has are left out: they would lower all cosines of a text alike.
+    are left out. At most ``most`` examples are learned from, drawn by a hash
+    of the id; that bounds the index. Document frequencies cover all documents.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("label IN (0, 1) AND id IS NOT NULL")
-    totals = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
-    drawn = [r for label, n in most.items() for r in labelled.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(n).collect()]
-    chosen = F.broadcast(spark.createDataFrame(drawn, labelled.schema).dropDuplicates(["id"]))
-    learned = materialize(source.join(chosen, "id").dropDuplicates(["id"]), "examples")
-    terms = _example_terms(learned.select("text", "label").dropDuplicates())
-    tells = terms["telling"].to_numpy().astype(bool)
-    finder = TermFinder(pa.concat_arrays([pa.array([], pa.string()), *terms["term"].chunks]))
-    shared, terms_known = spark.sparkContext.broadcast(finder), len(tells)
+    labelled = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+                .where("label IN (0, 1) AND id IS NOT NULL").dropDuplicates(["id"]))
+    drawn = labelled.orderBy(F.xxhash64("id"), "id").limit(most)
+    examples = source.where(F.octet_length("text") <= LONGEST).join(F.broadcast(drawn), "id").select("id", "label", "text")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents, having = 0, np.zeros(terms_known, np.int64)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            documents += len(part)
-            for text in part["text"].to_pylist():
-                having[shared.value.find(text)] += 1
-        terms = np.flatnonzero(having)
-        yield pa.record_batch([pa.array([-1, *terms], pa.int32()), pa.array([documents, *having[terms]], pa.int64())], names=["term", "having"])
+            row, term = text_terms(part["text"])
+            offsets = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
+            yield pa.record_batch([part["id"], part["label"], pa.ListArray.from_arrays(offsets, pa.array(term.view(np.int64)))], names=["id", "label", "terms"])
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = source.schema["id"].dataType.simpleString()
+    table = examples.mapInArrow(read, f"id {kind}, label int, terms array<long>").dropDuplicates(["id"]).toArrow().sort_by("id").combine_chunks()
+    lists = table["terms"].combine_chunks()
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    term, toxic = lists.flatten().to_numpy().view(np.uint64), table["label"].to_numpy().astype(float)
+    vocabulary = learn_vocabulary(toxic, row, term)
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = len(shared.value.terms)
+        having = np.zeros(known + 1, np.int64)  # the last one counts the documents
         for part in slices(batches, "text"):
-            found = [shared.value.find(text) for text in part["text"].to_pylist()]
-            yield pa.record_batch([part["id"], part["label"], pa.array(found, pa.list_(pa.int32()))], names=["id", "label", "terms"])
+            having[:-1] += np.bincount(shared.value.find(part["text"])[1], minlength=known)
+            having[-1] += part.num_rows
+        yield pa.record_batch([pa.array(np.arange(known + 1)), pa.array(having)], names=["term", "having"])
 
-    frequency = source.mapInArrow(count, "term int, having long").groupBy("term").agg(F.sum("having").alias("having")).toArrow()
-    having = np.zeros(len(tells) + 1)  # the last one counts the documents
-    having[frequency["term"].to_numpy()] = frequency["having"].to_numpy()
-    idf = (np.log((1 + having[-1]) / (1 + having[:-1])) + 1) * np.where(tells, 1, _UNTELLING)
-    kind = source.schema["id"].dataType.simpleString()
-    table = learned.mapInArrow(find, f"id {kind}, label int, terms array<int>").toArrow().sort_by("id")
-    examples = list(zip(table["id"].to_pylist(), table["label"].to_pylist(), (t.values.to_numpy() for t in table["terms"])))
-    with_terms = [e for e in examples if len(e[2])]
-    drawn_of = Counter(label for _, label, _ in examples)
-    stands_for = {k: totals[k] / n for k, n in drawn_of.items()}
-    votes = {k: v / max(stands_for.get(1, 0), 1) for k, v in stands_for.items()}
-    prior = totals.get(1, 0) / max(1, sum(totals.values()))
-    silent = Counter(label for _, label, terms in examples if not tells[terms].any())
-    alone = (silent[1] * stands_for.get(1, 0) + prior) / (sum(silent[k] * stands_for.get(k, 0) for k in (0, 1)) + 1)
-    index = NeighbourIndex(np.array([i for i, _, _ in with_terms]), np.array([label for _, label, _ in with_terms], float),
-                           np.array([votes[label] for _, label, _ in with_terms]), idf, prior, alone)
-    return index.build([terms for _, _, terms in with_terms]), finder
+    counts = source.select("text").mapInArrow(count, "term long, having long").groupBy("term").agg(F.sum("having").alias("having")).toArrow()
+    having = np.zeros(len(vocabulary.terms) + 1)
+    having[counts["term"].to_numpy()] = counts["having"].to_numpy()
+    idf = (np.log((1 + having[-1]) / (1 + having[:-1])) + 1) * np.where(vocabulary.telling, 1, UNTELLING)
+    at = np.searchsorted(vocabulary.terms, term)
+    known = np.append(vocabulary.terms, np.uint64(0))[at] == term if len(vocabulary.terms) else np.zeros(len(term), bool)
+    row, at = row[known], at[known]
+    silent = np.bincount(row, vocabulary.telling[at], minlength=len(toxic)) == 0
+    prior = toxic.mean() if len(toxic) else 0.0
+    index = NeighbourIndex(table["id"].to_pylist(), toxic, idf, prior, (toxic[silent].sum() + prior) / (silent.sum() + 1))
+    return index.build(row, at), vocabulary
+
+
+def _scored(index: NeighbourIndex, vocabulary: Vocabulary, texts: pa.Array) -> list[tuple[float, list[tuple[object, int, float]]]]:
+    return index.scores(len(texts), *vocabulary.find(texts))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   label_column: str = "toxic", most: dict[int, int] = EXAMPLES) -> DataFrame:
+                   label_column: str = "toxic", most: int = EXAMPLES) -> DataFrame:
     """One row per row of ``docs``: id, score (0 to 1) and evidence, the nearest examples with label and cosine.
 
-    Null and empty texts, and texts without any term of an example, score as
-    the labelled examples without a telling term do. Without labels all scores are 0. Other
-    columns are never looked at.
+    Texts without a neighbour, null and empty ones among them, score as the
+    examples without a telling term do; without labels all scores are 0.
+    Equally near examples all vote. Repeated rows score alike. Other columns are never
+    looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fit_neighbours(docs, labels, id_column, text_column, label_column, most))
     source = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
     kind = source.schema[id_column].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, finder = shared.value
-        for part in slices(batches, "text"):
-            scored = index.scores([finder.find(text) for text in part["text"].to_pylist()])
-            evidence = [[{"id": i, "label": label, "cosine": c} for i, label, c in near] for _, near in scored]
-            yield pa.record_batch([part[id_column], pa.array([s for s, _ in scored], pa.float64()),
-                                   pa.array(evidence, pa.list_(pa.struct([("id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())])))],
-                                  names=[id_column, "score", "evidence"])
+        for batch in batches:
+            batch = batch.rename_columns(["id", "text"])
+            for part in slices(iter([batch]), "text"):
+                scored = _scored(*shared.value, part["text"])
+                evidence = [[{"id": i, "label": label, "cosine": c} for i, label, c in near] for _, near in scored]
+                yield pa.record_batch([part["id"], pa.array([s for s, _ in scored], pa.float64()),
+                                       pa.array(evidence, pa.list_(pa.struct([("id", part["id"].type), ("label", pa.int32()), ("cosine", pa.float64())])))],
+                                      names=[id_column, "score", "evidence"])
 
-    return source.mapInArrow(score, f"`{id_column}` {kind}, score double, evidence array<struct<id:long,label:int,cosine:double>>")
+    return source.mapInArrow(score, f"`{id_column}` {kind}, score double, evidence array<struct<id:{kind},label:int,cosine:double>>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, cutoff: float = CUTOFF, id_column: str = "doc_id", text_column: str = "text",
-               label_column: str = "toxic", most: dict[int, int] = EXAMPLES) -> DataFrame:
+               label_column: str = "toxic", most: int = EXAMPLES) -> DataFrame:
     """The rows of ``docs`` that score below the cutoff, with all their columns; no row moves between tasks."""
     shared = docs.sparkSession.sparkContext.broadcast(fit_neighbours(docs, labels, id_column, text_column, label_column, most))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, finder = shared.value
         for part in slices(batches, text_column):
-            scored = index.scores([finder.find(text) for text in part[text_column].to_pylist()])
-            yield part.filter(pa.array([score < cutoff for score, _ in scored], pa.bool_()))
+            yield part.filter(pa.array([score < cutoff for score, _ in _scored(*shared.value, part[text_column])], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -30,6 +30,9 @@ BLANK_SEPARATED = _class([0x20, *range(0x09, 0x0E)])
 # Words of digits, lower-case letters and non-ASCII characters.
 LETTERS_AND_DIGITS = _class([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
+# Words of lower-case letters and non-ASCII characters.
+LETTERS = _class([*range(0x00, 0x61), *range(0x7B, 0x80)])
+
 _AS_IS = np.arange(256, dtype=np.uint8)
 LOWER = _AS_IS.copy()
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -63,7 +66,7 @@ class Powers:
         return self.up, self.down
 
 
-_BYTES = Powers(_BASE)
+BYTES = Powers(_BASE)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -103,7 +106,7 @@ def words_of(texts: pa.Array, is_word: np.ndarray = BLANK_SEPARATED, lower: bool
     while lo < len(starts):
         hi = max(lo + 1, int(np.searchsorted(ends, starts[lo] + _SPAN, "right")))
         a, b = starts[lo], ends[hi - 1]
-        hashes[lo:hi] = spans_hashed(data[a:b].astype(np.uint64) + np.uint64(1), starts[lo:hi] - a, ends[lo:hi] - a, _BYTES)
+        hashes[lo:hi] = spans_hashed(data[a:b].astype(np.uint64) + np.uint64(1), starts[lo:hi] - a, ends[lo:hi] - a, BYTES)
         lo = hi
     return Words(data, hashes, starts, ends, np.searchsorted(starts, offsets))
 

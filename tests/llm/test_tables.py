@@ -67,14 +67,33 @@ def test_no_task_gets_a_whole_crowd_that_searches_a_sparse_cell(spark, monkeypat
 
 def test_nearest_examples_match_comparing_all():
     draw = random.Random(3)
-    found = [tuple(sorted(draw.sample(range(40), draw.randint(1, 6)))) for _ in range(700)]
-    index = NeighbourIndex(np.arange(700), np.zeros(700), np.ones(700), np.linspace(1, 5, 40), 0.1, 0.1).build(found)
-    dense = np.zeros((700, 40))
-    for i, terms in enumerate(found):
-        dense[i, list(terms)] = index.vector(terms)[1]
-    for query in found[:60]:
-        want = np.sort(dense @ dense[found.index(query)])[::-1][:25]
-        assert np.allclose(index.nearest(query)[1], want[want > 0])
+    found = [sorted(draw.sample(range(40), draw.randint(1, 6))) for _ in range(700)]
+    found += [found[0]] * 40  # more equally near ones than neighbours are asked for
+    row, term = np.repeat(np.arange(740), [len(f) for f in found]), np.concatenate(found)
+    idf = np.linspace(1, 5, 40)
+    index = NeighbourIndex(list(range(740)), np.zeros(740), idf, 0.1, 0.1).build(row, term)
+    dense = np.zeros((740, 40))
+    dense[row, term] = idf[term]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    for i in range(60):
+        cosines = dense @ dense[i]
+        least = max(0.2, np.sort(cosines)[-25] - 1e-9)
+        near, similar = index.nearest(np.array(found[i]))
+        assert set(near) == set(np.flatnonzero(cosines >= least))
+        assert np.allclose(similar, np.sort(cosines[near])[::-1])
+    assert len(index.nearest(np.array(found[0]))[0]) >= 41
+
+
+def test_toxicity_takes_text_ids_and_odd_rows(spark):
+    rows = [(f"d{i}", " ".join([*words(i, 40), *(["nasty"] if i % 4 == 0 else [])]), 1.0, "x") for i in range(200)]
+    rows += [(None, "nasty nasty", 1.0, "x"), ("d0", rows[0][1], 2.0, "y"), ("long", "nasty " + "word " * 300_000, 1.0, None)]
+    docs = spark.createDataFrame(rows, "name string, body string, score double, evidence string")
+    labels = spark.createDataFrame([(f"d{i}", int(i % 4 == 0)) for i in range(150)] + [(None, 1), ("d7", None), ("d0", 1)], "name string, toxic int")
+    got = score_toxicity(docs, labels, "name", "body").collect()
+    assert len(got) == len(rows)
+    assert len({r.score for r in got if r.name == "d0"}) == 1
+    assert all((r.score >= 0.7) == (int(r.name[1:]) % 4 == 0) for r in got if r.name and r.name != "long")
+    assert score_toxicity(docs.limit(0), labels, "name", "body").count() == 0
 
 
 def test_toxicity_finds_unseen_texts(spark):
