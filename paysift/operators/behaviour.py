@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paysift.config import UNKNOWN_DEVICE, UNKNOWN_IP
+from paysift.operators.groups import connected
 from paysift.operators.history import first_by
+from paysift.session import materialize
 
 HOUR_US = 3_600_000_000
 _SPAN_US = 6 * HOUR_US  # an account's rows are cut into such spans of event time
@@ -31,8 +33,8 @@ def user_velocity(history: DataFrame) -> DataFrame:
                     F.round(F.aggregate("earlier", F.lit(0.0), lambda total, x: total + x["amount_usd"]), 2).alias("amount_last_hour")))
 
 
-def device_sharing(*payments: DataFrame) -> DataFrame:
-    """One row per device or address and UTC day with LEAST_ACCOUNTS or more paying accounts.
+def _uses(*payments: DataFrame) -> DataFrame:
+    """Rows (kind, identity, day, user_id, n, amount): each account's use of a device or address on a UTC day.
 
     Sums are per account first, so a gateway that serves a large share of all
     payments meets in one task only as one row per account.
@@ -42,8 +44,30 @@ def device_sharing(*payments: DataFrame) -> DataFrame:
         first = first_by(table.select("tx_id", "seq", "event_time", "user_id", "amount_usd", "device_id", "ip"), "tx_id", F.col("seq"))
         used = first if used is None else used.unionByName(first)
     names = F.array(F.struct(F.lit("device").alias("kind"), F.col("device_id").alias("identity")), F.struct(F.lit("ip").alias("kind"), F.col("ip").alias("identity")))
-    uses = (used.select("user_id", F.to_date("event_time").alias("day"), F.coalesce("amount_usd", F.lit(0.0)).alias("amount"), F.inline(names))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(24 * HOUR_US)).cast("int"))
+    uses = (used.select("user_id", day.alias("day"), F.coalesce("amount_usd", F.lit(0.0)).alias("amount"), F.inline(names))
             .where(F.col("identity").isNotNull() & ~F.col("identity").isin("", UNKNOWN_DEVICE, UNKNOWN_IP)))
-    return (uses.groupBy("kind", "identity", "day", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
-            .groupBy("kind", "identity", "day").agg(F.count(F.lit(1)).alias("accounts"), F.sum("n").alias("payment_count"), F.round(F.sum("amount"), 2).alias("amount_usd"))
+    return uses.groupBy("kind", "identity", "day", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+
+
+def device_sharing(*payments: DataFrame) -> DataFrame:
+    """One row per device or address and UTC day with LEAST_ACCOUNTS or more paying accounts."""
+    return (_uses(*payments).groupBy("kind", "identity", "day")
+            .agg(F.count(F.lit(1)).alias("accounts"), F.sum("n").alias("payment_count"), F.round(F.sum("amount"), 2).alias("amount_usd"))
             .where(F.col("accounts") >= LEAST_ACCOUNTS))
+
+
+def mule_rings(*payments: DataFrame) -> DataFrame:
+    """Accounts connected through shared devices: user_id, ring_id, accounts, devices.
+
+    Each account that used a shared device is linked to the least of them
+    that day, which connects the same accounts as linking all of them.
+    """
+    uses = materialize(_uses(*payments).where("kind = 'device'").select("identity", "day", "user_id"), "device-uses")
+    shared = uses.groupBy("identity", "day").agg(F.count(F.lit(1)).alias("accounts"), F.min("user_id").alias("least")).where(F.col("accounts") >= LEAST_ACCOUNTS)
+    linked = materialize(uses.join(shared, ["identity", "day"]).select("identity", "user_id", "least"), "device-links")
+    rings = connected(linked.select("user_id", "least"))
+    devices = (linked.join(rings, F.col("user_id") == F.col("node")).select("group", "identity").distinct()
+               .groupBy("group").agg(F.count(F.lit(1)).alias("devices")))
+    sizes = rings.groupBy("group").agg(F.count(F.lit(1)).alias("accounts")).join(devices, "group")
+    return rings.join(sizes, "group").select(F.col("node").alias("user_id"), F.col("group").alias("ring_id"), "accounts", "devices")

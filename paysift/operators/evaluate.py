@@ -49,14 +49,14 @@ def eval_pairs(decisions: DataFrame, payments: DataFrame, run_id: int | None = N
                 *keep))
 
 
-def score_histogram(pairs: DataFrame) -> DataFrame:
-    """Pairs and summed amounts per (risk_score, label): one pass over the pairs.
+def score_histogram(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs and summed amounts per (risk_score, label) and ``by``: one pass over the pairs.
 
     Scores lie in 0..100 and labels are few, so the result has at most a
     few hundred rows whatever the number of pairs; thresholds are evaluated
     on it instead of on the pairs.
     """
-    return pairs.groupBy("risk_score", "y_true").agg(
+    return pairs.groupBy(*by, "risk_score", "y_true").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount"))
 
 
@@ -64,18 +64,29 @@ def _count_where(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
 
 
-def sweep(pairs: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
-    """Metrics at every threshold from one pass over the pairs. No pairs, no rows."""
-    hist = score_histogram(pairs).withColumn(
+def sweep(pairs: DataFrame, thresholds=SWEEP_THRESHOLDS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Metrics at every threshold, for each value of ``by``, from one pass over the pairs. No pairs, no rows."""
+    return sweep_histogram(score_histogram(pairs, by), thresholds, by)
+
+
+def sweep_histogram(histogram: DataFrame, thresholds=SWEEP_THRESHOLDS, by: tuple[str, ...] = ()) -> DataFrame:
+    """As ``sweep``, from a score histogram."""
+    hist = histogram.withColumn(
         "threshold", F.explode(F.array(*[F.lit(t) for t in thresholds])))
     flag = F.col("risk_score") >= F.col("threshold")
     pos, neg = F.col("y_true") == F.lit(1), F.col("y_true") == F.lit(0)
-    cells = hist.groupBy("threshold").agg(
+    cells = hist.groupBy(*by, "threshold").agg(
         F.sum("_n").alias("_pairs"),
         _count_where(pos & flag).alias("TP"), _count_where(neg & flag).alias("FP"),
         _count_where(neg & ~flag).alias("TN"), _count_where(pos & ~flag).alias("FN"),
         F.coalesce(F.sum(F.when(pos & ~flag, F.col("_amount"))), F.lit(0.0)).alias("_loss"))
-    return cells.select(F.col("threshold").cast("int"), *metric_columns())
+    return cells.select(*by, F.col("threshold").cast("int"), *metric_columns())
+
+
+def sweep_by_run(decisions: DataFrame, payments: DataFrame) -> DataFrame:
+    """The sweep of every logged run at once, over its pairs labelled 0 or 1."""
+    pairs = eval_pairs(decisions, payments, keep=("run_id",)).where(F.col("y_true").isin(0, 1))
+    return sweep(pairs, by=("run_id",))
 
 
 def best_threshold(sweep_rows: DataFrame) -> DataFrame:

@@ -217,19 +217,42 @@ def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame,
     return carry, marker_rows
 
 
-def user_history(hist: History) -> DataFrame:
+@dataclass(frozen=True)
+class CarriedState:
+    """What rows that continue a stored history need from it.
+
+    ``users`` has one row per user with the carry columns of a segment border,
+    ``identities`` the (user, device) and (user, address) pairs already seen
+    among those of the new rows, and ``countries`` the totals so far.
+    """
+
+    users: DataFrame
+    identities: DataFrame
+    countries: DataFrame
+
+
+def user_history(hist: History, carried: CarriedState | None = None, recent: bool = False) -> DataFrame:
     """H plus the user-ordered state read before each row.
 
+    With ``carried``, the rows continue a stored history instead of starting
+    one. ``recent`` adds recent_amounts, the last amounts before each row.
+
     Adds prev_lat, prev_lon, prev_time, prev_country (a first row takes its
     own values), amount_level (unrounded level before the row; the row's own
     amount for a first row), is_new_device, is_new_ip, device_switch_count,
     ip_switch_count.
     """
     W = hist.scale.level_window
-    rows, hot = _segmented(hist)
+    if carried is None:
+        rows, hot = _segmented(hist)
+    else:
+        rows, hot = hist.rows.withColumn("_seg", F.lit(0).cast("long")), None
     base = rows.withColumn("_kind", F.lit("row"))
     carry = None
-    if hot is not None:
+    if carried is not None:
+        carry = carried.users
+        base = base.unionByName(carried.identities, allowMissingColumns=True)
+    elif hot is not None:
         carry, marker_rows = _hot_carry(rows, hot, W)
         base = base.unionByName(marker_rows, allowMissingColumns=True)
 
@@ -261,7 +284,7 @@ def user_history(hist: History) -> DataFrame:
         F.sum("is_new_ip").over(before).alias("_ip_before"),
     )
     if carry is not None:
-        hist_cols = hist_cols.join(carry, ["user_id", "_seg"], "left").withColumn(
+        hist_cols = hist_cols.join(carry, keys, "left").withColumn(
             "_recent", F.when(F.col("carry_amounts").isNull() | (F.size("_recent") == W), F.col("_recent"))
             .otherwise(_last(F.concat("carry_amounts", "_recent"), W)))
     else:
@@ -291,6 +314,7 @@ def user_history(hist: History) -> DataFrame:
     return hist_cols.select(
         *out_cols,
         "_seg",
+        *([F.col("_recent").alias("recent_amounts")] if recent else []),
         prev["lat"].alias("prev_lat"),
         prev["lon"].alias("prev_lon"),
         prev["event_time"].alias("prev_time"),
@@ -328,9 +352,19 @@ def with_user_features(uh: DataFrame) -> DataFrame:
             .drop("_dist", "_speed"))
 
 
-def with_country_features(df: DataFrame, hist: History) -> DataFrame:
+def country_totals(rows: DataFrame) -> DataFrame:
+    """Rows (country, cents, rows, nans): exact totals per country."""
+    return rows.groupBy("country").agg(
+        F.coalesce(F.sum(cents(F.col("amount_usd"))), F.lit(0)).alias("cents"),
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.isnan("amount_usd")).alias("nans"))
+
+
+def with_country_features(df: DataFrame, hist: History, before: DataFrame | None = None) -> DataFrame:
     """country_avg_amount and user_country_ratio from all earlier rows of the country.
 
+    ``before`` has the totals (see ``country_totals``) of rows that came
+    before all of these.
+
     Rows are grouped by (country, arrival bucket); totals of earlier buckets
     come from a small prefix table, the rest from a window inside the group.
     Totals are integer cents, so the split does not change any result. A
@@ -370,10 +404,14 @@ def with_country_features(df: DataFrame, hist: History) -> DataFrame:
     else:
         d = d.withColumns({"_off_sum": F.lit(None).cast("long"), "_off_cnt": F.lit(None).cast("long"),
                            "_off_nan": F.lit(None).cast("long")})
-    total = F.coalesce(F.col("_off_sum"), F.lit(0)) + F.coalesce(F.col("_in_sum"), F.lit(0))
-    cnt = F.coalesce(F.col("_off_cnt"), F.lit(0)) + F.coalesce(F.col("_in_cnt"), F.lit(0))
-    nan = (F.coalesce(F.col("_off_nan"), F.lit(0)) + F.coalesce(F.col("_in_nan"), F.lit(0))) > 0
+    if before is not None:
+        d = d.join(before.select(F.coalesce(F.col("country"), F.lit("")).alias("_ck"), F.col("country").isNull().alias("_cn"),
+                                 F.col("cents").alias("_old_sum"), F.col("rows").alias("_old_cnt"), F.col("nans").alias("_old_nan")),
+                   ["_ck", "_cn"], "left")
+    old = ["_old"] if before is not None else []
+    so_far = lambda name: sum((F.coalesce(F.col(f"{part}_{name}"), F.lit(0)) for part in ["_off", "_in", *old]), F.lit(0))
+    total, cnt, nan = so_far("sum"), so_far("cnt"), so_far("nan") > 0
     feats = country_mean_features(F.col("amount_usd"), total, cnt, nan)
     return (d.withColumns(feats)
             .drop("_ck", "_cn", "_cb", "_cents", "_isnan", "_in_sum", "_in_cnt", "_in_nan",
-                  "_off_sum", "_off_cnt", "_off_nan"))
+                  "_off_sum", "_off_cnt", "_off_nan", "_old_sum", "_old_cnt", "_old_nan"))

@@ -11,11 +11,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.config import DecisionConfig, LIVE_DECISION
 from paysift.functions import scoring
+from paysift.session import materialize
 
 MODEL_INPUTS = {
     "log_amount": lambda: F.log1p(F.greatest(F.col("amount_usd"), F.lit(0.0))),
@@ -86,3 +87,44 @@ def hybrid_score(scored_rules: DataFrame, probabilities: DataFrame, rule_weight:
                     + F.lit(1.0 - rule_weight) * F.lit(100.0) * F.col("fraud_probability")).cast("int")
     return joined.withColumn("hybrid_score", blend).withColumn(
         "verdict", scoring.verdict(F.col("hybrid_score"), decision))
+
+
+def _share(part, whole):
+    return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
+
+
+def ranking_quality(scored: DataFrame, ranges: int = 1000) -> DataFrame:
+    """One row with auc: the share of (positive, negative) pairs in which the positive has the higher probability, ties counting half.
+
+    ``scored`` has a label, 1.0 or 0.0, and a probability. Negatives below
+    each value are counted within ranges of probability and between them, so
+    no task sorts all rows. Without pairs auc is null.
+    """
+    values = scored.groupBy("probability").agg(F.sum("label").alias("p"), F.sum(1 - F.col("label")).alias("n"))
+    values = values.withColumn("range", F.floor(F.col("probability") * ranges))
+    below = Window.partitionBy("range").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    inside = values.withColumn("below", F.coalesce(F.sum("n").over(below), F.lit(0.0)))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    won = (inside.groupBy("range").agg(F.sum(F.col("p") * (F.col("below") + F.col("n") / 2)).alias("won"), F.sum("p").alias("p"), F.sum("n").alias("n"))
+           .withColumn("won", F.col("won") + F.col("p") * F.coalesce(F.sum("n").over(earlier), F.lit(0.0))))
+    return won.agg(F.try_divide(F.sum("won"), F.sum("p") * F.sum("n")).alias("auc"))
+
+
+def evaluate_model(enriched: DataFrame, cutoff: float = 0.6) -> DataFrame:
+    """Quality of the classifier on payments it wasn't trained on, a fifth of them by the MD5 of tx_id."""
+    number = F.conv(F.substring(F.md5(F.col("tx_id").cast("binary")), 1, 8), 16, 10).cast("long")
+    data = materialize(model_frame(enriched).withColumn("held_out", number % 5 == 0).select("held_out", "label", *MODEL_INPUTS), "model-frame")
+    train, test = data.where("NOT held_out"), data.where("held_out")
+    rows = train.count()
+    if rows:
+        scored = _classifier().fit(train).transform(test).select("label", vector_to_array("probability")[1].alias("probability"))
+    else:
+        scored = test.select("label", F.lit(0.0).alias("probability"))
+    scored = materialize(scored, "model-scores")
+    flagged, fraud = F.col("probability") >= cutoff, F.col("label") == 1
+    cells = scored.agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(fraud).alias("test_frauds"), F.count_if(fraud & flagged).alias("TP"),
+        F.count_if(~fraud & flagged).alias("FP"), F.count_if(~fraud & ~flagged).alias("TN"), F.count_if(fraud & ~flagged).alias("FN"))
+    return cells.select(F.lit(rows).cast("long").alias("train_rows"), "test_rows", "test_frauds", ranking_quality(scored).scalar().alias("auc"),
+                        "TP", "FP", "TN", "FN", _share(F.col("TP"), F.col("TP") + F.col("FP")).alias("precision"),
+                        _share(F.col("TP"), F.col("TP") + F.col("FN")).alias("recall"))

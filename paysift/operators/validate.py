@@ -57,3 +57,17 @@ def validation_report(table: DataFrame, contract: DataFrame, contract_name: str,
         (F.size("_m") == 0).alias("validation_status"),
         record_count.alias("record_count"),
         F.transform("_m", lambda s: s["column_name"]).alias("missing_columns"))
+
+
+def column_report(table: DataFrame, contract: DataFrame, contract_name: str, nulls: dict[str, int], rows: int) -> DataFrame:
+    """One row per declared column: present, null_count and the table's row count and status.
+
+    ``nulls`` and ``rows`` were counted when the table was written; only its
+    schema is looked at here.
+    """
+    declared = (contract.where(F.col("contract_name") == contract_name)
+                .groupBy("column_name").agg(F.min("position").cast("int").alias("position")))
+    counts = table.sparkSession.createDataFrame([(c, int(nulls.get(c, 0))) for c in table.columns], "column_name string, null_count long")
+    found = declared.join(counts, "column_name", "left").withColumn("present", F.col("null_count").isNotNull())
+    complete = found.select(F.coalesce(F.bool_and("present"), F.lit(True))).scalar()
+    return found.select("column_name", "position", "present", "null_count", F.lit(rows).cast("long").alias("record_count"), complete.alias("validation_status"))

@@ -16,6 +16,7 @@ from paysift.config import (
 )
 from paysift.functions.cleaning import clean_transactions
 from paysift.operators import behaviour as B
+from paysift.operators import cases as K
 from paysift.operators import enrich as E
 from paysift.operators import evaluate as V
 from paysift.operators import rules as R
@@ -277,8 +278,52 @@ def device_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.device_sharing(tables.payments(spark, data_dir), tables.read_table(spark, data_dir, "wallet_payments"))
 
 
+def mule_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of accounts that shared devices connect, over both payment tables."""
+    return B.mule_rings(tables.payments(spark, data_dir), tables.read_table(spark, data_dir, "wallet_payments"))
+
+
+# -------------------------------------------------------- cases and decisions
+
+# Finer than needed at most sizes, so that the cuts and what they carry over can be looked at.
+REPORTED_SEGMENTS = DEFAULT_SCALE.with_(hot_user_rows=1_000, segment_rows=500)
+
+
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's blocked and challenged payments, grouped into cases for review."""
+    return K.alert_cases(E.score(_enriched(spark, data_dir)))
+
+
+def cost_based_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments flagged because the loss expected from them exceeds the cost of a review."""
+    return K.cost_based_verdicts(E.score(_enriched(spark, data_dir)), _pairs(spark, data_dir))
+
+
+def user_history_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accounts' histories are cut for parallel work, with the state carried over."""
+    return K.user_history_segments(_history(spark, data_dir, REPORTED_SEGMENTS))
+
+
+def threshold_sweep_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold sweep of every logged run."""
+    return V.sweep_by_run(tables.decision_log(spark, data_dir), tables.payments(spark, data_dir))
+
+
+def tuned_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored payments scored with the thresholds tuned on the evaluated run."""
+    out = scratch_dir(spark, "tuned")
+    return jobs.tuned_scoring_job(spark, data_dir, out, f"{out}/decision", EVALUATED_RUN)
+
+
 # ------------------------------------------------------- drift and models
 
+def fraud_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the fraud classifier on payments it was not trained on."""
+    from paysift.operators.model import evaluate_model
+    return evaluate_model(_enriched(spark, data_dir))
+
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from paysift.operators.drift import score_drift as drift
     return drift(tables.decision_log(spark, data_dir))

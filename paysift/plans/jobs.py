@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.config import (
-    BASELINE_RULES, LIVE_DECISION, MAX_RECORDS_TO_KEEP, SWEEP_THRESHOLDS, DecisionConfig, RuleSet,
+    BASELINE_RULES, LIVE_DECISION, MAX_RECORDS_TO_KEEP, STRICT_DECISION, SWEEP_THRESHOLDS, DecisionConfig, RuleSet,
 )
 from paysift.operators import enrich as E
 from paysift.operators import evaluate as V
@@ -134,11 +134,13 @@ def window_sync_job(wh: Warehouse, table: str, landed: DataFrame, landing_id: st
 def publish_snapshot(wh: Warehouse, table: str, snapshot_path: str) -> DataFrame:
     """Copy the latest version to the training snapshot; report status and row count.
 
-    With no committed version nothing is written and the status is false.
+    With no committed version the snapshot is an empty table and the status is false.
     """
     latest = wh.read(table)
     spark = wh.spark
     if latest is None:
+        empty = spark.createDataFrame([], tables.PAYMENT_SCHEMA).withColumn("origin", F.lit(None).cast("string"))
+        empty.write.mode("overwrite").parquet(snapshot_path)
         return spark.createDataFrame([(False, 0)], "sync_status boolean, record_count bigint")
     latest.write.mode("overwrite").parquet(snapshot_path)
     rows = spark.read.parquet(snapshot_path).count()
@@ -158,21 +160,40 @@ def scoring_job(spark: SparkSession, data_dir: str, out_root: str, experiment_na
     if tuned is not None:
         row = tuned.first()
         decision = DecisionConfig(int(row["high_risk_threshold"]), int(row["medium_risk_threshold"]))
-    experiment = experiment_name.replace(" ", "_")
-    version = rules.rule_version.replace(".", "_")
-    history = f"{out_root.rstrip('/')}/history"
-    past = read_or_none(lambda: spark.read.parquet(history))
+    scored = E.score(E.enrich(E.history_of_payments(tables.payments(spark, data_dir))), rules, decision)
+    return write_scores(scored.select("tx_id", "risk_score", "verdict"), out_root, experiment_name, rules.rule_version)
+
+
+def write_scores(scores: DataFrame, out_root: str, experiment_name: str, rule_version: str) -> dict:
+    """Write a scoring run: its history copy under the next free run number, and from that the latest scores."""
+    spark, out = scores.sparkSession, out_root.rstrip("/")
+    experiment, version = experiment_name.replace(" ", "_"), rule_version.replace(".", "_")
+    past = read_or_none(lambda: spark.read.parquet(f"{out}/history"))
     last = 0
     if past is not None:
         last = (past.filter((F.col("experiment") == experiment) & (F.col("rule_version") == version))
                 .select(F.max("run_number")).first()[0]) or 0
-    run_number = last + 1
-    scored = E.score(E.enrich(E.history_of_payments(tables.payments(spark, data_dir))), rules, decision)
-    out = materialize(scored.select("tx_id", "risk_score", "verdict"))
-    out.write.mode("overwrite").parquet(
-        f"{history}/experiment={experiment}/rule_version={version}/run_number={run_number}")
-    out.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/latest")
-    return {"experiment": experiment, "rule_version": version, "run_number": run_number}
+    run = f"{out}/history/experiment={experiment}/rule_version={version}/run_number={last + 1}"
+    scores.write.mode("overwrite").parquet(run)
+    spark.read.schema(scores.schema).parquet(run).write.mode("overwrite").parquet(f"{out}/latest")
+    return {"experiment": experiment, "rule_version": version, "run_number": last + 1}
+
+
+def tuned_scoring_job(spark: SparkSession, data_dir: str, out_root: str, config_root: str, run_id: int) -> DataFrame:
+    """Tune the thresholds on a logged run, write them to the decision config, and score all payments as it says.
+
+    A run that gives no pair leaves the config alone; the strict preset then
+    applies, unless the config holds a pair already. Returns the latest
+    scores with the pair used.
+    """
+    threshold_tune_job(spark, data_dir, out_root, config_root, run_id)
+    scoring_job(spark, data_dir, out_root, "Tuned Thresholds", decision=STRICT_DECISION, config_root=config_root)
+    config = read_decision_config(spark, config_root)
+    row = config.first() if config is not None else None
+    high, medium = (row["high_risk_threshold"], row["medium_risk_threshold"]) if row else (
+        STRICT_DECISION.high_risk_threshold, STRICT_DECISION.medium_risk_threshold)
+    return spark.read.parquet(f"{out_root.rstrip('/')}/latest").withColumns({
+        "high_risk_threshold": F.lit(int(high)), "medium_risk_threshold": F.lit(int(medium))})
 
 
 # ------------------------------------------------------------------ reports
@@ -204,17 +225,22 @@ def threshold_tune_job(spark: SparkSession, data_dir: str, out_root: str, config
         return None
     high = int(best["threshold"])
     medium = int(high * 0.7)
+    merge_decision_config(spark, config_root, DecisionConfig(high, medium))
+    return spark.createDataFrame([(high, medium, float(best["total_cost_usd"]))],
+                                 "high_risk_threshold int, medium_risk_threshold int, total_cost_usd double")
+
+
+def merge_decision_config(spark: SparkSession, config_root: str, decision: DecisionConfig) -> None:
+    """Write the pair as a new version of the decision config; every other key is kept."""
     cfg = read_decision_config(spark, config_root)
     if cfg is None:
         base, version = spark.createDataFrame([(0,)], "_placeholder int"), 1
     else:
         base, version = cfg, int(cfg.select(F.max("version")).first()[0]) + 1
-    # The pair replaces its two keys; every other key of the config is kept.
-    merged = (base.withColumns({"high_risk_threshold": F.lit(high), "medium_risk_threshold": F.lit(medium)})
+    merged = (base.withColumns({"high_risk_threshold": F.lit(decision.high_risk_threshold),
+                                "medium_risk_threshold": F.lit(decision.medium_risk_threshold)})
               .drop("_placeholder", "version"))
     merged.coalesce(1).write.mode("overwrite").json(f"{config_root.rstrip('/')}/version={version}")
-    return spark.createDataFrame([(high, medium, float(best["total_cost_usd"]))],
-                                 "high_risk_threshold int, medium_risk_threshold int, total_cost_usd double")
 
 
 def read_decision_config(spark: SparkSession, config_root: str) -> DataFrame | None:
