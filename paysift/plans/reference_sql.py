@@ -346,7 +346,70 @@ SELECT w.experiment, w.version, CAST(coalesce(d.last, 0) + 1 AS INTEGER) AS next
 FROM wanted w LEFT JOIN done d ON w.experiment = d.experiment AND w.version = d.version"""
 
 # Name of each job -> its reference statement.
+_CODES = """list_filter([CASE WHEN geo_speed > 1050 THEN 'IMPOSSIBLE_TRAVEL' END, CASE WHEN amount_ratio > 3 THEN 'AMOUNT_SPIKE' END,
+       CASE WHEN is_new_device = 1 THEN 'NEW_DEVICE' END], lambda x: x IS NOT NULL)"""
+
+ALERT_CASES_SQL = f"""WITH {SCORED_CTE},
+alerts AS (SELECT user_id, seq, event_time, amount_usd, risk_score, {_CODES} AS codes FROM s WHERE risk_score >= 31),
+begun AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER w <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS starts
+          FROM alerts WINDOW w AS (PARTITION BY user_id ORDER BY event_time, seq)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time, seq) AS case_number FROM begun)
+SELECT user_id, min(event_time) AS case_start, max(event_time) AS case_end, count(*) AS alerts,
+       count(*) FILTER (WHERE risk_score >= 60) AS blocked, round(sum(amount_usd), 2) AS amount_usd,
+       list_sort(list_distinct(flatten(list(codes)))) AS reason_codes
+FROM numbered GROUP BY user_id, case_number"""
+
+COST_BASED_VERDICTS_SQL = f"""WITH {SCORED_CTE}, {PAIRS_CTE},
+labelled AS (SELECT * FROM pairs WHERE run_id = 2002 AND y_true IN (0, 1)),
+shares AS (SELECT risk_score, avg(y_true) AS share FROM labelled GROUP BY risk_score),
+losses AS (SELECT s.tx_id, CAST(s.risk_score AS INTEGER) AS risk_score,
+                  coalesce(share, (SELECT avg(y_true) FROM labelled), 0.0) AS fraud_share, amount_usd
+           FROM s LEFT JOIN shares ON s.risk_score = shares.risk_score)
+SELECT tx_id, risk_score, fraud_share, round(fraud_share * amount_usd, 6) AS expected_loss_usd,
+       NOT isnan(amount_usd) AND round(fraud_share * amount_usd, 6) > 2.0 AS flagged
+FROM losses"""
+
+THRESHOLD_SWEEP_BY_RUN_SQL = f"""WITH {PAIRS_CTE},
+thresholds AS (SELECT unnest(range(30, 91, 5)) AS t),
+cells AS (
+    SELECT run_id, t, count(*) AS n,
+           count(*) FILTER (WHERE y_true = 1 AND risk_score >= t) AS TP, count(*) FILTER (WHERE y_true = 0 AND risk_score >= t) AS FP,
+           count(*) FILTER (WHERE y_true = 0 AND risk_score < t) AS TN, count(*) FILTER (WHERE y_true = 1 AND risk_score < t) AS FN,
+           coalesce(sum(amount) FILTER (WHERE y_true = 1 AND risk_score < t), 0.0) AS loss
+    FROM pairs, thresholds WHERE y_true IN (0, 1) GROUP BY run_id, t)
+SELECT run_id, {_metrics_select("t")} FROM cells"""
+
+TUNED_SCORING_SQL = f"""WITH {SCORED_CTE}, {SWEEP_CTE},
+best AS (SELECT threshold FROM sweep ORDER BY total_cost_usd, threshold LIMIT 1),
+pair AS (SELECT coalesce(max(threshold), 80) AS high, coalesce(max(CAST(trunc(threshold * 0.7::DOUBLE) AS INTEGER)), 50) AS medium FROM best)
+SELECT tx_id, CAST(risk_score AS INTEGER) AS risk_score,
+       CASE WHEN risk_score >= high THEN 'BLOCK' WHEN risk_score >= medium THEN 'CHALLENGE_OTP' ELSE 'ALLOW' END AS verdict,
+       high AS high_risk_threshold, medium AS medium_risk_threshold
+FROM s, pair"""
+
+_USES_CTE = """
+uses AS (
+    SELECT DISTINCT device_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, user_id
+    FROM (SELECT tx_id, user_id, device_id, event_time, row_number() OVER (PARTITION BY tx_id ORDER BY seq) AS rn FROM payments
+          UNION ALL
+          SELECT tx_id, user_id, device_id, event_time, row_number() OVER (PARTITION BY tx_id ORDER BY seq) FROM wallet_payments)
+    WHERE rn = 1 AND device_id NOT IN ('', 'unknown_device')),
+shared AS (SELECT * FROM uses WHERE (device_id, day) IN (SELECT (device_id, day) FROM uses GROUP BY device_id, day HAVING count(*) >= 3)),
+links AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM shared a JOIN shared b ON a.device_id = b.device_id AND a.day = b.day)"""
+
+MULE_RINGS_SQL = f"""WITH RECURSIVE {_USES_CTE},
+reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+rings AS (SELECT a AS user_id, min(b) AS ring_id FROM reach GROUP BY a)
+SELECT user_id, ring_id, count(*) OVER (PARTITION BY ring_id) AS accounts,
+       (SELECT count(DISTINCT device_id) FROM shared JOIN rings r ON shared.user_id = r.user_id WHERE r.ring_id = rings.ring_id) AS devices
+FROM rings"""
+
 REFERENCE_SQL = {
+    "alert_cases": ALERT_CASES_SQL,
+    "cost_based_verdicts": COST_BASED_VERDICTS_SQL,
+    "threshold_sweep_by_run": THRESHOLD_SWEEP_BY_RUN_SQL,
+    "tuned_scoring": TUNED_SCORING_SQL,
+    "mule_rings": MULE_RINGS_SQL,
     "clean_payments": CLEAN_PAYMENTS_SQL,
     "prev_event": PREV_EVENT_SQL,
     "amount_features": AMOUNT_FEATURES_SQL,

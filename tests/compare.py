@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("payments", "tx_stream", "decision_log", "scoring_runs", "rule_sets", "column_contract")
+TABLES = ("payments", "tx_stream", "decision_log", "scoring_runs", "rule_sets", "column_contract", "wallet_payments")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
