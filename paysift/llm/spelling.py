@@ -123,7 +123,8 @@ def near_words(words: DataFrame) -> DataFrame:
     cut = lambda start, length: F.substring("word", start, length)
     behind = _places(cut(F.lit(1), F.col("at") + 2), cut(F.col("at") + 3, F.length("word")), "behind")
     before = _places(cut(F.col("at") + 1, F.length("word")), cut(F.lit(1), F.col("at")), "before")
-    placed = materialize(_grams(words, rank).select("word", "n", "pivot", F.explode(F.array_compact(F.array(*behind, *before))).alias("place")), "grams")
+    grams = materialize(_grams(words, rank), "grams")
+    placed = grams.select("word", "n", "pivot", F.explode(F.array_compact(F.array(*behind, *before))).alias("place"))
     pivots = placed.where("pivot").select("place", F.col("word").alias("p"), F.col("n").alias("n_p"))
     others = placed.select("place", F.col("word").alias("o"), F.col("n").alias("n_o"))
     close = (F.abs(F.length("p") - F.length("o")) <= 1) & (F.col("p") != F.col("o"))
