@@ -57,15 +57,20 @@ def device_sharing(*payments: DataFrame) -> DataFrame:
             .where(F.col("accounts") >= LEAST_ACCOUNTS))
 
 
+def shared_devices(*payments: DataFrame) -> DataFrame:
+    """Rows (identity, day, user_id, least) of devices with LEAST_ACCOUNTS or more accounts that day, and the least of them; stored."""
+    uses = materialize(_uses(*payments).where("kind = 'device'").select("identity", "day", "user_id"), "device-uses")
+    shared = uses.groupBy("identity", "day").agg(F.count(F.lit(1)).alias("accounts"), F.min("user_id").alias("least")).where(F.col("accounts") >= LEAST_ACCOUNTS)
+    return materialize(uses.join(shared, ["identity", "day"]).select("identity", "day", "user_id", "least"), "device-links")
+
+
 def mule_rings(*payments: DataFrame) -> DataFrame:
     """Accounts connected through shared devices: user_id, ring_id, accounts, devices.
 
     Each account that used a shared device is linked to the least of them
     that day, which connects the same accounts as linking all of them.
     """
-    uses = materialize(_uses(*payments).where("kind = 'device'").select("identity", "day", "user_id"), "device-uses")
-    shared = uses.groupBy("identity", "day").agg(F.count(F.lit(1)).alias("accounts"), F.min("user_id").alias("least")).where(F.col("accounts") >= LEAST_ACCOUNTS)
-    linked = materialize(uses.join(shared, ["identity", "day"]).select("identity", "user_id", "least"), "device-links")
+    linked = shared_devices(*payments)
     rings = connected(linked.select("user_id", "least"))
     devices = (linked.join(rings, F.col("user_id") == F.col("node")).select("group", "identity").distinct()
                .groupBy("group").agg(F.count(F.lit(1)).alias("devices")))

@@ -19,6 +19,7 @@ from paysift.operators import behaviour as B
 from paysift.operators import cases as K
 from paysift.operators import enrich as E
 from paysift.operators import evaluate as V
+from paysift.operators import investigate as I
 from paysift.operators import rules as R
 from paysift.operators import validate as C
 from paysift.operators import warehouse as W
@@ -315,6 +316,26 @@ def tuned_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.tuned_scoring_job(spark, data_dir, out, f"{out}/decision", EVALUATED_RUN)
 
 
+def attack_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each attack on an account took before the rules first blocked one of its payments."""
+    return I.attack_losses(E.score(_enriched(spark, data_dir)), tables.payments(spark, data_dir))
+
+
+def challenger_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one scoring run costs less than another on the payments that both scored."""
+    return I.challenger_test(tables.decision_log(spark, data_dir), tables.payments(spark, data_dir), tables.scoring_runs(spark, data_dir))
+
+
+def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shared devices lie between each account and the nearest one with confirmed fraud."""
+    return I.fraud_proximity(tables.payments(spark, data_dir), tables.read_table(spark, data_dir, "wallet_payments"))
+
+
+def rule_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest rule weights for every pair of rule limits; the best rule set is written as a rule config."""
+    return jobs.rule_tuning_job(spark, data_dir, scratch_dir(spark, "rules"))
+
+
 # ------------------------------------------------------- drift and models
 
 def fraud_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +344,6 @@ def fraud_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_model(_enriched(spark, data_dir))
 
 
-
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from paysift.operators.drift import score_drift as drift
     return drift(tables.decision_log(spark, data_dir))

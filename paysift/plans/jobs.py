@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from paysift.config import (
     BASELINE_RULES, LIVE_DECISION, MAX_RECORDS_TO_KEEP, STRICT_DECISION, SWEEP_THRESHOLDS, DecisionConfig, RuleSet,
 )
+from paysift.config_files import rules_from_mapping
 from paysift.operators import enrich as E
 from paysift.operators import evaluate as V
+from paysift.operators import rule_search
 from paysift.operators import rules as R
 from paysift.operators import validate as C
 from paysift.operators import warehouse as W
@@ -252,6 +254,29 @@ def read_decision_config(spark: SparkSession, config_root: str) -> DataFrame | N
     return cfg.filter(F.col("version") == last)
 
 
+def rule_tuning_job(spark: SparkSession, data_dir: str, rules_path: str) -> DataFrame:
+    """Search limits and weights on the labelled history and write the cheapest rule set as a rule config."""
+    enriched = E.enrich(E.history_of_payments(tables.payments(spark, data_dir)))
+    tuned = materialize(rule_search.tune_rules(enriched), "report")
+    write_rule_config(spark, rules_path, "Tuned Rules", rule_search.cheapest_rules(tuned, f"tuned-{_now():%Y%m%d}"))
+    return tuned
+
+
+def write_rule_config(spark: SparkSession, path: str, experiment_name: str, rules: RuleSet) -> None:
+    """Write a rule set in the layout of the rule files, as JSON on any file system that Spark reaches."""
+    row = spark.range(1).select(
+        F.lit(experiment_name).alias("experiment_name"), F.lit(rules.rule_version).alias("rule_version"),
+        F.struct(F.lit(rules.geo_speed_limit).alias("geo_speed_limit"), F.lit(rules.amount_ratio_limit).alias("amount_ratio_limit")).alias("thresholds"),
+        F.struct(F.lit(rules.w_impossible_travel).alias("impossible_travel"), F.lit(rules.w_new_device).alias("new_device"),
+                 F.lit(rules.w_high_risk_merchant).alias("high_risk_merchant")).alias("weights"))
+    row.coalesce(1).write.mode("overwrite").json(path)
+
+
+def read_rule_config(spark: SparkSession, path: str) -> tuple[str, RuleSet]:
+    """(experiment_name, rules) of a config that ``write_rule_config`` wrote, as ``scoring_job`` takes them."""
+    return rules_from_mapping(spark.read.json(path).first().asDict(recursive=True))
+
+
 def rule_comparison_job(spark: SparkSession, data_dir: str, out_root: str, threshold: int = 60) -> DataFrame:
     """Store the comparison of all rule versions as a run table tagged with limits and weights."""
     rule_sets = R.load_rule_sets(tables.rule_sets(spark, data_dir))

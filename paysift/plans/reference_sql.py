@@ -404,7 +404,75 @@ SELECT user_id, ring_id, count(*) OVER (PARTITION BY ring_id) AS accounts,
        (SELECT count(DISTINCT device_id) FROM shared JOIN rings r ON shared.user_id = r.user_id WHERE r.ring_id = rings.ring_id) AS devices
 FROM rings"""
 
+_LATEST_CTE = """
+latest AS (SELECT tx_id, user_id, is_fraud, fraud_type, CASE WHEN amount_usd IS NULL OR isnan(amount_usd) THEN 0.0 ELSE amount_usd END AS amount
+           FROM payments QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY seq DESC) = 1)"""
+
+ATTACK_LOSSES_SQL = f"""WITH {SCORED_CTE}, {_LATEST_CTE},
+frauds AS (SELECT s.user_id, s.event_time, s.seq, s.risk_score >= 60 AS blocked, latest.amount, latest.fraud_type
+           FROM s JOIN latest ON s.tx_id = latest.tx_id WHERE latest.is_fraud = 1),
+begun AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER w <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS starts
+          FROM frauds WINDOW w AS (PARTITION BY user_id ORDER BY event_time, seq)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time, seq) AS attack FROM begun),
+known AS (SELECT *, min(event_time) FILTER (WHERE blocked) OVER (PARTITION BY user_id, attack) AS first_block FROM numbered)
+SELECT user_id, min(event_time) AS attack_start, max(event_time) AS attack_end,
+       list_sort(list_distinct(list(fraud_type))) AS fraud_types, count(*) AS frauds, round(sum(amount), 2) AS amount_usd,
+       any_value(first_block) AS first_block, count(*) FILTER (WHERE first_block IS NULL OR event_time < first_block) AS passed,
+       round(coalesce(sum(amount) FILTER (WHERE first_block IS NULL OR event_time < first_block), 0.0), 2) AS passed_amount_usd
+FROM known GROUP BY user_id, attack"""
+
+CHALLENGER_TEST_SQL = f"""WITH {_LATEST_CTE},
+newest AS (SELECT d.run_id, d.tx_id, coalesce(risk_score, 0) >= high_risk_threshold AS flagged
+           FROM decision_log d JOIN scoring_runs r ON d.run_id = r.run_id
+           QUALIFY row_number() OVER (PARTITION BY d.run_id, d.tx_id ORDER BY decided_at DESC, coalesce(risk_score, 0) DESC) = 1),
+costs AS (SELECT run_id, n.tx_id, user_id, CASE WHEN is_fraud = 1 AND NOT flagged THEN amount WHEN is_fraud = 0 AND flagged THEN 2.0 ELSE 0.0 END AS cost
+          FROM newest n JOIN latest ON n.tx_id = latest.tx_id WHERE is_fraud IN (0, 1)),
+pairs AS (SELECT a.run_id AS run_a, b.run_id AS run_b, a.user_id, a.cost AS cost_a, b.cost AS cost_b
+          FROM costs a JOIN costs b ON a.tx_id = b.tx_id AND a.run_id < b.run_id),
+means AS (SELECT *, avg(cost_b - cost_a) OVER (PARTITION BY run_a, run_b) AS m FROM pairs),
+accounts AS (SELECT run_a, run_b, any_value(m) AS m, count(*) AS n, sum(cost_a) AS cost_a, sum(cost_b) AS cost_b, sum(cost_b - cost_a - m) AS s
+             FROM means GROUP BY run_a, run_b, user_id),
+tests AS (SELECT run_a, run_b, CAST(sum(n) AS BIGINT) AS payments, count(*) AS accounts, sum(cost_a) AS cost_a, sum(cost_b) AS cost_b,
+                 any_value(m) AS m, CASE WHEN count(*) > 1 THEN sqrt(sum(s * s)) / sum(n) END AS error
+          FROM accounts GROUP BY run_a, run_b)
+SELECT run_a, run_b, payments, accounts, round(cost_a, 2) AS cost_a_usd, round(cost_b, 2) AS cost_b_usd, round(m, 6) AS mean_difference,
+       round(error, 6) AS std_error, coalesce(abs(m) > 1.96 * error, false) AS significant
+FROM tests"""
+
+FRAUD_PROXIMITY_SQL = f"""WITH RECURSIVE {_USES_CTE}, {_LATEST_CTE},
+frauds AS (SELECT DISTINCT user_id FROM latest WHERE is_fraud = 1),
+reach AS (SELECT user_id, 0 AS hops, user_id AS fraud FROM frauds
+          UNION
+          SELECT links.b, hops + 1, fraud FROM reach JOIN links ON reach.user_id = links.a WHERE hops < 12 AND links.b NOT IN (SELECT user_id FROM frauds))
+SELECT user_id, CAST(min(hops) AS INTEGER) AS hops, arg_min(fraud, (hops, fraud)) AS nearest_fraud_account
+FROM reach GROUP BY user_id"""
+
+RULE_TUNING_SQL = f"""WITH {SCORED_CTE},
+history AS (SELECT coalesce(geo_speed, 0) AS speed, coalesce(amount_ratio, 0) AS ratio, is_new_device = 1 AS device, is_fraud,
+                   CASE WHEN isnan(amount_usd) THEN 0.0 ELSE amount_usd END AS amount FROM s WHERE is_fraud IN (0, 1)),
+limits AS (SELECT 100.0::DOUBLE + 50 * i AS geo_speed_limit, 1.0::DOUBLE + 0.5 * j AS amount_ratio_limit FROM range(29) a(i), range(19) b(j)),
+cells AS (SELECT geo_speed_limit, amount_ratio_limit, coalesce(speed > geo_speed_limit AND NOT isnan(speed), false) AS fast,
+                 coalesce(ratio > amount_ratio_limit AND NOT isnan(ratio), false) AS large, coalesce(device, false) AS fresh,
+                 count(*) FILTER (WHERE is_fraud = 1) AS frauds, count(*) FILTER (WHERE is_fraud = 0) AS others,
+                 coalesce(sum(amount) FILTER (WHERE is_fraud = 1), 0.0) AS amount
+          FROM limits LEFT JOIN history ON true GROUP BY ALL),
+weights AS (SELECT 10 * i AS w_impossible_travel, 10 * j AS w_new_device, 10 * k AS w_high_risk_merchant FROM range(11) a(i), range(11) b(j), range(11) c(k)),
+tried AS (SELECT geo_speed_limit, amount_ratio_limit, w_impossible_travel, w_new_device, w_high_risk_merchant,
+                 fast::INT * w_impossible_travel + fresh::INT * w_new_device + large::INT * w_high_risk_merchant >= 60 AS flagged, frauds, others, amount
+          FROM cells, weights),
+costs AS (SELECT geo_speed_limit, amount_ratio_limit, w_impossible_travel, w_new_device, w_high_risk_merchant,
+                 CAST(coalesce(sum(frauds) FILTER (WHERE flagged), 0) AS BIGINT) AS TP, CAST(coalesce(sum(others) FILTER (WHERE flagged), 0) AS BIGINT) AS FP,
+                 round(coalesce(sum(amount) FILTER (WHERE NOT flagged), 0.0) + 2.0 * coalesce(sum(others) FILTER (WHERE flagged), 0), 2) AS total_cost_usd
+          FROM tried GROUP BY ALL),
+best AS (SELECT * FROM costs QUALIFY row_number() OVER (PARTITION BY geo_speed_limit, amount_ratio_limit
+                                                        ORDER BY total_cost_usd, w_impossible_travel, w_new_device, w_high_risk_merchant) = 1)
+SELECT *, row_number() OVER (ORDER BY total_cost_usd, geo_speed_limit, amount_ratio_limit) = 1 AS cheapest FROM best"""
+
 REFERENCE_SQL = {
+    "attack_losses": ATTACK_LOSSES_SQL,
+    "challenger_test": CHALLENGER_TEST_SQL,
+    "fraud_proximity": FRAUD_PROXIMITY_SQL,
+    "rule_tuning": RULE_TUNING_SQL,
     "alert_cases": ALERT_CASES_SQL,
     "cost_based_verdicts": COST_BASED_VERDICTS_SQL,
     "threshold_sweep_by_run": THRESHOLD_SWEEP_BY_RUN_SQL,

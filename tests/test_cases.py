@@ -11,7 +11,10 @@ from paysift.operators import cases as K
 from paysift.operators.enrich import history_of_payments
 from paysift.operators.groups import connected, sessions
 from paysift.operators.model import ranking_quality
-from paysift.plans import batch, nightly
+from paysift.operators.investigate import attack_losses, fraud_proximity
+from paysift.operators.rule_search import cheapest_rules, tune_rules
+from paysift.plans import batch, jobs, nightly
+from paysift.session import scratch_dir
 from paysift.sources import tables
 
 HOUR = 3_600_000_000
@@ -101,3 +104,36 @@ def test_enriched_validation_counts_nulls_of_each_column(spark, odd_dir):
         assert r.record_count == table.count()
         assert r.null_count == (table.where(F.col(r.column_name).isNull()).count() if r.present else None)
     assert len({r.column_name for r in report}) == len(report) > 0
+
+
+def test_distance_to_fraud_along_a_chain(spark):
+    start = dt.datetime(2026, 3, 1, 12)
+    pay = lambda i, user, day, device, fraud=0: (f"t{i}-{day}", 100 * i + day, start + dt.timedelta(days=day), user, 1.0, device, None, fraud)
+    # Each day's device joins three accounts; neighbouring days share one of them.
+    rows = [pay(i, f"u{2 * day + i:03}", day, f"dev-{day}", int(day == i == 0)) for day in range(20) for i in range(3)]
+    rows += [pay(9, "far", 0, "own"), pay(8, "alone", 1, "own", 1), pay(8, "alone", 1, "own", 1)]
+    table = spark.createDataFrame(rows, "tx_id string, seq long, event_time timestamp, user_id string, amount_usd double, device_id string, ip string, is_fraud int")
+    got = {r.user_id: (r.hops, r.nearest_fraud_account) for r in fraud_proximity(table, table.drop("is_fraud").limit(0)).collect()}
+    assert got == {f"u{n:03}": ((n + 1) // 2, "u000") for n in range(41)} | {"alone": (0, "alone")}
+    assert fraud_proximity(table.limit(0)).count() == 0
+
+
+def test_attacks_do_not_depend_on_the_cuts(spark, sf0001):
+    scored, payments = batch.E.score(batch.tx_enriched(spark, sf0001)), tables.payments(spark, sf0001)
+    whole, cut = (sorted(map(str, attack_losses(scored, payments, span).collect())) for span in (10**15, 3 * HOUR))
+    assert whole == cut and whole
+
+
+def test_tuned_rules_reach_the_scorer(spark, sf0001):
+    path = scratch_dir(spark, "rules")
+    tuned = jobs.rule_tuning_job(spark, sf0001, path)
+    experiment, rules = jobs.read_rule_config(spark, path)
+    assert rules == cheapest_rules(tuned, rules.rule_version)
+    out = scratch_dir(spark, "scores")
+    jobs.scoring_job(spark, sf0001, out, experiment, rules=rules)
+    blocked = spark.read.parquet(f"{out}/latest").where("risk_score >= 60").count()
+    best = tuned.where("cheapest").first()
+    assert blocked == best.TP + best.FP
+    empty = tune_rules(batch.tx_enriched(spark, sf0001).limit(0)).collect()
+    assert len(empty) == 29 * 19 and sum(r.cheapest for r in empty) == 1
+    assert {tuple(r)[2:8] for r in empty} == {(0, 0, 0, 0, 0, 0.0)}
