@@ -23,16 +23,29 @@ def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_toxic(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
 
 
+# Documents are told apart by id and text, as ids may be missing or repeated. Never null.
+_ROW = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+
+
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows that repeat both id and text one stays. Documents without an id
+    are near-duplicates of nothing but such repeats.
+    """
     groups = near_duplicates(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = materialize(docs.groupBy(_ROW.alias("_repeated")).count().where("count > 1").select("_repeated"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, _ROW == F.col("_repeated"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, _ROW == F.col("_repeated"), "left_anti").unionByName(once)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents without a passage of a benchmark item, with or without an id."""
+    found = find_contamination(docs.select(_ROW.alias("row"), "text"), read_table(spark, sf_dir, "benchmark"), "row")
+    return docs.join(found.where("n_hit > 0").select("row"), _ROW == F.col("row"), "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
