@@ -67,6 +67,11 @@ def parse_record(record: bytes) -> dict:
             "payload": None if revisit else body}
 
 
+def _gzip(data: bytes) -> bytes:
+    press = zlib.compressobj(4, wbits=31)
+    return press.compress(data) + press.flush()
+
+
 def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
                   date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record per row of ``pages`` to WARC files in a new folder.
@@ -74,23 +79,28 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     A null page is an empty payload, a null URL an empty one. Of rows with
     equal payloads of LEAST_SHARED bytes or more, those with the smallest id
     are responses. Rows without an id are always responses.
+
+    Spark ends each row with a separator. A zero byte fits: gzip members of
+    less than 16 MB end with one, and an empty member follows longer ones. So
+    the files are plain gzip files, one member after the other.
     """
     pages = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("string").alias("url"),
                          F.coalesce(F.col(html_column).cast("string"), F.lit("")).alias("html"))
     digest = F.sha2(F.col("html").cast("binary"), 256)
     prints = materialize(pages.where((F.octet_length("html") >= LEAST_SHARED) & F.col("id").isNotNull()).select("id", digest.alias("digest")), "digests")
     first = prints.groupBy("digest").agg(F.min("id").alias("refers_to"), F.max("id").alias("last")).where("last > refers_to").drop("last")
-    again = prints.join(first, "digest").where("id > refers_to").select("id", F.col("digest").alias("seen"), "refers_to").distinct()
+    again = prints.join(first, "digest").where("id > refers_to").groupBy("id").agg(
+        F.map_from_entries(F.collect_set(F.struct("digest", "refers_to"))).alias("seen"))  # one entry, unless rows repeat the id
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for page, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
-                press = zlib.compressobj(4, wbits=31)
-                out.append(press.compress(_record(page, url, html, digest, refers_to, date)) + press.flush())
+                member = _gzip(_record(page, url, html, digest, refers_to, date))
+                out.append((member if member[-1] == 0 else member + _gzip(b""))[:-1])
             yield pa.record_batch([pa.array(out, pa.binary())], names=["record"])
 
-    refers_to = F.when(F.col("seen") == F.col("digest"), F.col("refers_to"))
+    refers_to = F.try_element_at("seen", F.col("digest"))
     # Both joins shuffle at every size, so that the disk a run needs follows the input.
     (pages.withColumn("digest", digest).join(again.hint("merge"), "id", "left")
      .select("id", "url", F.col("html").cast("binary").alias("html"), "digest", refers_to.alias("refers_to"))
@@ -116,9 +126,10 @@ def index_archive(spark: SparkSession, folder: str) -> DataFrame:
                         text += member.decompress(data[at + size:at + size + 65536])
                         size += min(65536, len(data) - at - size)
                     size -= len(member.unused_data)
-                    found = parse_record(text)
-                    rows.append((url_key(found["url"]), found["page_id"], path, at, size))
-                    at += size + 1
+                    if text:
+                        found = parse_record(text)
+                        rows.append((url_key(found["url"]), found["page_id"], path, at, size))
+                    at += size
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], schema=_LINE)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

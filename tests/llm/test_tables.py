@@ -114,6 +114,20 @@ def test_toxic_text_without_a_frequent_toxic_word_is_compared_too(spark):
     assert all({e.id for e in near[i][:2]} == {i + 1, i + 2} and near[i][1].cosine > 0.999 for i in range(0, 90, 3))
 
 
+def test_archives_are_plain_gzip_files_and_ids_may_repeat(spark):
+    import gzip
+    from pathlib import Path
+
+    shared = ["a" * 200, "b" * 200]
+    rows = [(1, shared[0]), (2, shared[1]), (3, shared[0]), (3, shared[1]), (4, "long " * 4_000_000), (None, shared[0])]
+    folder = scratch_dir(spark, "archive")
+    write_archive(spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'http://x/' url", "html"), folder)
+    text = b"".join(gzip.decompress(f.read_bytes()) for f in Path(folder.removeprefix("file:")).glob("part-*"))
+    assert text.count(b"WARC/1.1\r\n") + text.count(b"WARC/1.0\r\n") == len(rows)
+    got = read_archive(spark, folder, index_archive(spark, folder)).collect()
+    assert sorted((r.page_id or 0, r.refers_to or 0) for r in got) == [(0, 0), (1, 0), (2, 0), (3, 1), (3, 2), (4, 0)]
+
+
 def test_archive_round_trip(spark):
     long, page = "<p>" + "ü" * 200, "http://Sub.Example.com:80/a?b=1#c"
     rows = [(1, page, long), (2, "http://example.com/", long), (3, "x\r\ny", "short"), (4, None, "short"), (5, page, None), (6, "http://[bad", "\r\n\r\n" * 60)]
@@ -169,6 +183,28 @@ def test_mixture_meets_targets(spark):
     assert first == sorted(first) and 0 <= first[0] and first[-1] <= 1
 
 
+def test_small_sources_come_as_near_to_their_targets_as_whole_documents_can(spark):
+    from itertools import product
+
+    from paysift.llm.mixing import fitting_copies
+
+    draw = random.Random(8)
+    for _ in range(40):
+        sizes, most = [draw.randint(1, 60) for _ in range(draw.randint(0, 5))], draw.randint(0, 3)
+        wanted = draw.randint(0, 200)
+        copies = fitting_copies(sizes, wanted, most)
+        reach = [sum(k * s for k, s in zip(c, sizes)) for c in product(range(most + 1), repeat=len(sizes))]
+        assert max(copies, default=0) <= most
+        assert abs(sum(k * s for k, s in zip(copies, sizes)) - wanted) == min(abs(r - wanted) for r in reach)
+    sizes = {"a": [3000] * 40, "b": [900, 350, 120, 5000], "c": [480, 2500], "d": [40] * 500}
+    rows = [(f"{s}{i}", "x " * n, s) for s, many in sizes.items() for i, n in enumerate(many)] + [("d1", "x " * 40, "d"), (None, "x", None)]
+    plan = plan_mixture(spark.createDataFrame(rows, "name string, text string, source string"), "name").collect()
+    for s, near in (("a", 1500), ("b", 60), ("c", 1250), ("d", 20)):
+        mine = [r for r in plan if r.name and r.name[0] == s]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= near, s
+        assert all(r.taken <= 3 * r.size for r in mine)
+
+
 def test_positions_invert_the_schedule(spark):
     from pyspark.sql import functions as F
 
@@ -179,8 +215,15 @@ def test_positions_invert_the_schedule(spark):
 def test_pipeline_on_odd_rows(spark, tmp_path):
     import corpus_pipeline
 
-    spark.createDataFrame(documents(), SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    passage = " ".join(["new", documents()[4][1], "words"])
+    odd = [(None, passage, "en", "a", 0), (None, "no id", "en", "a", 0), (None, "no id", "en", "a", 0), (50, "said twice", "en", "b", 0), (50, "said twice", "en", "b", 0)]
+    spark.createDataFrame(documents() + odd, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(4, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, documents()[4][1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert not kept & {1, 2, 3, 4, 14} and 0 in kept
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    once = [r.text for r in corpus_pipeline.distinct(spark, docs, str(tmp_path)).collect() if r.doc_id in (None, 50)]
+    assert sorted(once) == sorted([passage, "no id", "said twice"])
+    clean = [r.text for r in corpus_pipeline.uncontaminated(spark, docs, str(tmp_path)).collect() if r.doc_id is None]
+    assert clean == ["no id", "no id"]
