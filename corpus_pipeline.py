@@ -7,7 +7,7 @@ on all rows that the stage before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm.contamination import find_contamination
@@ -23,8 +23,9 @@ def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_toxic(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
 
 
-# Documents are told apart by id and text, as ids may be missing or repeated. Never null.
-_ROW = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+def _row() -> Column:
+    """Tells documents apart by id and text, as ids may be missing or repeated; never null."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,17 +36,17 @@ def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     groups = near_duplicates(docs)
     kept = docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = materialize(docs.groupBy(_ROW.alias("_repeated")).count().where("count > 1").select("_repeated"), "repeated-rows")
+    repeated = materialize(docs.groupBy(_row().alias("_repeated")).count().where("count > 1").select("_repeated"), "repeated-rows")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, _ROW == F.col("_repeated"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, _ROW == F.col("_repeated"), "left_anti").unionByName(once)
+    once = kept.join(repeated, _row() == F.col("_repeated"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, _row() == F.col("_repeated"), "left_anti").unionByName(once)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item, with or without an id."""
-    found = find_contamination(docs.select(_ROW.alias("row"), "text"), read_table(spark, sf_dir, "benchmark"), "row")
-    return docs.join(found.where("n_hit > 0").select("row"), _ROW == F.col("row"), "left_anti")
+    found = find_contamination(docs.select(_row().alias("row"), "text"), read_table(spark, sf_dir, "benchmark"), "row")
+    return docs.join(found.where("n_hit > 0").select("row"), _row() == F.col("row"), "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
