@@ -50,6 +50,7 @@ from paysift.session import materialize
 from paysift.sources.tables import PAYMENT_COLUMNS
 
 _PREV_FIELDS = ("lat", "lon", "event_time", "country")
+_STORED = -1  # the segment of a hot account that stands for its stored history
 _PREV_TYPE = "struct<lat:double,lon:double,event_time:timestamp,country:string>"
 
 
@@ -160,8 +161,12 @@ def _last(values: Column, n: int) -> Column:
     return F.slice(values, F.greatest(F.size(values) - F.lit(n), F.lit(0)) + 1, F.lit(n))
 
 
-def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """Carry-in state per hot (user, segment) and marker rows for earlier devices/addresses."""
+def _hot_carry(rows: DataFrame, hot: DataFrame, window: int, carried: CarriedState | None = None) -> tuple[DataFrame, DataFrame]:
+    """Carry-in state per (user, segment) and marker rows for earlier devices/addresses.
+
+    What a stored history carries into a hot account is a segment before its
+    first one; all other users take it over unchanged.
+    """
     hot_rows = rows.join(F.broadcast(hot), "user_id", "inner").filter(F.col("_hot"))
     by_seg_desc = Window.partitionBy("user_id", "_seg").orderBy(F.col("seq").desc())
     ranked = hot_rows.select(
@@ -177,10 +182,16 @@ def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame,
         F.transform(F.sort_array(F.collect_list(F.when(F.col("_k") <= window, F.struct("seq", "amount_usd")))),
                     lambda s: s["amount_usd"]).alias("_tail"))
 
+    if carried is not None:
+        is_hot = F.broadcast(hot)
+        stored_pairs = carried.identities.join(is_hot, "user_id", "left_semi").withColumn("_seg", F.lit(_STORED).cast("long"))
     markers = []
     firsts = {}
     for col, kind in (("device_id", "dev"), ("ip", "ip")):
-        seen = hot_rows.groupBy("user_id", col).agg(
+        pairs = hot_rows.select("user_id", col, "_seg")
+        if carried is not None:
+            pairs = pairs.union(stored_pairs.where(F.col("_kind") == F.lit(kind)).select("user_id", col, "_seg"))
+        seen = pairs.groupBy("user_id", col).agg(
             F.min("_seg").alias("_first_seg"), F.collect_set("_seg").alias("_segs"))
         markers.append(seen.select(
             "user_id", col,
@@ -191,6 +202,12 @@ def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame,
 
     s = (summary.join(firsts["dev"], ["user_id", "_seg"], "left")
          .join(firsts["ip"], ["user_id", "_seg"], "left"))
+    if carried is not None:
+        # So many rows that nothing before them is left in the amount level.
+        s = s.unionByName(carried.users.join(is_hot, "user_id", "left_semi").select(
+            "user_id", F.lit(_STORED).cast("long").alias("_seg"), F.lit(4096).cast("long").alias("_n"), "carry_prev",
+            F.lit(0.0).alias("_first_amount"), F.col("carry_level").alias("_c"), F.col("carry_nan").cast("int").alias("_nan"),
+            F.col("carry_amounts").alias("_tail"), F.col("carry_devices").alias("_new_dev"), F.col("carry_ips").alias("_new_ip")))
     by_seg = Window.partitionBy("user_id").orderBy("_seg")
     before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
     recent = by_seg.rowsBetween(-window, -1)
@@ -214,6 +231,10 @@ def _hot_carry(rows: DataFrame, hot: DataFrame, window: int) -> tuple[DataFrame,
         F.aggregate("carry_amounts", F.lit(0), lambda n, a: F.when(a != F.lit(0.0), F.lit(0)).otherwise(n + 1)),
     ).drop("_x1", "_rows_before", "_frame")
     marker_rows = markers[0].unionByName(markers[1], allowMissingColumns=True)
+    if carried is not None:
+        whole = lambda df: df.join(is_hot, "user_id", "left_anti").withColumn("_seg", F.lit(0).cast("long"))
+        carry = carry.where(F.col("_seg") != F.lit(_STORED)).unionByName(whole(carried.users))
+        marker_rows = marker_rows.unionByName(whole(carried.identities))
     return carry, marker_rows
 
 
@@ -231,11 +252,11 @@ class CarriedState:
     countries: DataFrame
 
 
-def user_history(hist: History, carried: CarriedState | None = None, recent: bool = False) -> DataFrame:
+def user_history(hist: History, carried: CarriedState | None = None) -> DataFrame:
     """H plus the user-ordered state read before each row.
 
     With ``carried``, the rows continue a stored history instead of starting
-    one. ``recent`` adds recent_amounts, the last amounts before each row.
+    one.
 
     Adds prev_lat, prev_lon, prev_time, prev_country (a first row takes its
     own values), amount_level (unrounded level before the row; the row's own
@@ -243,17 +264,12 @@ def user_history(hist: History, carried: CarriedState | None = None, recent: boo
     ip_switch_count.
     """
     W = hist.scale.level_window
-    if carried is None:
-        rows, hot = _segmented(hist)
-    else:
-        rows, hot = hist.rows.withColumn("_seg", F.lit(0).cast("long")), None
+    rows, hot = _segmented(hist)
     base = rows.withColumn("_kind", F.lit("row"))
-    carry = None
-    if carried is not None:
-        carry = carried.users
-        base = base.unionByName(carried.identities, allowMissingColumns=True)
-    elif hot is not None:
-        carry, marker_rows = _hot_carry(rows, hot, W)
+    carry, marker_rows = (None, None) if carried is None else (carried.users, carried.identities)
+    if hot is not None:
+        carry, marker_rows = _hot_carry(rows, hot, W, carried)
+    if marker_rows is not None:
         base = base.unionByName(marker_rows, allowMissingColumns=True)
 
     # The one exchange every per-user window below reuses. Without split
@@ -314,7 +330,6 @@ def user_history(hist: History, carried: CarriedState | None = None, recent: boo
     return hist_cols.select(
         *out_cols,
         "_seg",
-        *([F.col("_recent").alias("recent_amounts")] if recent else []),
         prev["lat"].alias("prev_lat"),
         prev["lon"].alias("prev_lon"),
         prev["event_time"].alias("prev_time"),
