@@ -16,7 +16,7 @@ def _first_use_order(flag: str, value: str):
 
 
 def user_state_from_history(uh: DataFrame) -> DataFrame:
-    """One row per user from the output of user_history (or its streaming twin).
+    """One row per user from the output of user_history.
 
     Partial aggregation keeps a hot user's rows from meeting in one task;
     only its first-use rows are collected into the device and address lists.
