@@ -7,7 +7,7 @@ is a held-out test set. Labels are the latest stored (corrected) labels.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paysift.config import DecisionConfig, LIVE_DECISION
 from paysift.functions import scoring
-from paysift.session import materialize
+from paysift.session import materialize, scratch_dir
 
 MODEL_INPUTS = {
     "log_amount": lambda: F.log1p(F.greatest(F.col("amount_usd"), F.lit(0.0))),
@@ -57,10 +57,21 @@ def _classifier() -> Pipeline:
     ])
 
 
+def _trained(rows: DataFrame) -> PipelineModel:
+    """The classifier fitted on these rows, as stored.
+
+    A model fresh from fitting also holds its training summary and with it the
+    session, which can't be sent to tasks once the session has observed metrics.
+    """
+    path = scratch_dir(rows.sparkSession, "models")
+    _classifier().fit(rows).save(path)
+    return PipelineModel.load(path)
+
+
 def train_and_score(enriched: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """tx_id, is_fraud, fraud_probability and the split each row belonged to."""
     data = model_frame(enriched, labels)
-    scored = _classifier().fit(data.filter(F.col("split") == "train")).transform(data)
+    scored = _trained(data.filter(F.col("split") == "train")).transform(data)
     return scored.select("tx_id", "is_fraud", vector_to_array("probability")[1].alias("fraud_probability"), "split")
 
 
@@ -117,7 +128,7 @@ def evaluate_model(enriched: DataFrame, cutoff: float = 0.6) -> DataFrame:
     train, test = data.where("NOT held_out"), data.where("held_out")
     rows = train.count()
     if rows:
-        scored = _classifier().fit(train).transform(test).select("label", vector_to_array("probability")[1].alias("probability"))
+        scored = _trained(train).transform(test).select("label", vector_to_array("probability")[1].alias("probability"))
     else:
         scored = test.select("label", F.lit(0.0).alias("probability"))
     scored = materialize(scored, "model-scores")

@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from paysift.operators.drift import PSI_FLOOR, score_drift
-from paysift.operators.model import cross_fitted_scores
+from paysift.operators.model import cross_fitted_scores, train_and_score
 from paysift.plans import batch
 from paysift.sources import tables
 
@@ -67,3 +68,11 @@ def test_hybrid_score_blends_rule_and_model(spark, sf0001):
     assert (np.abs(out.hybrid_score - expected) <= 1).all()
     assert set(out.verdict) <= {"BLOCK", "CHALLENGE_OTP", "ALLOW"}
     assert ((out.hybrid_score >= 60) == (out.verdict == "BLOCK")).all()
+
+
+def test_model_scores_after_the_session_observed_metrics(spark, sf0001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    enriched = batch.tx_enriched(spark, sf0001)
+    assert train_and_score(enriched).where("fraud_probability BETWEEN 0 AND 1").count() == enriched.count()
