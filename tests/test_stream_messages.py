@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from paysift.sources import tables
 from paysift.sources.stream_messages import tx_parse, tx_quarantine
 
 GOOD = ('{"tx_id": "t1", "timestamp": "2026-03-30T21:33:34.046009+00:00", "user_id": "u1", '
@@ -74,3 +75,8 @@ def test_typed_fields(messages):
     r16 = rows["e16"]
     assert r16.event_time == dt.datetime(2026, 3, 31, 10, 38, 39, 500000)
     assert r16.amount_usd == -3.0
+
+
+def test_filter_on_decoded_fields_parses_each_message_once(spark, sf0001):
+    plan = tx_parse(tables.tx_stream(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1, plan
