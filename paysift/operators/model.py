@@ -81,10 +81,10 @@ def cross_fitted_scores(enriched: DataFrame, labels: DataFrame | None = None) ->
     A hash of tx_id halves the transactions; either half is scored by the
     model fitted on the other.
     """
-    data = model_frame(enriched, labels)
+    data = materialize(model_frame(enriched, labels).select("tx_id", "label", *MODEL_INPUTS), "model-frame")
     even = F.pmod(F.xxhash64("tx_id"), F.lit(2)) == 0
     halves = [data.filter(even), data.filter(~even)]
-    scored = [_classifier().fit(other).transform(half).select("tx_id", vector_to_array("probability")[1].alias("fraud_probability"))
+    scored = [_trained(other).transform(half).select("tx_id", vector_to_array("probability")[1].alias("fraud_probability"))
               for half, other in (halves, halves[::-1])]
     return scored[0].union(scored[1])
 

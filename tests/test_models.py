@@ -8,6 +8,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from paysift.operators.drift import PSI_FLOOR, score_drift
+from paysift.operators.evaluate import latest_labels
 from paysift.operators.model import cross_fitted_scores, train_and_score
 from paysift.plans import batch
 from paysift.sources import tables
@@ -75,4 +76,11 @@ def test_model_scores_after_the_session_observed_metrics(spark, sf0001):
     spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
     assert seen.get["rows"] == 3
     enriched = batch.tx_enriched(spark, sf0001)
-    assert train_and_score(enriched).where("fraud_probability BETWEEN 0 AND 1").count() == enriched.count()
+    for scored in (train_and_score(enriched), cross_fitted_scores(enriched)):
+        assert scored.where("fraud_probability BETWEEN 0 AND 1").count() == enriched.count()
+
+
+def test_cross_fitting_joins_the_labels_once(spark, sf0001):
+    enriched = batch.tx_enriched(spark, sf0001)
+    scores = cross_fitted_scores(enriched, latest_labels(tables.payments(spark, sf0001)))
+    assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
