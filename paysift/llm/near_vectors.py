@@ -1,120 +1,148 @@
 """Near-duplicate vectors by a subspace range join.
 
-Vectors with cosine c or more have a squared distance of at most 2 - 2c as
-unit vectors. Rotated and split into blocks of a few dimensions, such a pair is
-within its proportional share of that distance in at least one block. Each
-block is joined by range on a grid: a vector looks in the cells that its range
-touches. Whatever a cell brings together is checked on the whole vectors, and a
-pair counts only in the first block that could have found it.
-
-Equal vectors are one point with a weight. The points that lie in a cell and
-those that search it are each cut into parts of their own, and every part of one
-side meets every part of the other, so no task holds a whole crowd, not even
-where a crowd searches a nearly empty cell. Tasks return link counts and one tree
+Vectors with cosine c or more have a distance of at most sqrt(2 - 2c) as unit
+vectors, and no projection makes that longer. A task projects its vectors into
+the subspace in which they differ most and sorts them by its widest dimension.
+Vectors meet those within range in that dimension, and pairs within range in
+the subspace are checked on the whole vectors.
+
+The vectors of a label are one part, or an odd number of equal parts if there are
+many. Then every two parts meet in a task of their own, in rounds in which each
+part is sent to two tasks. So neither a task's memory nor a round's shuffle
+grows with the label, whatever its vectors look like.
+
+Equal vectors are one point with a weight. Tasks return link counts and one tree
 per cluster, not pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paysift.llm.components import connected_components
 from paysift.llm.frames import materialize, read_table
 
 COSINE = 0.98
-_BLOCK_DIMS = 8
-_GRID_DIMS = 2
-_PART = 2_000  # points per part, of those in a cell as of those searching it
-_ROUNDING = 1e-9
+_SUBSPACE = 14  # dimensions
+_PROBE = 512
+_PART = 100_000  # vectors per part if they have 64 dimensions; fewer longer ones
+_ROUNDING = 1e-5
 
 
-def _rotation(dims: int) -> np.ndarray:
-    return np.linalg.qr(np.random.default_rng(dims).normal(size=(dims, dims)))[0]
+def _distinct(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Equal vectors as one: the place of one of them, their smallest id and their number, by id."""
+    keys = np.stack([rows["key"].to_numpy(), rows["key2"].to_numpy()], axis=1).view("V16").ravel()
+    _, place, which = np.unique(keys, return_index=True, return_inverse=True)
+    ids, weight = np.full(len(place), np.iinfo(np.int64).max), np.zeros(len(place), np.int64)
+    np.minimum.at(ids, which, rows["id"].to_numpy())
+    np.add.at(weight, which, rows["weight"].to_numpy())
+    order = np.argsort(ids, kind="stable")
+    return place[order], ids[order], weight[order]
 
 
-def _blocks(dims: int) -> list[slice]:
-    return [slice(i, min(i + _BLOCK_DIMS, dims)) for i in range(0, dims, _BLOCK_DIMS)]
+def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal vectors of a batch as one row, so that a crowd of copies stays small."""
+    for batch in batches:
+        place, ids, weight = _distinct(batch)
+        kept = batch.take(pa.array(place))
+        yield pa.record_batch([pa.array(ids), pa.array(weight), *kept.columns[2:]], names=batch.schema.names)
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rotated unit vectors as bytes."""
-    turn: dict[int, np.ndarray] = {}
-    for batch in batches:
-        out = []
-        for vector in batch["vector"].to_pylist():
-            v = np.array(vector, np.float64)
-            v = v / np.abs(v).max()
-            out.append((v / np.linalg.norm(v) @ turn.setdefault(len(v), _rotation(len(v)))).tobytes())
-        yield pa.record_batch([batch["id"], batch["label"], batch["weight"], pa.array(out, pa.binary())], names=["id", "label", "weight", "unit"])
-
-
-def _cells(cosine: float):
-    """Rows (cell, block, home) of each point: all cells that its range touches, and whether it lies in them."""
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, block_of, cell_of, home = [], [], [], []
-            for i, unit in enumerate(batch["unit"].to_pylist()):
-                v = np.frombuffer(unit)
-                for b, dims in enumerate(_blocks(len(v))):
-                    reach = ((2 - 2 * cosine) * (dims.stop - dims.start) / len(v) + 2 * _ROUNDING) ** 0.5
-                    at, width = v[dims][:_GRID_DIMS], 4 * reach
-                    low, own, high = (np.floor((at + slack) / width).astype(int).tolist() for slack in (-reach, 0.0, reach))
-                    for cell in product(*(range(x, y + 1) for x, y in zip(low, high))):
-                        rows.append(i)
-                        block_of.append(b)
-                        cell_of.append(f"{len(v)}:{b}:" + ":".join(map(str, cell)))
-                        home.append(list(cell) == own)
-            yield pa.record_batch([*batch.take(pa.array(rows, pa.int64())).columns, pa.array(block_of, pa.int32()), pa.array(cell_of, pa.string()),
-                                   pa.array(home, pa.bool_())], names=["id", "label", "weight", "unit", "block", "cell", "home"])
-
-    return cells
+def _units(table: pa.Table, place: np.ndarray) -> np.ndarray:
+    vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)[place].astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1)[:, None]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    return vectors
+
+
+def _shadows(units: np.ndarray) -> np.ndarray:
+    """The vectors in the subspace of their greatest variance, widest dimension first."""
+    return units @ np.linalg.eigh(np.cov(units.T).reshape(units.shape[1], -1))[1][:, ::-1][:, :_SUBSPACE]
+
+
+def _join(root: np.ndarray, rows: np.ndarray, columns: np.ndarray, link: np.ndarray) -> None:
+    """Let all that hangs together by a link matrix have one root, the smallest."""
+
+    def top(points: np.ndarray) -> np.ndarray:
+        at = root[points]
+        while (root[at] != at).any():
+            at = root[at]
+        root[points] = at
+        return at
+
+    a, b = np.concatenate([rows, rows[link.argmax(axis=0)]]), np.concatenate([columns[link.argmax(axis=1)], columns])
+    while len(a):
+        a, b = top(a), top(b)
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        i, j = np.nonzero(link & (top(rows)[:, None] != top(columns)[None, :]))
+        a, b = rows[i], columns[j]
 
 
 def _links(cosine: float):
-    """Link counts of a part's searching points, and every linked point with the smallest id it is joined to."""
+    """Link counts of a task's vectors, and every linked one with the smallest id it is joined to.
+
+    The searching vectors are compared with the others, and with each other if
+    the task is marked for that.
+    """
+    square = max(2 - 2 * cosine, 0)
+    reach = square ** 0.5 + _ROUNDING
 
     def compare(table: pa.Table) -> pa.Table:
-        searching = table["searching"].to_numpy()
-        block = table["block"][0].as_py()
-        ids, weight = table["id"].to_numpy(), table["weight"].to_numpy()
-        units = np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(ids), -1)
-        here, there = np.flatnonzero(searching), np.flatnonzero(~searching)
-        count, root = np.zeros(len(ids), np.int64), ids.copy()
-        linked = []
-        for lo in range(0, len(here), 512):
-            probe = here[lo:lo + 512]
-            link = units[probe] @ units[there].T >= cosine
-            link &= ids[probe][:, None] != ids[there][None, :]
-            for number, dims in enumerate(_blocks(units.shape[1])[:block + 1] if link.any() else []):
-                a, b = units[probe, dims], units[there, dims]
-                apart = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T
-                within = apart <= (2 - 2 * cosine) * (dims.stop - dims.start) / units.shape[1] + _ROUNDING
-                link &= within if number == block else ~within
-            count[probe] = link @ weight[there]
-            linked.append((probe, link))
-        changed = True
-        while changed:
-            changed = False
-            for probe, link in linked:
-                some = link.any(axis=1)
-                if some.any():
-                    low = np.minimum(root[probe[some]], np.where(link[some], root[there], np.iinfo(np.int64).max).min(axis=1))
-                    back = np.minimum(root[there], np.where(link[some], low[:, None], np.iinfo(np.int64).max).min(axis=0))
-                    changed |= bool((low < root[probe[some]]).any() or (back < root[there]).any())
-                    root[probe[some]], root[there] = low, back
-        told = (count > 0) | (root != ids)
-        return pa.table({"id": ids[told], "links": count[told], "root": root[told]})
+        place, ids, weight = _distinct(table)
+        units = _units(table, place)
+        searching = table["searching"].to_numpy()[place]
+        shadows = _shadows(units) if len(units) > 1 else units
+        order = np.argsort(shadows[:, 0], kind="stable")
+        here, there = order[searching[order]], order[~searching[order] | table["inside"][0].as_py()]
+        # The product of two rows is minus half the squared distance of their shadows.
+        half, one = (shadows * shadows).sum(axis=1, keepdims=True) / -2, np.ones((len(ids), 1))
+        left, right = np.hstack([shadows, half, one]).astype(np.float32), np.hstack([shadows, one, half]).astype(np.float32)[there]
+        at, count, root = shadows[there, 0], np.zeros(len(ids), np.int64), np.arange(len(ids))
+        place_there = np.full(len(ids), -1)
+        place_there[there] = np.arange(len(there))
+        for lo in range(0, len(here), _PROBE):
+            probe = here[lo:lo + _PROBE]
+            start, stop = np.searchsorted(at, [shadows[probe[0], 0] - reach, shadows[probe[-1], 0] + reach])
+            near = left[probe] @ right[start:stop].T >= square / -2 - _ROUNDING
+            own = np.flatnonzero((place_there[probe] >= start) & (place_there[probe] < stop))
+            near[own, place_there[probe[own]] - start] = False
+            rows, columns = probe[near.any(axis=1)], there[start:stop][near.any(axis=0)]
+            link = units[rows] @ units[columns].T >= cosine
+            link &= ids[rows][:, None] != ids[columns][None, :]
+            rows, columns, link = rows[link.any(axis=1)], columns[link.any(axis=0)], link[link.any(axis=1)][:, link.any(axis=0)]
+            if len(rows):
+                count[rows] += (link @ weight[columns].astype(np.float64)).astype(np.int64)
+                back = ~searching[columns]
+                count[columns[back]] += (weight[rows].astype(np.float64) @ link[:, back]).astype(np.int64)
+                _join(root, rows, columns, link)
+        while (root[root] != root).any():
+            root = root[root]
+        told = (count > 0) | (weight > 1)
+        key, key2 = (table[name].to_numpy()[place][told] for name in ("key", "key2"))
+        return pa.table({"key": key, "key2": key2, "id": ids[told], "weight": weight[told], "links": count[told], "root": ids[root[told]]})
 
     return compare
 
 
+def _meetings(points: DataFrame, number: int) -> DataFrame:
+    """Each vector once for either task in which its part meets another, ``number`` places apart.
+
+    In the first round the vectors of a part also meet each other, and a label of
+    one part has its only task.
+    """
+    task = lambda here, searching: F.struct(here.cast("int").alias("here"), F.lit(searching).alias("searching"))
+    search, wait = task(F.col("part"), True), task(F.pmod(F.col("part") - number, F.col("parts")), False)
+    tasks = F.when(F.col("parts") > 2 * number, F.array(search, wait)).when(F.lit(number == 1), F.array(search))
+    return points.select("*", F.inline(tasks), F.lit(number == 1).alias("inside"))
+
+
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label",
                  cosine: float = COSINE) -> DataFrame:
     """One row per row of ``vectors``: id, n_links, component_id (smallest id reachable by links), kept (id is that).
@@ -124,29 +152,32 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     without a label or id are linked with nothing. Repeated rows link each
     other. Ids are integers. Other columns are ignored.
     """
+    single = isinstance(vectors.schema[vector_column].dataType.elementType, T.FloatType)
     source = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("string").alias("label"),
-                            F.col(vector_column).cast("array<double>").alias("vector"))
+                            F.col(vector_column).cast("array<float>" if single else "array<double>").alias("vector"))
     finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))  # NaN is above infinity here
     usable = (F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
-    source = source.withColumn("vector", F.when(usable, F.transform("vector", lambda x: x + F.lit(0.0))))
-    points = source.where("vector IS NOT NULL").groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"))
-    points = materialize(points, "points")
-    units = materialize(points.select("id", "label", "weight", "vector").mapInArrow(_units, "id long, label string, weight long, unit binary"), "units")
-    celled = units.mapInArrow(_cells(cosine), "id long, label string, weight long, unit binary, block int, cell string, home boolean")
-    parts = lambda n: F.ceil(n / _PART).cast("int")
-    crowds = celled.groupBy("label", "cell").agg(parts(F.count_if("home")).alias("resident_parts"), parts(F.count(F.lit(1))).alias("searching_parts"))
-    celled = celled.join(materialize(crowds.where("resident_parts > 0"), "cells"), ["label", "cell"])
-    own = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    homes = celled.where("home").withColumn("there", own("resident_parts")).withColumn("here", every("searching_parts")).withColumn("searching", F.lit(False))
-    searches = celled.withColumn("here", own("searching_parts")).withColumn("there", every("resident_parts")).withColumn("searching", F.lit(True))
-    found = homes.unionByName(searches).groupBy("label", "cell", "here", "there").applyInArrow(_links(cosine), "id long, links long, root long")
-    found = materialize(found, "links")
+    key = lambda *first: F.when(usable, F.xxhash64(*first, "label", F.transform("vector", lambda x: x + F.lit(0.0))))
+    source = source.withColumns({"key": key(), "key2": key(F.lit(1))})  # 128 bits that stand for label and vector
+    points = source.where("key IS NOT NULL").select("id", F.lit(1).cast("long").alias("weight"), "label", F.size("vector").alias("dims"), "key", "key2", "vector")
+    # At most one label in _PART rows qualifies, so the broadcast is bounded.
+    full = F.count(F.lit(1)) * F.greatest(F.col("dims") / 64, F.lit(1)) / _PART
+    crowds = materialize(points.groupBy("label", "dims").agg(full.alias("full")).where("full > 1")
+                         .select("label", "dims", (2 * F.ceil((F.col("full") - 1) / 2) + 1).cast("int").alias("parts")), "crowds")
+    rounds = max(1, (crowds.agg(F.max("parts")).first()[0] or 1) // 2)
+    points = points.mapInArrow(_combined, points.schema).join(F.broadcast(crowds), ["label", "dims"], "left")
+    points = points.withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", F.pmod("key", "parts").cast("int"))
+    found = []
+    for number in range(1, rounds + 1):
+        links = _meetings(points, number).groupBy("label", "dims", "here").applyInArrow(
+            _links(cosine), "key long, key2 long, id long, weight long, links long, root long")
+        found.append(materialize(links, "links"))
+    found = reduce(DataFrame.union, found)
     component = connected_components(found.where("id != root").select("id", "root").distinct())
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = (points.join(counts, "id", "left").join(component.withColumnRenamed("node", "id"), "id", "left")
-              .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")))
-    return (source.join(groups, ["label", "vector"], "left")
+    groups = (found.groupBy("key", "key2").agg(F.min("id").alias("first"), (F.sum("links") + F.max("weight") - 1).alias("n_links"))
+              .join(component.withColumnRenamed("node", "first"), "first", "left")
+              .select("key", "key2", "n_links", F.coalesce("component", "first").alias("component")))
+    return (source.select("id", "key", "key2").join(groups, ["key", "key2"], "left")
             .select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.col(id_column) == F.col("component_id")))
 

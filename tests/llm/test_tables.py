@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import uuid
 
 import numpy as np
 import pytest
@@ -65,6 +66,27 @@ def test_no_task_gets_a_whole_crowd_that_searches_a_sparse_cell(spark, monkeypat
     assert {r.vec_id: r.n_links for r in near_vectors(rows).collect()} == dict(enumerate(want.tolist()))
 
 
+@pytest.mark.parametrize("part, copies", [(100_000, 1), (500, 2)])
+def test_vectors_are_sent_to_few_tasks(spark, monkeypatch, tmp_path, part, copies):
+    vectors = np.random.default_rng(2).normal(size=(1_200, 64))
+    links = near_vectors_module._links
+
+    def counted(cosine):
+        compare = links(cosine)
+
+        def noted(table):
+            (tmp_path / uuid.uuid4().hex).write_text(str(len(table)))
+            return compare(table)
+
+        return noted
+
+    monkeypatch.setattr(near_vectors_module, "_PART", part)
+    monkeypatch.setattr(near_vectors_module, "_links", counted)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    assert near_vectors(rows).where("n_links = 0 AND kept").count() == 1_200
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) == copies * 1_200
+
+
 def test_nearest_examples_match_comparing_all():
     draw = random.Random(3)
     found = [sorted(draw.sample(range(40), draw.randint(1, 6))) for _ in range(700)]
