@@ -349,14 +349,18 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift(tables.decision_log(spark, data_dir))
 
 
+def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What models and their blend with the rules read of the enriched payments, stored once."""
+    scored = E.score(_enriched(spark, data_dir), BASELINE_RULES, LIVE_DECISION)
+    return materialize(scored.select("tx_id", "amount_usd", *E.FEATURE_COLUMNS, "risk_score"), "model-rows")
+
+
 def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     from paysift.operators.model import train_and_score
-    enriched = materialize(_enriched(spark, data_dir))
-    return train_and_score(enriched, V.latest_labels(tables.payments(spark, data_dir)))
+    return train_and_score(_model_rows(spark, data_dir), V.latest_labels(tables.payments(spark, data_dir)))
 
 
 def hybrid_score(spark: SparkSession, data_dir: str) -> DataFrame:
     from paysift.operators.model import cross_fitted_scores, hybrid_score as blend
-    enriched = materialize(_enriched(spark, data_dir))
-    scored = E.score(enriched, BASELINE_RULES, LIVE_DECISION)
-    return blend(scored, cross_fitted_scores(enriched, V.latest_labels(tables.payments(spark, data_dir))))
+    rows = _model_rows(spark, data_dir)
+    return blend(rows, cross_fitted_scores(rows, V.latest_labels(tables.payments(spark, data_dir))))

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from paysift.operators.drift import PSI_FLOOR, score_drift
 from paysift.operators.evaluate import latest_labels
 from paysift.operators.model import cross_fitted_scores, train_and_score
 from paysift.plans import batch
+from paysift.session import materialize
 from paysift.sources import tables
 
 
@@ -84,3 +86,11 @@ def test_cross_fitting_joins_the_labels_once(spark, sf0001):
     enriched = batch.tx_enriched(spark, sf0001)
     scores = cross_fitted_scores(enriched, latest_labels(tables.payments(spark, sf0001)))
     assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [batch.fraud_model_train, batch.hybrid_score])
+def test_models_store_only_what_they_read(spark, sf0001, monkeypatch, query):
+    stored = []
+    monkeypatch.setattr(batch, "materialize", lambda df, *purpose: stored.append(set(df.columns)) or materialize(df, *purpose))
+    query(spark, sf0001)
+    assert stored and not set().union(*stored) & {"lat", "lon", "device_id", "ip", "user_id", "event_time"}
