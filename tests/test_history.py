@@ -3,12 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import sequential_model as M
 from paysift.config import ScaleConfig
 from paysift.operators import enrich as E
 from paysift.operators.state import country_state_from_history, user_state_from_history
-from paysift.operators.history import user_history
+from paysift.operators.history import prepare_history, user_history
 from paysift.sources import tables
 
 FEATURES = ["prev_lat", "prev_lon", "amount_level", "amount_ratio", "geo_distance", "elapsed_hours",
@@ -53,6 +54,15 @@ def test_split_accounts_have_the_same_levels_to_the_last_bit(spark, sf001):
         pd.testing.assert_series_equal(levels[0], other, check_exact=True)
 
 
+def test_no_task_needs_a_whole_large_account(spark):
+    payments = spark.range(400_000).select(
+        F.col("id").cast("string").alias("tx_id"), F.col("id").alias("seq"), F.timestamp_seconds("id").alias("event_time"), F.lit("shop").alias("user_id"),
+        F.lit(5.0).alias("amount_usd"), F.lit("DE").alias("country"), F.lit(50.0).alias("lat"), F.lit(9.0).alias("lon"),
+        F.lit("till").alias("device_id"), F.lit("10.0.0.1").alias("ip"))
+    parts = [r["count"] for r in user_history(prepare_history(payments)).groupBy("_seg").count().collect()]
+    assert sum(parts) == 400_000 and max(parts) <= 200_000
+
+
 @pytest.mark.parametrize("name", sorted(SPLITS))
 def test_enrichment_on_odd_rows(spark, odd_dir, name):
     hist = E.history_of_payments(tables.payments(spark, odd_dir), SPLITS[name])
