@@ -4,7 +4,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from paysift.functions.exact import half_away_quotient
 from paysift.operators.rules import rule_version_compare
 from paysift.config import RuleSet
 from paysift.plans import batch, jobs
@@ -110,3 +112,11 @@ def test_devices_shared_over_both_tables(spark, write):
     write("payments", [payment(1, user="a"), payment(2, user="b"), payment(3, user="b", device_id="D1")])
     folder = write("wallet_payments", [payment(9, 4, user="c", tx="w", ip=""), payment(10, 4, user="c", tx="w", ip="")])
     assert [tuple(r) for r in batch.device_sharing(spark, folder).collect()] == [("device", "d1", START.date(), 3, 3, 24.0)]
+
+
+@pytest.mark.parametrize("num, den, expected", [
+    (5, 1000, 0.01), (-5, 1000, -0.01), (5, -1000, -0.01), (4, 1000, 0.0), (0, 3, 0.0),
+    (2 ** 62 // 200 - 1, 10 ** 12, 23058.43), (2 ** 62, 10 ** 15, 4611.69), (10 ** 25, 10 ** 18, 10_000_000.0)])
+def test_quotients_round_half_away_from_zero_at_any_size(spark, num, den, expected):
+    whole = lambda n: F.lit(str(n)).cast("decimal(38,0)")
+    assert spark.range(1).select(half_away_quotient(whole(num), whole(den))).first()[0] == expected
